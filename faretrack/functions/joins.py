@@ -1,0 +1,29 @@
+"""Dimension lookups that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that lookups send to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when the dimension has at most ``limit`` rows.
+
+    The count runs on the dimension alone, which is a small materialised table
+    in these jobs. A larger dimension is returned unhinted, so the join falls
+    back to a shuffle join instead of flooding executors.
+    """
+    if dim.limit(limit + 1).count() <= limit:
+        return F.broadcast(dim)
+    return dim
+
+
+def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
+           limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Equi-join a fact to a dimension on one exact key, dropping the dimension key."""
+    side = checked_broadcast(dim, limit)
+    joined = facts.join(side, facts[fact_key] == side[dim_key], how)
+    return joined.drop(side[dim_key]) if fact_key != dim_key else joined.drop(side[dim_key])
