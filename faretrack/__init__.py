@@ -7,3 +7,19 @@ DataFrame plan; only model parameters ever reach the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let tasks run package code without installing the package on executors.
+
+    Python functions sent to tasks (Pandas UDF bodies, stream state handlers)
+    are serialised together with the package code they use.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

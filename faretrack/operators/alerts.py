@@ -29,6 +29,15 @@ def _severity(pick: int) -> Column:
     return expr.otherwise(fallback)
 
 
+def title_expr() -> Column:
+    """Alert title by the first severity keyword in the tag, else the surge title."""
+    return _severity(0)
+
+
+def color_expr() -> Column:
+    return _severity(1).cast("int")
+
+
 def surge_text_expr() -> Column:
     """'x' and the surge as its shortest decimal with a fraction digit, or 'Unknown'."""
     s = F.col("surge_multiplier")
@@ -42,8 +51,8 @@ def alert_outbox(rides: DataFrame, surge_threshold: float = C.ALERT_SURGE) -> Da
     """Stored rides that alert, with title, colour and message fields; ride id kept as delivery key."""
     return rides.where(should_alert_expr(surge_threshold)).select(
         "arrival_seq", "ride_id",
-        _severity(0).alias("title"),
-        _severity(1).cast("int").alias("color"),
+        title_expr().alias("title"),
+        color_expr().alias("color"),
         F.coalesce(F.col("alert_trigger"), F.lit("None")).alias("trigger_text"),
         surge_text_expr().alias("surge_text"),
         F.coalesce(F.substring("ride_id", 1, 8), F.lit("N/A")).alias("ride_ref"),
