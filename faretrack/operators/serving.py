@@ -61,7 +61,7 @@ def score_enriched(enriched: DataFrame, fare_model, keep: tuple[str, ...] = ())
     from faretrack.operators.fares import predict_fares
 
     scored = predict_fares(fare_model, enriched).withColumn(
-        "predicted_price", round_cents(F.col("predicted_price")))
+        "predicted_price", round_cents(F.col("predicted_price").cast("double")))
     err = F.abs(F.col("actual_price") - F.col("predicted_price"))
     return (scored.withColumn("abs_error", err)
             .withColumn("mape", F.try_divide(err, F.nullif(F.col("actual_price"), F.lit(0.0))))
