@@ -51,7 +51,10 @@ def decode_body(data: Column) -> tuple[Column, Column, Column]:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Adds the eleven ride columns and reject_reason to each delivery."""
     b64_ok, text, wrapped = decode_body(F.col("message.data"))
-    df = messages.withColumn("_text", text).withColumn("_wrapped", wrapped)
+    # Decode and parse inside a one-row generator: filters on the parsed fields
+    # (such as accepted-only) cannot be pushed below it, so each body is parsed once.
+    decoded = F.inline(F.array(F.struct(text.alias("_text"), wrapped.alias("_wrapped"))))
+    df = messages.select(*messages.columns, decoded)
     body = F.variant_get(F.col("_wrapped"), "$.b", "variant")
     df = df.withColumn("_body", body).withColumn("_body_kind", _kind(F.col("_body")))
     df = df.withColumn("_keys", F.when(F.col("_body_kind").startswith("OBJECT"),

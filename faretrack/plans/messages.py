@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrack import config as C
-from faretrack.functions.timeparts import utc_floor
+from faretrack.functions.timeparts import utc_date, utc_floor
 from faretrack.operators import alerts, ingest
 from faretrack.session import dataset_store
 from faretrack.sources import tables
@@ -25,21 +25,25 @@ def replay_archive(spark: SparkSession, data_dir: str) -> IngestSinks:
 
     Every sink is partitioned by the UTC publish date and written with dynamic
     partition overwrite, so running the backfill again over the same archive
-    rewrites the same partitions instead of storing rides twice.
+    rewrites the same partitions instead of storing rides twice. The outbox is
+    built from the rides as stored, after they are written.
     """
     root = f"{dataset_store(spark, data_dir)}/replay"
     sinks = IngestSinks(root)
     messages = tables.ride_messages(spark, data_dir).withColumn(
         "publish_time", F.col("message.publish_time"))
     parsed = ingest.parse_messages(messages).withColumn(
-        "publish_date", F.to_date(utc_floor(F.col("publish_time"), 86400)))
+        "publish_date", utc_date(F.col("publish_time"))).persist()
     dyn = {"partitionOverwriteMode": "dynamic"}
-    (ingest.accepted_rides(parsed, keep=("arrival_seq", "publish_time", "publish_date"))
-     .write.options(**dyn).mode("overwrite").partitionBy("publish_date").parquet(sinks.rides))
-    (parsed.where(F.col("reject_reason").isNotNull())
-     .select("arrival_seq", F.col("message.message_id").alias("message_id"),
-             F.col("message.data").alias("raw"), "reject_reason", "publish_date")
-     .write.options(**dyn).mode("overwrite").partitionBy("publish_date").parquet(sinks.dead_letters))
+    try:
+        (ingest.accepted_rides(parsed, keep=("arrival_seq", "publish_time", "publish_date"))
+         .write.options(**dyn).mode("overwrite").partitionBy("publish_date").parquet(sinks.rides))
+        (parsed.where(F.col("reject_reason").isNotNull())
+         .select("arrival_seq", F.col("message.message_id").alias("message_id"),
+                 F.col("message.data").alias("raw"), "reject_reason", "publish_date")
+         .write.options(**dyn).mode("overwrite").partitionBy("publish_date").parquet(sinks.dead_letters))
+    finally:
+        parsed.unpersist()
     stored = spark.read.parquet(sinks.rides)
     (alerts.alert_payload(alerts.alert_outbox(stored)).join(
         stored.select("arrival_seq", "publish_date"), "arrival_seq")
@@ -63,16 +67,24 @@ def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries, stored rides, dead letters, alerts and redeliveries in one pass."""
+    """Deliveries, stored rides, dead letters, alerts and redeliveries.
+
+    Deliveries are first counted per message id (partial aggregation absorbs a
+    much-redelivered id), then summed; a redelivery is every delivery of an id
+    after its first.
+    """
     parsed = ingest.parse_messages(tables.ride_messages(spark, data_dir))
     ok = F.col("reject_reason").isNull()
-    msg_id = F.col("message.message_id")
-    return parsed.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(ok).alias("stored"),
-        F.count_if(~ok).alias("dead_letters"),
-        F.count_if(ok & alerts.should_alert_expr()).alias("alerts"),
-        (F.count(msg_id) - F.count_distinct(msg_id)).alias("redeliveries"))
+    per_id = parsed.groupBy(F.col("message.message_id").alias("message_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("ok"),
+        F.count_if(ok & alerts.should_alert_expr()).alias("alerts"))
+    return per_id.agg(
+        F.sum("n").cast("long").alias("messages"),
+        F.sum("ok").cast("long").alias("stored"),
+        (F.sum("n") - F.sum("ok")).cast("long").alias("dead_letters"),
+        F.sum("alerts").cast("long").alias("alerts"),
+        F.coalesce(F.sum(F.when(F.col("message_id").isNotNull(), F.col("n") - 1)), F.lit(0))
+        .cast("long").alias("redeliveries"))
 
 
 def late_ride_report(spark: SparkSession, data_dir: str, lag_seconds: int = 3600) -> DataFrame:

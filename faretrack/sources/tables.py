@@ -38,7 +38,19 @@ def live_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES)
+    """The message archive. Parsing a body is CPU-heavy, so an archive stored in
+    fewer splits than the cluster has cores is spread over the cores first."""
+    return spread(read_declared(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin over the default parallelism when the input has fewer partitions.
+
+    Large inputs already arrive in many splits and are left untouched, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,12 +54,17 @@ DEDUPED = T.StructType([T.StructField("arrival_seq", T.LongType()), *schemas.LIV
 
 def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emits the earliest-arriving row of a ride id the first time the id is seen."""
-    if state.exists:
-        return
-    batch = pd.concat(list(pdfs))
-    first = batch.loc[[batch["arrival_seq"].idxmin()]]
-    state.update((True,))
-    yield first[list(DEDUPED.fieldNames())]
+    best, best_seq = None, None
+    for pdf in pdfs:
+        if state.exists:
+            continue
+        i = int(pdf["arrival_seq"].to_numpy().argmin())
+        seq = pdf["arrival_seq"].iat[i]
+        if best is None or seq < best_seq:
+            best, best_seq = pdf.iloc[i:i + 1], seq
+    if best is not None:
+        state.update((True,))
+        yield best
 
 
 def dedupe_stream(rides: DataFrame) -> DataFrame:
