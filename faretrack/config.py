@@ -45,7 +45,7 @@ ZONE_SWEEP = (3, 4, 5, 6, 7)
 # Boosted-tree settings of the fare model.
 GBT_ITERATIONS = 50
 GBT_LEARNING_RATE = 0.3
-GBT_MAX_DEPTH = 6
+GBT_MAX_DEPTH = 5
 GBT_SEED = 42
 
 # Alert tags written by the ride producer, grouped by kind.

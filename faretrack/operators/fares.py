@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from faretrack import config as C
 from faretrack.functions.joins import checked_broadcast
 from faretrack.functions.money import round_to
+from faretrack.functions.partitioning import spread
 from faretrack.functions.stats import exact_median
 from faretrack.functions.timeparts import utc_day_of_week, utc_hour
 
@@ -56,7 +57,7 @@ def fare_pipeline(iterations: int = C.GBT_ITERATIONS, learning_rate: float = C.G
         VectorAssembler(inputCols=[source[c] for c in C.FARE_FEATURES], outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol="price", predictionCol="predicted_price",
                      maxIter=iterations, stepSize=learning_rate, maxDepth=max_depth, seed=seed,
-                     cacheNodeIds=True, checkpointInterval=10, maxBins=64),
+                     cacheNodeIds=True, checkpointInterval=10, maxBins=32),
     ])
 
 
@@ -68,7 +69,7 @@ def _cast_numeric(df: DataFrame) -> DataFrame:
 def fit_fare_model(train: DataFrame, **params) -> PipelineModel:
     """Trains on the training rows; the assembled rows are cached for the boosting passes."""
     rows = _cast_numeric(train.select("price", *C.FARE_FEATURES)).where(F.col("price").isNotNull())
-    rows = rows.persist()
+    rows = spread(rows).persist()
     try:
         return fare_pipeline(**params).fit(rows)
     finally:

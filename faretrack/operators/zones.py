@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faretrack.functions.partitioning import spread
+
 # Labellings scored per prefix in one vectorised step.
 _SUFFIX_BUDGET = 50_000
 # Largest point table the exhaustive search accepts.
@@ -323,7 +325,7 @@ def fit_lloyd_zones(positions: DataFrame, k: int, lat: str = "latitude", lon: st
     mean, scale = standardization(clean, lat, lon)
     std = clean.select(((F.col(lat) - mean[0]) / scale[0]).alias("x"),
                        ((F.col(lon) - mean[1]) / scale[1]).alias("y"))
-    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(std).persist()
+    vec = spread(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(std)).persist()
     try:
         best = None
         for seed in seeds:
@@ -334,7 +336,6 @@ def fit_lloyd_zones(positions: DataFrame, k: int, lat: str = "latitude", lon: st
                 best = (cost, [tuple(float(v) for v in c) for c in fitted.clusterCenters()])
         centers = best[1]
         for _ in range(max_polish):
-            model = ZoneModel(mean, scale, tuple(centers))
             x, y = F.col("x"), F.col("y")
             unit = ZoneModel((0.0, 0.0), (1.0, 1.0), tuple(centers))
             sums = {r.cid: r for r in vec.select(unit.assign(x, y).alias("cid"), "x", "y")
@@ -346,7 +347,6 @@ def fit_lloyd_zones(positions: DataFrame, k: int, lat: str = "latitude", lon: st
             if shift <= tol:
                 break
         order = sorted(range(k), key=lambda c: (centers[c][0], centers[c][1]))
-        del model
         return ZoneModel(mean, scale, tuple(tuple(centers[c]) for c in order))
     finally:
         vec.unpersist()

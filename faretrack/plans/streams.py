@@ -26,7 +26,9 @@ def _run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_message_stream(spark, single_file_glob(table_path(data_dir, "ride_messages")))
+    """The archive file as a stream; being one file, each batch is spread over the cores."""
+    return read_message_stream(spark, single_file_glob(table_path(data_dir, "ride_messages")),
+                               spread_to=spark.sparkContext.defaultParallelism)
 
 
 def ingest_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:

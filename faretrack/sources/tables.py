@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from faretrack import schemas
+from faretrack.functions.partitioning import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,15 +44,6 @@ def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_declared(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin over the default parallelism when the input has fewer partitions.
-
-    Large inputs already arrive in many splits and are left untouched, so this
-    never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven columns of the raw export that cleaning needs."""
