@@ -11,6 +11,7 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrack import config as C
 from faretrack.operators import cleaning, fares, pricing, zones
@@ -38,9 +39,28 @@ def store(spark: SparkSession, data_dir: str) -> TableStore:
     return _once(spark, data_dir, ("store",), lambda: TableStore.for_dataset(spark, data_dir))
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned history, as a plan over the raw export (a narrow scan)."""
-    return cleaning.clean_rides(tables.raw_history(spark, data_dir))
+def history(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
+    """The cleaned history, as a plan over the raw export (a narrow scan).
+
+    ``since`` / ``until`` bound the ride time (from, inclusive / to, exclusive)
+    on the raw epoch column, where Parquet statistics can skip row groups; a
+    time cut to the whole second is on a side of a whole-second bound exactly
+    when the raw value is.
+    """
+    raw = tables.raw_history(spark, data_dir)
+    if since is not None:
+        raw = raw.where(F.col("timestamp") >= _epoch(since))
+    if until is not None:
+        raw = raw.where(F.col("timestamp") < _epoch(until))
+    return cleaning.clean_rides(raw)
+
+
+def _epoch(moment) -> float:
+    """Epoch seconds of a naive UTC datetime (or an aware one)."""
+    import datetime as dt
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return float(int(moment.timestamp()))
 
 
 def zone_fit(spark: SparkSession, data_dir: str, k: int = C.DEFAULT_ZONES):
@@ -73,7 +93,7 @@ def fare_model(spark: SparkSession, data_dir: str, cutoff=C.DEFAULT_CUTOFF):
     def build():
         zoned = zoned_locations(spark, data_dir)
         train = store(spark, data_dir).replace(
-            fares.training_set(history(spark, data_dir), zoned, cutoff), "training_data")
+            fares.training_set(history(spark, data_dir, until=cutoff), zoned, cutoff), "training_data")
         model = fares.fit_fare_model(train)
         path = model_dir(spark, data_dir)
         model.write().overwrite().save(path + "/pipeline")

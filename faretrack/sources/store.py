@@ -52,24 +52,34 @@ class TableStore:
         return self.read(name)
 
     def publish(self, name: str, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
-        """Point the catalog entry at ``path``: one metadata update when the table exists."""
+        """Point the catalog entry at ``path`` with one metadata update.
+
+        A partitioned table is published as a view over its version folder, so
+        partitions are discovered from that folder alone and a new version never
+        inherits the partitions of an old one.
+        """
         table = self.qualified(name)
+        if partition_by:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
+            return
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION '{path}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {table}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
     def location(self, name: str) -> str:
+        """Where the published version of a table lives."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        return next(r.data_type for r in rows if r.col_name == "Location")
+        info = {r.col_name: r.data_type for r in rows}
+        if "Location" in info:
+            return info["Location"]
+        text = info.get("View Text", "")
+        return text[text.index("`") + 1:text.rindex("`")]
 
     def create_or_truncate(self, name: str, schema: T.StructType) -> DataFrame:
         """Create an empty table with the schema, or empty an existing one keeping its schema."""
