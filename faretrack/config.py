@@ -36,7 +36,7 @@ DEFAULT_BASE_FARE = 10.34
 DEFAULT_RATE_PER_MILE = 2.83
 
 # Train / hold-out split of the ride history.
-DEFAULT_CUTOFF = _dt.datetime(2026, 2, 23, 0, 0, 0)
+DEFAULT_CUTOFF = _dt.datetime(2026, 2, 23, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 # Zone count used by the zone dimension and sweep range for choosing it.
 DEFAULT_ZONES = 6

@@ -19,11 +19,3 @@ def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if dim.limit(limit + 1).count() <= limit:
         return F.broadcast(dim)
     return dim
-
-
-def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
-           limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Equi-join a fact to a dimension on one exact key, dropping the dimension key."""
-    side = checked_broadcast(dim, limit)
-    joined = facts.join(side, facts[fact_key] == side[dim_key], how)
-    return joined.drop(side[dim_key]) if fact_key != dim_key else joined.drop(side[dim_key])

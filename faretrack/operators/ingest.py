@@ -48,8 +48,12 @@ def decode_body(data: Column) -> tuple[Column, Column, Column]:
     return b64_ok, text, wrapped
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Adds the eleven ride columns and reject_reason to each delivery."""
+def parse_messages(messages: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
+    """Adds the eleven ride columns and reject_reason to each delivery.
+
+    ``required`` names fields that must be present and non-null; by default
+    every field may be absent.
+    """
     b64_ok, text, wrapped = decode_body(F.col("message.data"))
     # Decode and parse inside a one-row generator: filters on the parsed fields
     # (such as accepted-only) cannot be pushed below it, so each body is parsed once.
@@ -93,7 +97,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .when(F.col("_wrapped").isNull(), F.lit("invalid json"))
               .when(~F.col("_body_kind").startswith("OBJECT"), F.lit("not a json object"))
               .when(F.size(unknown) > 0, F.concat(F.lit("unknown key: "), F.array_join(unknown, ", ")))
-              .otherwise(F.coalesce(*problems, F.when(~ts_ok, F.lit("bad timestamp")))))
+              .otherwise(F.coalesce(*problems, F.when(~ts_ok, F.lit("bad timestamp")),
+                                    *[F.when(fields[c].isNull(), F.lit(f"missing {c}")) for c in required])))
     out = df.select(*messages.columns, *[fields[c].alias(c) for c in C.LIVE_COLUMNS],
                     reason.alias("reject_reason"))
     return out

@@ -188,3 +188,25 @@ def approx_distinct_rides(rides: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (rides.where(F.col("timestamp").isNotNull())
             .groupBy(utc_date(F.col("timestamp")).alias("ride_date"), "source")
             .agg(_count().alias("rows"), F.approx_count_distinct("ride_id", rsd).alias("distinct_rides")))
+
+
+def rule_fare_coverage(view: DataFrame) -> DataFrame:
+    """Per car class: rides, rides with a fitted rule, rides priced by the default rule,
+    and the share priced by a fitted rule. Classes missing from the history show up
+    with no fitted rides."""
+    fitted = F.col("base_fare").isNotNull() & F.col("rate_per_mile").isNotNull()
+    priced = F.col("actual_price").isNotNull()
+    return (view.groupBy("name")
+            .agg(_count().alias("rides"),
+                 F.count_if(fitted).alias("fitted_rule_rides"),
+                 F.count_if(~fitted & priced).alias("default_rule_rides"))
+            .withColumn("fitted_share", F.col("fitted_rule_rides") / F.col("rides")))
+
+
+def error_by_day(scored: DataFrame, actual: str = "price", predicted: str = "predicted_price") -> DataFrame:
+    """Per UTC day: rows, mean absolute error and MAPE (percent, over non-zero actuals)."""
+    err = F.abs(F.col(actual) - F.col(predicted))
+    return (scored.where(F.col("timestamp").isNotNull())
+            .groupBy(utc_date(F.col("timestamp")).alias("ride_date"))
+            .agg(_count().alias("rows"), F.avg(err).alias("mae"),
+                 (100 * F.avg(F.when(F.col(actual) != 0, err / F.abs(F.col(actual))))).alias("mape")))

@@ -99,3 +99,8 @@ def parity_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.residual_profile(score_live_rides(spark, data_dir))
+
+
+def rule_fare_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rides per car class priced by a fitted rule versus the default rule."""
+    return reports.rule_fare_coverage(enrich_live_rides(spark, data_dir))

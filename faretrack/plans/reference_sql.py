@@ -280,3 +280,11 @@ FROM priced WHERE rule_fare IS NOT NULL GROUP BY name"""
 LIVE_TABLE_SQL = _with(_LIVE_UTC) + "SELECT * FROM live"
 
 EMPTY_LIVE_TABLE_SQL = _with(_LIVE_UTC) + "SELECT * FROM live WHERE false"
+
+RULE_FARE_COVERAGE_SQL = _ENRICHED + """
+SELECT name, count(*) AS rides,
+       count(*) FILTER (WHERE base_fare IS NOT NULL AND rate_per_mile IS NOT NULL) AS fitted_rule_rides,
+       count(*) FILTER (WHERE NOT (base_fare IS NOT NULL AND rate_per_mile IS NOT NULL)
+                         AND actual_price IS NOT NULL) AS default_rule_rides,
+       count(*) FILTER (WHERE base_fare IS NOT NULL AND rate_per_mile IS NOT NULL) / count(*) AS fitted_share
+FROM enriched_rides GROUP BY name"""

@@ -73,3 +73,16 @@ def test_feature_importance_laws(spark, folder):
     assert rows["distance"].importance_weight >= 1
     for other in ("temperature", "hour_of_day", "day_of_week"):
         assert rows["distance"].importance_gain > rows[other].importance_gain
+
+
+def test_drift_by_day_follows_from_predictions(spark, folder):
+    rows = fare_jobs.predict_holdout_fares(spark, folder).collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.timestamp.date(), []).append(r)
+    got = {r.ride_date: r for r in fare_jobs.fare_drift_by_day(spark, folder).collect()}
+    assert set(got) == set(by_day)
+    for day, rs in by_day.items():
+        errs = [abs(r.price - r.predicted_price) for r in rs]
+        assert got[day].rows == len(rs)
+        assert got[day].mae == pytest.approx(sum(errs) / len(errs))

@@ -122,3 +122,12 @@ def test_dead_letters_keep_the_raw_body(spark, parsed):
     assert set(dead) == {i for i, c in enumerate(CASES) if not c[2]}
     for i, r in dead.items():
         assert r.raw == CASES[i][1] and r.reject_reason and r.message_id == f"m{i}"
+
+
+def test_required_fields_are_opt_in(spark):
+    rows = [(0, "rides", 1, (enc(ride(ride_id=None)), "m0", T0)), (1, "rides", 1, (enc(ride()), "m1", T0))]
+    df = spark.createDataFrame(rows, schemas.RIDE_MESSAGES)
+    relaxed = {r.arrival_seq: r.reject_reason for r in ingest.parse_messages(df).collect()}
+    strict = {r.arrival_seq: r.reject_reason for r in ingest.parse_messages(df, required=("ride_id",)).collect()}
+    assert relaxed == {0: None, 1: None}
+    assert strict[0] == "missing ride_id" and strict[1] is None
