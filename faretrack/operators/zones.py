@@ -77,7 +77,8 @@ class ZoneModel:
         return spark.createDataFrame(rows, _MODEL_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        """Writes the model to a new folder (an existing one is an error)."""
+        self.to_frame(spark).coalesce(1).write.mode("error").parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ZoneModel":

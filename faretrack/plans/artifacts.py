@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import threading
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +65,18 @@ def _epoch(moment) -> float:
     return float(int(moment.timestamp()))
 
 
+def version_dir(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """A fresh folder for one saved version of a model."""
+    return f"{dataset_store(spark, data_dir)}/models/{kind}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def zone_fit(spark: SparkSession, data_dir: str, k: int = C.DEFAULT_ZONES):
     """(zoned locations table, zone model), published and saved once."""
     def build():
         points = tables.pickup_points(spark, data_dir).select("location_name", "lat", "lon")
         zoned, model = zones.zoned_points(points, k)
         table = store(spark, data_dir).replace(zoned, f"zoned_locations_k{k}", files=1)
-        model.save(spark, f"{dataset_store(spark, data_dir)}/models/zones_k{k}")
+        model.save(spark, version_dir(spark, data_dir, f"zones_k{k}"))
         return table, model
     return _once(spark, data_dir, ("zones", k), build)
 
@@ -84,19 +91,25 @@ def rules(spark: SparkSession, data_dir: str) -> DataFrame:
         pricing.pricing_rules(history(spark, data_dir)), "pricing_rules", files=1))
 
 
-def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{dataset_store(spark, data_dir)}/models/fare"
-
-
-def fare_model(spark: SparkSession, data_dir: str, cutoff=C.DEFAULT_CUTOFF):
-    """The fare model trained on history before the cutoff; the training table is published."""
+def _fare_model_fit(spark: SparkSession, data_dir: str, cutoff=C.DEFAULT_CUTOFF):
+    """(model, saved folder): trained on history before the cutoff, saved with its zone model."""
     def build():
         zoned = zoned_locations(spark, data_dir)
         train = store(spark, data_dir).replace(
             fares.training_set(history(spark, data_dir, until=cutoff), zoned, cutoff), "training_data")
         model = fares.fit_fare_model(train)
-        path = model_dir(spark, data_dir)
-        model.write().overwrite().save(path + "/pipeline")
+        path = version_dir(spark, data_dir, "fare")
+        model.write().save(path + "/pipeline")
         zone_fit(spark, data_dir)[1].save(spark, path + "/zones")
-        return model
+        return model, path
     return _once(spark, data_dir, ("fare_model", str(cutoff)), build)
+
+
+def fare_model(spark: SparkSession, data_dir: str, cutoff=C.DEFAULT_CUTOFF):
+    """The fare model trained on history before the cutoff; the training table is published."""
+    return _fare_model_fit(spark, data_dir, cutoff)[0]
+
+
+def model_dir(spark: SparkSession, data_dir: str, cutoff=C.DEFAULT_CUTOFF) -> str:
+    """Folder where the fare model (``pipeline``) and its zone model (``zones``) are saved."""
+    return _fare_model_fit(spark, data_dir, cutoff)[1]

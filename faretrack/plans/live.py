@@ -58,17 +58,16 @@ def approx_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_rides(tables.live_rides(spark, data_dir))
 
 
-def _live_table(spark: SparkSession, data_dir: str):
-    """The dataset's published live table, loaded from the live-ride file on first use."""
-    store = artifacts.store(spark, data_dir)
-    if not store.exists("live_rides"):
-        store.replace(tables.live_rides(spark, data_dir), "live_rides")
-    return store
-
-
 def compact_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrites the published live table into few files and swaps it in atomically."""
-    return _live_table(spark, data_dir).compact("live_rides")
+    """Publishes the live rides as the dataset's live table, then compacts it.
+
+    The rows are written as they arrive (many small files, as appends leave
+    them); compaction rewrites them into few large files and swaps the table's
+    location in one catalog update.
+    """
+    store = artifacts.store(spark, data_dir)
+    store.replace(tables.live_rides(spark, data_dir), "live_rides")
+    return store.compact("live_rides")
 
 
 def reset_live_table(spark: SparkSession, data_dir: str) -> DataFrame:

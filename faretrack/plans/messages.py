@@ -9,61 +9,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrack import config as C
-from faretrack.functions.timeparts import utc_date, utc_floor
+from faretrack.functions.timeparts import utc_floor
 from faretrack.operators import alerts, ingest
+from faretrack.plans import artifacts
 from faretrack.session import dataset_store
 from faretrack.sources import tables
+from faretrack.sources.store import TableStore
 from faretrack.streaming.delivery import deliver
-from faretrack.streaming.ingest import IngestSinks
 
 # Setting holding the operations webhook address; unset means alerts are not posted.
 WEBHOOK_SETTING = "faretrack.alerts.webhook_url"
 
 
-def replay_archive(spark: SparkSession, data_dir: str) -> IngestSinks:
-    """Backfills from the archive with the stream's rules into the dataset's replay folders.
+def replay_archive(spark: SparkSession, data_dir: str) -> TableStore:
+    """Backfills from the archive with the stream's rules; publishes rides, dead letters and outbox.
 
-    Every sink is partitioned by the UTC publish date and written with dynamic
-    partition overwrite, so running the backfill again over the same archive
-    rewrites the same partitions instead of storing rides twice. The outbox is
-    built from the rides as stored, after they are written.
+    Each run writes new versions of the three tables and publishes them, so a
+    second run over the same archive leaves each table holding every delivery
+    once. The outbox is built from the rides as stored, after they are published.
     """
-    root = f"{dataset_store(spark, data_dir)}/replay"
-    sinks = IngestSinks(root)
+    store = artifacts.store(spark, data_dir)
     messages = tables.ride_messages(spark, data_dir).withColumn(
         "publish_time", F.col("message.publish_time"))
-    parsed = ingest.parse_messages(messages).withColumn(
-        "publish_date", utc_date(F.col("publish_time"))).persist()
-    dyn = {"partitionOverwriteMode": "dynamic"}
+    parsed = ingest.parse_messages(messages).persist()
     try:
-        (ingest.accepted_rides(parsed, keep=("arrival_seq", "publish_time", "publish_date"))
-         .write.options(**dyn).mode("overwrite").partitionBy("publish_date").parquet(sinks.rides))
-        (parsed.where(F.col("reject_reason").isNotNull())
-         .select("arrival_seq", F.col("message.message_id").alias("message_id"),
-                 F.col("message.data").alias("raw"), "reject_reason", "publish_date")
-         .write.options(**dyn).mode("overwrite").partitionBy("publish_date").parquet(sinks.dead_letters))
+        store.replace(ingest.accepted_rides(parsed, keep=("arrival_seq", "publish_time")), "replayed_rides")
+        store.replace(ingest.dead_letters(parsed), "dead_letters")
     finally:
         parsed.unpersist()
-    stored = spark.read.parquet(sinks.rides)
-    (alerts.alert_payload(alerts.alert_outbox(stored)).join(
-        stored.select("arrival_seq", "publish_date"), "arrival_seq")
-     .write.options(**dyn).mode("overwrite").partitionBy("publish_date").parquet(sinks.outbox))
-    return sinks
+    store.replace(alerts.alert_payload(alerts.alert_outbox(store.read("replayed_rides"))), "alert_outbox")
+    return store
 
 
 def replay_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    sinks = replay_archive(spark, data_dir)
-    return spark.read.parquet(sinks.rides).select("arrival_seq", *C.LIVE_COLUMNS)
+    return replay_archive(spark, data_dir).read("replayed_rides").select("arrival_seq", *C.LIVE_COLUMNS)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    sinks = replay_archive(spark, data_dir)
-    return spark.read.parquet(sinks.dead_letters).select("arrival_seq", "message_id", "raw", "reject_reason")
+    return replay_archive(spark, data_dir).read("dead_letters").select(
+        "arrival_seq", "message_id", "raw", "reject_reason")
 
 
 def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    sinks = replay_archive(spark, data_dir)
-    return spark.read.parquet(sinks.outbox).select(*alerts.OUTBOX_COLUMNS)
+    return replay_archive(spark, data_dir).read("alert_outbox").select(*alerts.OUTBOX_COLUMNS)
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +93,7 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one delivery record per alert; a failed post is recorded, never raised.
     """
-    sinks = replay_archive(spark, data_dir)
-    outbox = spark.read.parquet(sinks.outbox)
+    outbox = replay_archive(spark, data_dir).read("alert_outbox")
     url = spark.conf.get(WEBHOOK_SETTING, None)
     log = f"{dataset_store(spark, data_dir)}/deliveries/{uuid.uuid4().hex}"
     deliver(outbox, url).write.parquet(log)

@@ -47,14 +47,14 @@ def dedupe_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, data_dir, "alert_counts")
     monitors.start_alert_counts(_messages(spark, data_dir), f"{run}/out", f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return monitors.latest_result(spark, f"{run}/out")
 
 
 def windowed_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, data_dir, "windowed_surge")
     monitors.start_windowed_surge(_messages(spark, data_dir), f"{run}/out",
                                   f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return monitors.latest_result(spark, f"{run}/out")
 
 
 def score_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     monitors.start_stream_kpis(_messages(spark, data_dir), artifacts.zoned_locations(spark, data_dir),
                                artifacts.rules(spark, data_dir), artifacts.fare_model(spark, data_dir),
                                f"{run}/out", f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return monitors.latest_result(spark, f"{run}/out")

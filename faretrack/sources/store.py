@@ -82,15 +82,16 @@ class TableStore:
         return text[text.index("`") + 1:text.rindex("`")]
 
     def create_or_truncate(self, name: str, schema: T.StructType) -> DataFrame:
-        """Create an empty table with the schema, or empty an existing one keeping its schema."""
-        if not self.exists(name):
-            path = self.new_version_path(name)
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING parquet LOCATION '{path}'")
-        else:
-            empty = self.spark.createDataFrame([], self.read(name).schema)
-            empty.write.insertInto(self.qualified(name), overwrite=True)
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        """Create an empty table with the schema, or empty an existing one keeping its schema.
+
+        Emptying publishes a new, empty version; no file is deleted, and readers
+        see the old rows or none.
+        """
+        if self.exists(name):
+            schema = self.read(name).schema
+        path = self.new_version_path(name)
+        self.spark.createDataFrame([], schema).coalesce(1).write.mode("error").parquet(path)
+        self.publish(name, path, schema)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> None:

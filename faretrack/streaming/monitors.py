@@ -32,14 +32,23 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _overwrite_each_batch(result: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Complete-mode result, rewritten in full per batch (results here are small: hours or windows)."""
+def _result_per_batch(result: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Complete-mode result written whole per batch into ``batch_id=<n>`` (results here are
+    small: hours or windows). A replayed batch rewrites only its own folder; readers take
+    the newest batch with ``latest_result``."""
     def write(df, batch_id):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def latest_result(spark, path: str) -> DataFrame:
+    """The newest complete result written by ``_result_per_batch``."""
+    df = spark.read.parquet(path)
+    newest = df.agg(F.max("batch_id")).first()[0]
+    return df.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def _append_files(result: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Append to a Parquet folder through the file sink, whose log makes each batch land once."""
     writer = (result.writeStream.outputMode("append").format("parquet")
@@ -113,11 +122,11 @@ def running_kpis(scored: DataFrame) -> DataFrame:
 
 
 def start_alert_counts(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    return _overwrite_each_batch(alert_counts(accepted_stream(messages)), path, checkpoint, available_now)
+    return _result_per_batch(alert_counts(accepted_stream(messages)), path, checkpoint, available_now)
 
 
 def start_windowed_surge(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    return _overwrite_each_batch(windowed_surge(accepted_stream(messages)), path, checkpoint, available_now)
+    return _result_per_batch(windowed_surge(accepted_stream(messages)), path, checkpoint, available_now)
 
 
 def score_stream(messages: DataFrame, zones: DataFrame, rules: DataFrame, fare_model) -> DataFrame:
@@ -134,4 +143,4 @@ def start_score_stream(messages: DataFrame, zones: DataFrame, rules: DataFrame,
 def start_stream_kpis(messages: DataFrame, zones: DataFrame, rules: DataFrame, fare_model, path: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     scored = score_stream(messages, zones, rules, fare_model)
-    return _overwrite_each_batch(running_kpis(scored), path, checkpoint, available_now)
+    return _result_per_batch(running_kpis(scored), path, checkpoint, available_now)

@@ -98,7 +98,7 @@ def test_windowed_surge_and_alert_counts_survive_restart(spark, archive, scratch
         monitors.start_windowed_surge(read_message_stream(spark, src, 1), w_out, w_ck).awaitTermination()
         monitors.start_alert_counts(read_message_stream(spark, src, 1), a_out, a_ck).awaitTermination()
     rides = monitors.accepted_stream(archive)
-    assert_rows_equal([tuple(r) for r in spark.read.parquet(w_out).collect()],
+    assert_rows_equal([tuple(r) for r in monitors.latest_result(spark, w_out).collect()],
                       [tuple(r) for r in monitors.windowed_surge(rides).collect()])
-    assert_rows_equal([tuple(r) for r in spark.read.parquet(a_out).collect()],
+    assert_rows_equal([tuple(r) for r in monitors.latest_result(spark, a_out).collect()],
                       [tuple(r) for r in monitors.alert_counts(rides).collect()])
