@@ -86,3 +86,9 @@ def test_drift_by_day_follows_from_predictions(spark, folder):
         errs = [abs(r.price - r.predicted_price) for r in rs]
         assert got[day].rows == len(rs)
         assert got[day].mae == pytest.approx(sum(errs) / len(errs))
+
+
+def test_serving_view_with_the_model_has_no_shuffle(spark, folder):
+    from faretrack.plans import dashboard
+    plan = dashboard.score_live_rides(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
