@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrack import config as C
+from faretrack.functions.timeparts import utc_date
 from faretrack.operators import cleaning, fares, pricing, zones
 from faretrack.session import dataset_store
 from faretrack.sources import tables
@@ -41,28 +42,35 @@ def store(spark: SparkSession, data_dir: str) -> TableStore:
     return _once(spark, data_dir, ("store",), lambda: TableStore.for_dataset(spark, data_dir))
 
 
+def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned history published once per session as a table partitioned by UTC ride date."""
+    def build():
+        clean = cleaning.clean_rides(tables.raw_history(spark, data_dir))
+        dated = clean.withColumn("ride_date", utc_date(F.col("timestamp")))
+        return store(spark, data_dir).replace(dated, "ride_history", partition_by=("ride_date",))
+    return _once(spark, data_dir, ("history",), build)
+
+
 def history(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
-    """The cleaned history, as a plan over the raw export (a narrow scan).
+    """The cleaned history, read from the published table.
 
-    ``since`` / ``until`` bound the ride time (from, inclusive / to, exclusive)
-    on the raw epoch column, where Parquet statistics can skip row groups; a
-    time cut to the whole second is on a side of a whole-second bound exactly
-    when the raw value is.
+    ``since`` / ``until`` bound the ride time (from, inclusive / to, exclusive);
+    they also bound the ride-date partitions, so only the dates in range are read.
     """
-    raw = tables.raw_history(spark, data_dir)
+    df = cleaned_table(spark, data_dir)
     if since is not None:
-        raw = raw.where(F.col("timestamp") >= _epoch(since))
+        df = df.where((F.col("ride_date") >= F.lit(_utc(since).date())) & (F.col("timestamp") >= F.lit(_utc(since))))
     if until is not None:
-        raw = raw.where(F.col("timestamp") < _epoch(until))
-    return cleaning.clean_rides(raw)
+        df = df.where((F.col("ride_date") <= F.lit(_utc(until).date())) & (F.col("timestamp") < F.lit(_utc(until))))
+    return df.drop("ride_date")
 
 
-def _epoch(moment) -> float:
-    """Epoch seconds of a naive UTC datetime (or an aware one)."""
+def _utc(moment):
+    """A naive datetime read as UTC; an aware one converted to UTC."""
     import datetime as dt
     if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=dt.timezone.utc)
-    return float(int(moment.timestamp()))
+        return moment.replace(tzinfo=dt.timezone.utc)
+    return moment.astimezone(dt.timezone.utc)
 
 
 def version_dir(spark: SparkSession, data_dir: str, kind: str) -> str:

@@ -17,9 +17,8 @@ def run_cleaning(spark: SparkSession, data_dir: str, export_csv: bool = True) ->
     Returns the audit counts and where the outputs went.
     """
     raw = tables.raw_history(spark, data_dir)
-    clean = cleaning.clean_rides(raw)
     store = artifacts.store(spark, data_dir)
-    dated = clean.withColumn("ride_date", utc_date(F.col("timestamp")))
+    dated = cleaning.clean_rides(raw).withColumn("ride_date", utc_date(F.col("timestamp")))
     store.replace(dated, "ride_history", partition_by=("ride_date",))
     out = {"table": store.qualified("ride_history")}
     if export_csv:

@@ -43,17 +43,17 @@ def scratch_dir():
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        return round(value, 6)
+    if isinstance(value, float) and math.isnan(value):
+        return ("nan",)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     return value
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    """Sort key: floats rounded so that engines summing in another order sort alike."""
+    return tuple((v is None, str(type(v)), round(v, 6) if isinstance(v, float) else (v if v is not None else 0))
+                 for v in row)
 
 
 def normalized(rows) -> list[tuple]:
