@@ -102,3 +102,38 @@ def test_windowed_surge_and_alert_counts_survive_restart(spark, archive, scratch
                       [tuple(r) for r in monitors.windowed_surge(rides).collect()])
     assert_rows_equal([tuple(r) for r in monitors.latest_result(spark, a_out).collect()],
                       [tuple(r) for r in monitors.alert_counts(rides).collect()])
+
+
+def test_scored_stream_equals_serving_view_over_stored_rides(spark):
+    from faretrack.operators import reports, serving
+    from faretrack.plans import artifacts, messages, streams
+    folder = data_dir("sf0.01")
+    scored = streams.score_ride_stream(spark, folder)
+    stored = messages.replay_message_archive(spark, folder)
+    view = serving.score_live_rides(stored, artifacts.zoned_locations(spark, folder), artifacts.rules(spark, folder),
+                                    artifacts.fare_model(spark, folder), keep=("arrival_seq",))
+    assert scored.columns == view.columns
+    assert_rows_equal([tuple(r) for r in scored.collect()], [tuple(r) for r in view.collect()])
+    kpis = streams.stream_kpis(spark, folder).first()
+    batch = reports.kpis(view).first()
+    assert kpis.rides == batch.rides and kpis.revenue == batch.revenue
+    assert kpis.avg_surge == pytest.approx(batch.avg_surge)
+
+
+def test_reconciliation_laws(spark):
+    from faretrack.plans import messages
+    folder = data_dir("sf0.01")
+    rec = messages.ingest_reconciliation(spark, folder).first()
+    assert rec.messages == rec.stored + rec.dead_letters
+    assert rec.alerts <= rec.stored
+    assert rec.stored == messages.replay_message_archive(spark, folder).count()
+    assert rec.dead_letters == messages.quarantine_bad_messages(spark, folder).count()
+    assert rec.alerts == messages.build_alert_outbox(spark, folder).count()
+    ids = [r.message.message_id for r in spark.read.parquet(f"{folder}/ride_messages.parquet")
+           .orderBy("arrival_seq").select("message").collect()]
+    seen, repeats = set(), 0
+    for i in ids:
+        if i is not None and i in seen:
+            repeats += 1
+        seen.add(i)
+    assert rec.redeliveries == repeats
