@@ -366,3 +366,44 @@ def zone_summary(positions: DataFrame, model: ZoneModel, lat: str = "latitude",
     return (centers.join(F.broadcast(counts), "zone_id", "left")
             .select("zone_id", "centroid_lat", "centroid_lon",
                     F.coalesce("rides", F.lit(0)).cast("long").alias("rides")))
+
+
+def seed_stability(points: DataFrame, k: int, seeds=tuple(range(1, 6)), name: str = "location_name",
+                   lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """How seeded MLlib k-means fits of a small point table compare with its exact optimum.
+
+    One row per seed: the fit's within-zone sum of squares in standardised
+    space, the optimum's, the gap in percent and whether the fit found the
+    optimal partition. Seeded fits can stop in a local optimum, which is why
+    the zone dimension uses the exact search.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    spark = points.sparkSession
+    fit, names = fit_exact_zones(points, k, name=name, lat=lat, lon=lon)
+    mean, scale = fit.model.mean, fit.model.scale
+    optimum = fit.mean_squared_distance * len(names)
+    best_groups = _groups(names, fit.cluster_ids)
+    std = points.select(name, ((F.col(lat) - mean[0]) / scale[0]).alias("x"),
+                        ((F.col(lon) - mean[1]) / scale[1]).alias("y"))
+    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(std).persist()
+    try:
+        rows = []
+        for seed in seeds:
+            model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-10).fit(vec)
+            labels = {r[name]: r.prediction for r in model.transform(vec).select(name, "prediction").collect()}
+            cost = float(model.summary.trainingCost)
+            same = _groups(list(labels), [labels[n] for n in labels]) == best_groups
+            rows.append((seed, cost, optimum, 100.0 * (cost - optimum) / optimum if optimum else 0.0, same))
+    finally:
+        vec.unpersist()
+    return spark.createDataFrame(rows, "seed int, fit_cost double, optimum_cost double, gap_pct double, "
+                                       "found_optimum boolean")
+
+
+def _groups(names, labels) -> set:
+    groups: dict = {}
+    for n, lab in zip(names, labels):
+        groups.setdefault(lab, set()).add(n)
+    return {frozenset(g) for g in groups.values()}

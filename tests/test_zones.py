@@ -152,3 +152,11 @@ def test_pickup_points_zone_table_is_complete(spark):
     assert len(rows) == 12 and {r.cluster_id for r in rows} == set(range(1, 7))
     assert df.columns == ["location_name", "lat", "lon", "cluster_id"]
     assert df.where(F.col("cluster_id").isNull()).count() == 0
+
+
+def test_seed_stability_reports_gaps_against_the_optimum(spark):
+    rows = zones.seed_stability(_points(spark), 3, seeds=(1, 2, 3)).collect()
+    assert [r.seed for r in rows] == [1, 2, 3]
+    for r in rows:
+        assert r.fit_cost >= r.optimum_cost * (1 - 1e-9)
+        assert r.found_optimum == (r.gap_pct < 1e-6)
