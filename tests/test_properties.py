@@ -64,9 +64,9 @@ def _state(precip, temp):
 
 @SETTINGS
 @given(rows=ride_rows)
-def test_onsets_across_small_buckets_match_one_sequence(spark, rows):
+def test_onsets_across_range_slices_match_one_sequence(spark, rows):
     df = spark.createDataFrame(rows, schemas.LIVE_RIDES)
-    got = [tuple(r) for r in tagging.with_weather_onsets(df, bucket_seconds=1800)
+    got = [tuple(r) for r in tagging.with_weather_onsets(df, buckets=3)
            .select("ride_id", "timestamp", "weather_state", "onset_tag").collect()]
     seq = []
     out = []
