@@ -38,6 +38,17 @@ def _once(spark: SparkSession, data_dir: str, name: tuple, build):
         return _memo[key]
 
 
+def once(spark: SparkSession, data_dir: str, name: tuple, build):
+    """Builds a named artifact of a data folder once per session."""
+    return _once(spark, data_dir, name, build)
+
+
+def remember(spark: SparkSession, data_dir: str, name: tuple, value) -> None:
+    """Records a freshly built artifact, replacing any earlier one."""
+    with _lock:
+        _memo[_key(spark, data_dir, *name)] = value
+
+
 def store(spark: SparkSession, data_dir: str) -> TableStore:
     return _once(spark, data_dir, ("store",), lambda: TableStore.for_dataset(spark, data_dir))
 

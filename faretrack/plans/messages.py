@@ -41,17 +41,25 @@ def replay_archive(spark: SparkSession, data_dir: str) -> TableStore:
     return store
 
 
+def replayed(spark: SparkSession, data_dir: str) -> TableStore:
+    """The replay tables of this session, backfilling once if no replay has run yet."""
+    return artifacts.once(spark, data_dir, ("replay",), lambda: replay_archive(spark, data_dir))
+
+
 def replay_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_archive(spark, data_dir).read("replayed_rides").select("arrival_seq", *C.LIVE_COLUMNS)
+    """Runs the backfill (again, if it ran before: the tables then hold each delivery once)."""
+    store = replay_archive(spark, data_dir)
+    artifacts.remember(spark, data_dir, ("replay",), store)
+    return store.read("replayed_rides").select("arrival_seq", *C.LIVE_COLUMNS)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_archive(spark, data_dir).read("dead_letters").select(
+    return replayed(spark, data_dir).read("dead_letters").select(
         "arrival_seq", "message_id", "raw", "reject_reason")
 
 
 def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_archive(spark, data_dir).read("alert_outbox").select(*alerts.OUTBOX_COLUMNS)
+    return replayed(spark, data_dir).read("alert_outbox").select(*alerts.OUTBOX_COLUMNS)
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +101,7 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one delivery record per alert; a failed post is recorded, never raised.
     """
-    outbox = replay_archive(spark, data_dir).read("alert_outbox")
+    outbox = replayed(spark, data_dir).read("alert_outbox")
     url = spark.conf.get(WEBHOOK_SETTING, None)
     log = f"{dataset_store(spark, data_dir)}/deliveries/{uuid.uuid4().hex}"
     deliver(outbox, url).write.parquet(log)

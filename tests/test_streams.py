@@ -137,3 +137,13 @@ def test_reconciliation_laws(spark):
             repeats += 1
         seen.add(i)
     assert rec.redeliveries == repeats
+
+
+def test_backfill_twice_stores_nothing_twice(spark):
+    from faretrack.plans import messages
+    folder = data_dir("sf0.001")
+    first = [tuple(r) for r in messages.replay_message_archive(spark, folder).collect()]
+    second = [tuple(r) for r in messages.replay_message_archive(spark, folder).collect()]
+    assert len(first) > 0
+    assert_rows_equal(second, first)
+    assert len({r[0] for r in second}) == len(second)
