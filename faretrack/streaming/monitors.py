@@ -7,14 +7,10 @@ resumes where it stopped.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from faretrack import schemas
 from faretrack.functions.money import cents
@@ -61,38 +57,50 @@ def _append_files(result: DataFrame, path: str, checkpoint: str, available_now:
 DEDUPED = T.StructType([T.StructField("arrival_seq", T.LongType()), *schemas.LIVE_RIDES.fields])
 
 
-def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits the earliest-arriving row of a ride id the first time the id is seen."""
-    best, best_seq = None, None
-    for pdf in pdfs:
-        if state.exists:
-            continue
-        i = int(pdf["arrival_seq"].to_numpy().argmin())
-        seq = pdf["arrival_seq"].iat[i]
-        if best is None or seq < best_seq:
-            best, best_seq = pdf.iloc[i:i + 1], seq
-    if best is not None:
-        state.update((True,))
-        yield best
-
+def marked_for_dedupe(rides: DataFrame) -> DataFrame:
+    """Each micro-batch's rides, plus one marker row per ride id first seen in this batch.
 
-def dedupe_stream(rides: DataFrame) -> DataFrame:
-    """Keeps the first delivery per ride id; rows with a null id or time all pass.
-
-    State holds one flag per ride id seen, with no watermark, so late
-    deliveries are still deduplicated and nothing is dropped for lateness.
+    The markers come from Spark's streaming dropDuplicates, whose state holds
+    every ride id seen so far, with no watermark: late deliveries are still
+    recognised and nothing is dropped for lateness. Rows with a null id or time
+    are marked to pass unchanged.
     """
     rows = rides.select(*DEDUPED.fieldNames())
-    keyed = rows.where(F.col("ride_id").isNotNull() & F.col("timestamp").isNotNull())
-    passed = rows.where(F.col("ride_id").isNull() | F.col("timestamp").isNull())
-    first = keyed.groupBy("ride_id").applyInPandasWithState(
-        _first_delivery, DEDUPED, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    return first.unionByName(passed)
+    keyed = F.col("ride_id").isNotNull() & F.col("timestamp").isNotNull()
+    new_ids = (rows.where(keyed).dropDuplicates(["ride_id"]).select("ride_id")
+               .withColumn("_mark", F.lit("new")))
+    data = rows.withColumn("_mark", F.when(keyed, F.lit("ride")).otherwise(F.lit("pass")))
+    return data.unionByName(new_ids, allowMissingColumns=True)
+
+
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """From one marked micro-batch: the earliest-arriving row of each newly seen ride id,
+    and the pass-through rows. A batch-local aggregate, merged map-side."""
+    cols = list(DEDUPED.fieldNames())
+    new_ids = batch.where(F.col("_mark") == "new").select("ride_id")
+    rides = batch.where(F.col("_mark") == "ride")
+    firsts = (rides.join(new_ids, "ride_id", "left_semi").groupBy("ride_id")
+              .agg(F.min_by(F.struct(*cols), F.col("arrival_seq")).alias("_r")).select("_r.*"))
+    return firsts.unionByName(batch.where(F.col("_mark") == "pass").select(*cols))
 
 
 def start_dedupe(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _append_files(dedupe_stream(accepted_stream(messages)), path, checkpoint, available_now)
+    """Keeps the first delivery (smallest arrival_seq) of each ride id across the stream.
+
+    Streaming dropDuplicates alone keeps whichever copy reaches it first inside
+    a micro-batch; here it only names the ids that are new, and the batch's own
+    rows decide which copy came first. Each batch writes its ``batch_id=<n>``
+    folder, so a replayed batch rewrites the same rows.
+    """
+    def write(batch, batch_id):
+        batch = batch.persist()
+        try:
+            first_deliveries(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+    writer = (marked_for_dedupe(accepted_stream(messages)).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
 
 
 # --- aggregates -----------------------------------------------------------------------------
