@@ -20,7 +20,6 @@ assigning a position to its zone is a pure column expression.
 from __future__ import annotations
 
 import itertools
-import json
 import math
 from dataclasses import dataclass
 
@@ -90,10 +89,6 @@ class ZoneModel:
         return ZoneModel((first.mean_lat, first.mean_lon), (first.scale_lat, first.scale_lon),
                          tuple((r.center_x, r.center_y) for r in rows))
 
-    def to_json(self) -> str:
-        return json.dumps({"mean": self.mean, "scale": self.scale, "centers": self.centers})
-
-
 _MODEL_SCHEMA = T.StructType([
     T.StructField("cluster_id", T.IntegerType()),
     T.StructField("center_x", T.DoubleType()),

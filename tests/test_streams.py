@@ -147,3 +147,19 @@ def test_backfill_twice_stores_nothing_twice(spark):
     assert len(first) > 0
     assert_rows_equal(second, first)
     assert len({r[0] for r in second}) == len(second)
+
+
+def test_batch_replay_of_the_stream_logic_gives_the_same_tables(spark, archive, scratch_dir):
+    from faretrack.streaming.ingest import replay_batch
+    streamed = IngestSinks(os.path.join(scratch_dir, "streamed"))
+    replayed = IngestSinks(os.path.join(scratch_dir, "replayed"))
+    src = os.path.join(scratch_dir, "incoming")
+    split_archive(archive, src, parts=3)
+    start_ingest(read_message_stream(spark, src + "/*"), streamed).awaitTermination()
+    replay_batch(archive, replayed)
+    assert_rows_equal([tuple(r) for r in stored_rides(spark, streamed, with_seq=True).collect()],
+                      [tuple(r) for r in stored_rides(spark, replayed, with_seq=True).collect()])
+    for sink in ("dead_letters", "outbox"):
+        a = spark.read.parquet(getattr(streamed, sink)).drop("batch_id")
+        b = spark.read.parquet(getattr(replayed, sink)).drop("batch_id")
+        assert_rows_equal([tuple(r) for r in a.collect()], [tuple(r) for r in b.select(*a.columns).collect()])
