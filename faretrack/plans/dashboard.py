@@ -34,70 +34,86 @@ def score_live_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_status_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-level data-quality grade of each enriched ride."""
     return enrich_live_rides(spark, data_dir).select(
         "ride_id", "timestamp", "source", "name", "distance", "surge_multiplier", "alert_trigger",
         dq_status_extended_expr().alias("dq_status"))
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: rule-fare revenue, mean surge and ride count."""
     return reports.kpis(enrich_live_rides(spark, data_dir))
 
 
 def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-fare revenue and rides per zone and map point."""
     return reports.revenue_by_zone(enrich_live_rides(spark, data_dir))
 
 
 def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-fare revenue and rides per pickup."""
     return reports.revenue_by_source(enrich_live_rides(spark, data_dir))
 
 
 def hourly_demand_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and rule-fare revenue per zone and hour of day."""
     return reports.hourly_demand_by_zone(enrich_live_rides(spark, data_dir))
 
 
 def surge_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean surge multiplier per UTC hour of the enriched rides."""
     return reports.surge_trend(enrich_live_rides(spark, data_dir))
 
 
 def dq_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each data-quality status of the enriched rides."""
     return reports.dq_breakdown(enrich_live_rides(spark, data_dir))
 
 
 def price_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rule fare per trip by service tier and car class."""
     return reports.price_by_tier(enrich_live_rides(spark, data_dir), tables.car_classes(spark, data_dir))
 
 
 def latest_alerts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The newest rides carrying an alert tag."""
     return reports.latest_alerts(enrich_live_rides(spark, data_dir), n)
 
 
 def live_feed(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Row-level audit feed of the newest rides with price, quality status and tag."""
     return reports.live_feed(enrich_live_rides(spark, data_dir), n)
 
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather state and alert tag of the newest ride, for the status cards."""
     return reports.current_conditions(enrich_live_rides(spark, data_dir))
 
 
 def slice_dashboard(spark: SparkSession, data_dir: str, dates=DEFAULT_SLICE["dates"],
                     tiers=DEFAULT_SLICE["tiers"], sources=DEFAULT_SLICE["sources"]) -> DataFrame:
+    """The enriched rides under the dashboard's date, tier and pickup filters."""
     return reports.slice_dashboard(enrich_live_rides(spark, data_dir), tables.car_classes(spark, data_dir),
                                    dates=dates, tiers=tiers, sources=sources)
 
 
 def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the fare model with the rule fare: MAE and MAPE over priced rides."""
     return reports.live_accuracy(score_live_rides(spark, data_dir))
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rule fare and mean model fare per UTC hour."""
     return reports.price_trend(score_live_rides(spark, data_dir))
 
 
 def parity_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule fare against model fare per service tier: means and correlation."""
     return reports.parity_by_tier(score_live_rides(spark, data_dir), tables.car_classes(spark, data_dir))
 
 
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of model fare minus rule fare in one-dollar bins."""
     return reports.residual_profile(score_live_rides(spark, data_dir))
 
 

@@ -39,30 +39,37 @@ def clean_ride_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows loaded, dropped for a missing or unparseable price, and kept."""
     return cleaning.cleaning_audit(tables.raw_history(spark, data_dir))
 
 
 def earliest_rides(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Time, price and pickup of the oldest clean rides (a top-n preview)."""
     return cleaning.earliest_rides(artifacts.history(spark, data_dir), n)
 
 
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride counts in the sixteen half-mile distance bins of the clean history."""
     return profiling.distance_histogram(artifacts.history(spark, data_dir).select("distance"))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and share of rides per car class and per pickup in the clean history."""
     return profiling.category_mix(artifacts.history(spark, data_dir).select("name", "source"))
 
 
 def surge_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean surge and ride count per UTC weekday and hour in the clean history."""
     return profiling.surge_by_hour_weekday(artifacts.history(spark, data_dir))
 
 
 def weather_fare_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare and distance per car class under clear, rainy and freezing weather."""
     return profiling.weather_fare_effect(artifacts.history(spark, data_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per car class in the clean history."""
     return profiling.approx_fare_quantiles(artifacts.history(spark, data_dir))
 
 

@@ -54,11 +54,13 @@ def replay_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected delivery with its raw body and the reason."""
     return replayed(spark, data_dir).read("dead_letters").select(
         "arrival_seq", "message_id", "raw", "reject_reason")
 
 
 def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of the stored rides with severity, title, colour and message fields."""
     return replayed(spark, data_dir).read("alert_outbox").select(*alerts.OUTBOX_COLUMNS)
 
 

@@ -39,18 +39,21 @@ def ingest_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming first delivery (smallest arrival sequence) of each ride id."""
     run = _run_dir(spark, data_dir, "dedupe")
     monitors.start_dedupe(_messages(spark, data_dir), f"{run}/out", f"{run}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/out").select("arrival_seq", *C.LIVE_COLUMNS)
 
 
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming count of alerts per UTC hour of publication and severity title."""
     run = _run_dir(spark, data_dir, "alert_counts")
     monitors.start_alert_counts(_messages(spark, data_dir), f"{run}/out", f"{run}/_checkpoint").awaitTermination()
     return monitors.latest_result(spark, f"{run}/out")
 
 
 def windowed_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming rides, mean and max surge per fifteen-minute event-time window."""
     run = _run_dir(spark, data_dir, "windowed_surge")
     monitors.start_windowed_surge(_messages(spark, data_dir), f"{run}/out",
                                   f"{run}/_checkpoint").awaitTermination()
@@ -58,6 +61,7 @@ def windowed_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving view computed on rides as they arrive, with their arrival sequence."""
     run = _run_dir(spark, data_dir, "score")
     monitors.start_score_stream(_messages(spark, data_dir), artifacts.zoned_locations(spark, data_dir),
                                 artifacts.rules(spark, data_dir), artifacts.fare_model(spark, data_dir),
@@ -66,6 +70,7 @@ def score_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running revenue, mean surge and ride count over the scored stream."""
     run = _run_dir(spark, data_dir, "kpis")
     monitors.start_stream_kpis(_messages(spark, data_dir), artifacts.zoned_locations(spark, data_dir),
                                artifacts.rules(spark, data_dir), artifacts.fare_model(spark, data_dir),
