@@ -325,7 +325,7 @@ def fit_lloyd_zones(positions: DataFrame, k: int, lat: str = "latitude", lon: st
     try:
         best = None
         for seed in seeds:
-            km = KMeans(k=k, seed=seed, maxIter=200, tol=1e-10, initMode="k-means||")
+            km = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, initMode="k-means||")
             fitted = km.fit(vec)
             cost = fitted.summary.trainingCost
             if best is None or cost < best[0]:
