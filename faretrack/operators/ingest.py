@@ -61,8 +61,7 @@ def parse_messages(messages: DataFrame, required: tuple[str, ...] = ()) -> DataF
     df = messages.select(*messages.columns, decoded)
     body = F.variant_get(F.col("_wrapped"), "$.b", "variant")
     df = df.withColumn("_body", body).withColumn("_body_kind", _kind(F.col("_body")))
-    df = df.withColumn("_keys", F.when(F.col("_body_kind").startswith("OBJECT"),
-                                       F.json_object_keys(F.to_json(F.col("_body")))))
+    df = df.withColumn("_keys", F.map_keys(F.try_variant_get(F.col("_body"), "$", "map<string,variant>")))
     unknown = F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in C.LIVE_COLUMNS]))
 
     fields, problems = {}, []
