@@ -39,10 +39,17 @@ def color_expr() -> Column:
 
 
 def surge_text_expr() -> Column:
-    """'x' and the surge as its shortest decimal with a fraction digit, or 'Unknown'."""
+    """'x' and the surge as its shortest decimal with a fraction digit (x2.0, x2.15), or 'Unknown'.
+
+    Spark writes very small or large doubles in scientific notation; those are
+    spelled out as plain decimals.
+    """
     s = F.col("surge_multiplier")
     text = s.cast("string")
-    text = F.when(text.contains(".") | text.contains("E") | text.contains("N") | text.contains("I"),
+    plain = F.regexp_replace(text.cast("decimal(38,19)").cast("string"), r"0+$", "")
+    text = F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+    text = F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
+    text = F.when(text.contains(".") | text.contains("N") | text.contains("I"),
                   text).otherwise(F.concat(text, F.lit(".0")))
     return F.when(s.isNull(), F.lit("Unknown")).otherwise(F.concat(F.lit("x"), text))
 

@@ -131,3 +131,9 @@ def test_required_fields_are_opt_in(spark):
     strict = {r.arrival_seq: r.reject_reason for r in ingest.parse_messages(df, required=("ride_id",)).collect()}
     assert relaxed == {0: None, 1: None}
     assert strict[0] == "missing ride_id" and strict[1] is None
+
+
+def test_surge_text_is_a_plain_decimal(spark):
+    df = spark.createDataFrame([(2.0,), (2.15,), (0.00001,), (12345678.5,), (3.0,), (None,)], "surge_multiplier double")
+    got = [r.t for r in df.select(alerts.surge_text_expr().alias("t")).collect()]
+    assert got == ["x2.0", "x2.15", "x0.00001", "x12345678.5", "x3.0", "Unknown"]
