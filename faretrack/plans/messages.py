@@ -108,3 +108,12 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     log = f"{dataset_store(spark, data_dir)}/deliveries/{uuid.uuid4().hex}"
     deliver(outbox, url).write.parquet(log)
     return spark.read.parquet(log)
+
+
+def dead_letter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected deliveries per reject reason and UTC hour of publication, to watch producer faults."""
+    parsed = ingest.parse_messages(tables.ride_messages(spark, data_dir))
+    return (parsed.where(F.col("reject_reason").isNotNull())
+            .groupBy("reject_reason", utc_floor(F.col("message.publish_time"), 3600).alias("publish_hour"))
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count_if(F.col("delivery_attempt") > 1).alias("redelivered")))

@@ -163,3 +163,18 @@ def test_batch_replay_of_the_stream_logic_gives_the_same_tables(spark, archive,
         a = spark.read.parquet(getattr(streamed, sink)).drop("batch_id")
         b = spark.read.parquet(getattr(replayed, sink)).drop("batch_id")
         assert_rows_equal([tuple(r) for r in a.collect()], [tuple(r) for r in b.select(*a.columns).collect()])
+
+
+def test_dead_letter_breakdown_adds_up_to_the_quarantine(spark):
+    from faretrack.plans import messages
+    folder = data_dir("sf0.01")
+    rows = messages.dead_letter_breakdown(spark, folder).collect()
+    dead = messages.quarantine_bad_messages(spark, folder).collect()
+    assert sum(r.deliveries for r in rows) == len(dead)
+    by_reason = {}
+    for r in dead:
+        by_reason[r.reject_reason] = by_reason.get(r.reject_reason, 0) + 1
+    got = {}
+    for r in rows:
+        got[r.reject_reason] = got.get(r.reject_reason, 0) + r.deliveries
+    assert got == by_reason
