@@ -57,7 +57,7 @@ def fare_pipeline(iterations: int = C.GBT_ITERATIONS, learning_rate: float = C.G
         VectorAssembler(inputCols=[source[c] for c in C.FARE_FEATURES], outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol="price", predictionCol="predicted_price",
                      maxIter=iterations, stepSize=learning_rate, maxDepth=max_depth, seed=seed,
-                     cacheNodeIds=True, checkpointInterval=10, maxBins=32),
+                     cacheNodeIds=False, checkpointInterval=10, maxBins=32),
     ])
 
 
