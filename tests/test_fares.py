@@ -92,3 +92,15 @@ def test_serving_view_with_the_model_has_no_shuffle(spark, folder):
     from faretrack.plans import dashboard
     plan = dashboard.score_live_rides(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_cutoff_reaches_the_scan(spark, folder):
+    plan = fare_jobs.build_holdout_set(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ride_date" in plan and ">= 2026-02-23" in plan
+    assert "GreaterThanOrEqual(timestamp" in plan
+
+
+def test_serving_view_runs_no_python(spark, folder):
+    from faretrack.plans import dashboard
+    plan = dashboard.score_live_rides(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
