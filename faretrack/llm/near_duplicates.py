@@ -7,15 +7,14 @@ on a position with the probability of their weighted Jaccard similarity. Counts
 into levels that double, so a count of a thousand needs ten processes, and a process is
 followed only while its points come before the latest one kept.
 
-Documents that agree on a whole band of positions are candidates. Within a band's bucket
-they are compared with one leader, not with each other; those unlike the leader choose the
-next leaders, until nobody is left who could have a partner.
+Documents that agree on a whole band of positions are candidates. Those that candidates
+connect form a family. A task takes a family and searches it breadth first for links of the
+wanted similarity, by exact overlaps of shingles. No pair of a family is written out, and a
+family too large for a task is dealt out so that every two parts of it meet in one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair at the similarity wanted shares a band with a chance of 1 - (1 - 0.8^5)^24 = 0.99993.
 BANDS, BAND_ROWS = 24, 5
+# A family with more shingles than this is dealt out in parts, of which a task compares two.
+PART_SHINGLES = 1_000_000
 
 _FIRST = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -70,7 +71,7 @@ def bag_sketches(hashes: np.ndarray, owners: np.ndarray, counts: np.ndarray, tex
 
 
 def _sketch_columns(texts: pa.Array) -> list:
-    contents, bands = [], []
+    contents, bands, sizes = [], [], []
     for _, _, data, offsets in text_slices(texts):
         shingles = word_windows(find_words(data, offsets), SHINGLE_WORDS)
         rows = len(offsets) - 1
@@ -87,106 +88,98 @@ def _sketch_columns(texts: pa.Array) -> list:
         keys = mix(keys + np.arange(BANDS, dtype=np.uint64) * _STEP)
         contents += [list(row) if full else None for row, full in zip(content.view(np.int64).tolist(), filled)]
         bands += [row if full else None for row, full in zip(keys.view(np.int64).tolist(), filled)]
-    return [contents, bands]
-
-
-def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingles of two columns of texts, row by row."""
-    out = []
-    for row, end, data, offsets in text_slices(left):
-        parts = [word_windows(find_words(data, offsets), SHINGLE_WORDS)]
-        for _, _, other, other_offsets in text_slices(right.slice(row, end - row), 1 << 62):
-            parts.append(word_windows(find_words(other, other_offsets), SHINGLE_WORDS))
-        bags = [counted_shingles(part.hashes, part.owner) for part in parts]
-        hashes, owners, counts = (np.concatenate(column) for column in zip(*bags))
-        order = np.lexsort((hashes, owners))
-        hashes, owners, counts = hashes[order], owners[order], counts[order]
-        both = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
-        shared = np.bincount(owners[1:][both], weights=np.minimum(counts[1:], counts[:-1])[both], minlength=end - row)
-        total = np.bincount(owners, weights=counts, minlength=end - row) - shared
-        out.append(shared / np.maximum(total, 1))
-    return np.concatenate(out) if out else np.zeros(0)
-
-
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (member, leader) with the similarity of their texts."""
-    left = texts.select(F.col("owner").alias("member"), F.col("text").alias("member_text"))
-    right = texts.select(F.col("owner").alias("leader"), F.col("text").alias("leader_text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = similarities(batch.column("member_text"), batch.column("leader_text"))
-            yield pa.RecordBatch.from_arrays([batch.column("member"), batch.column("leader"), pa.array(alike)],
-                                             names=["member", "leader", "alike"])
-
-    return (pairs.join(left, "member").join(right, "leader")
-            .select("member", "leader", "member_text", "leader_text")
-            .mapInArrow(run, "member long, leader long, alike double"))
-
-
-def _next_rivals(pairs: DataFrame, compared: DataFrame) -> DataFrame:
-    """Bucket rows that may still have a partner they were not compared with.
-
-    One that is unlike its leaders may have. One that is like a leader is linked already, and
-    matters only as a partner of the former. By the triangle inequality of the Jaccard
-    distance, it can be one only if their distances to the leader differ by no more than a
-    link's distance.
-    """
-    reach = 1 - SIMILARITY + 1e-9
-    bucket = Window.partitionBy("bucket", "leader")
-    known = pairs.join(compared, ["member", "leader"]).withColumn(
-        "nearest_rival", F.min(F.when(F.col("alike") < SIMILARITY, 1 - F.col("alike"))).over(bucket))
-    rows = known.groupBy("bucket", "member").agg(
-        F.max("alike").alias("alike"),
-        F.max((1 - F.col("alike") >= F.col("nearest_rival") - reach).cast("int")).alias("partner"))
-    return rows.where((F.col("alike") < SIMILARITY) | (F.col("partner") == 1)).select(
-        "bucket", "member", (F.col("alike") >= SIMILARITY).alias("linked"))
-
-
-def _leaders(rows: DataFrame, count: int) -> DataFrame:
-    """Pair every member of a bucket with the bucket's first ``count`` members not yet linked."""
-    order = Window.partitionBy("bucket").orderBy("linked", "member")
-    ranked = rows.withColumn("place", F.row_number().over(order))
-    if count == 1:
-        first = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (ranked.withColumn("leader", F.first("member").over(first))
-                .where("place > 1").select("bucket", "member", "leader"))
-    leaders = ranked.where(~F.col("linked") & (F.col("place") <= count)).select(
-        "bucket", F.col("member").alias("leader"), F.col("place").alias("leader_place"))
-    return ranked.join(leaders, "bucket").where("place > leader_place").select("bucket", "member", "leader")
-
-
-def similar_links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (member, leader) between different texts of the wanted similarity.
-
-    Every pair that shares a bucket is linked, joined through others, or shown to be less
-    alike. Each turn takes more leaders per bucket, so turns grow with the logarithm of the
-    number of unlike members. ``texts`` are read for candidates only.
-    """
-    rows = sketches.select(F.explode("bands").alias("bucket"), F.col("owner").alias("member"), F.lit(False).alias("linked"))
-    links, leaders = None, 1
-    while True:
-        pairs = written(_leaders(rows, leaders), "bucket-pairs")
-        if pairs.isEmpty():
-            return links if links is not None else pairs.select("member", "leader")
-        compared = written(_compared(pairs.select("member", "leader").distinct(), texts), "compared-pairs")
-        found = compared.where(F.col("alike") >= SIMILARITY).select("member", "leader")
-        links = found if links is None else links.union(found)
-        done = _leaders_done(rows, leaders)
-        rows = written(_next_rivals(pairs, compared).join(done, ["bucket", "member"], "left_anti"), "bucket-rows")
-        leaders *= 4
-
-
-def _leaders_done(rows: DataFrame, count: int) -> DataFrame:
-    order = Window.partitionBy("bucket").orderBy("linked", "member")
-    return (rows.withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= count).where(~F.col("linked")).select("bucket", "member"))
+        sizes += np.bincount(owners, weights=counts, minlength=rows).astype(np.int64).tolist()
+    return [contents, bands, sizes]
+
+
+class Family:
+    """Documents of one family, with the texts of each shingle that several of them have."""
+
+    def __init__(self, texts: pa.Array):
+        bags, rows = [], 0
+        for _, _, data, offsets in text_slices(texts):
+            shingles = word_windows(find_words(data, offsets), SHINGLE_WORDS)
+            hashes, owners, counts = counted_shingles(shingles.hashes, shingles.owner)
+            bags.append((hashes, owners + rows, counts))
+            rows += len(offsets) - 1
+        hashes, self.owners, self.counts = (np.concatenate(column) for column in zip(*bags))
+        self.sizes = np.bincount(self.owners, weights=self.counts, minlength=rows).astype(np.int64)
+        _, self.names = np.unique(hashes, return_inverse=True)
+        self.firsts = np.searchsorted(self.owners, np.arange(rows + 1))
+        self._index(np.ones(rows, dtype=bool))
+
+    def _index(self, wanted: np.ndarray) -> None:
+        """List the wanted documents by shingle."""
+        used = np.flatnonzero(wanted[self.owners])
+        used = used[np.argsort(self.names[used], kind="stable")]
+        self.listed_owners, self.listed_counts = self.owners[used], self.counts[used]
+        self.places = np.searchsorted(self.names[used], np.arange(self.names.max(initial=-1) + 2))
+
+    def partners(self, row: int) -> np.ndarray:
+        """Listed documents that are alike enough to one document."""
+        own = slice(self.firsts[row], self.firsts[row + 1])
+        starts, ends = self.places[self.names[own]], self.places[self.names[own] + 1]
+        sizes = ends - starts
+        at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        shared = np.bincount(self.listed_owners[at], minlength=len(self.sizes),
+                             weights=np.minimum(self.listed_counts[at], np.repeat(self.counts[own], sizes)))
+        return np.flatnonzero((shared > 0) & (shared >= SIMILARITY * (self.sizes + self.sizes[row] - shared) - 1e-9))
+
+    def groups(self) -> np.ndarray:
+        """For each document, the first document of those that links connect it with."""
+        group = np.full(len(self.sizes), -1)
+        listed = len(group)
+        for start in range(len(group)):
+            if group[start] >= 0:
+                continue
+            group[start], waiting = start, [start]
+            while waiting:
+                near = self.partners(waiting.pop())
+                near = near[group[near] < 0]
+                group[near] = start
+                waiting.extend(near.tolist())
+                left = int((group < 0).sum())
+                if left < 0.7 * listed:  # documents with a group need not be found again
+                    self._index(group < 0)
+                    listed = left
+        return group
+
+
+def family_links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (member, leader) that connect all documents which similar pairs connect."""
+    bucket = Window.partitionBy("bucket").orderBy("member")
+    rows = sketches.select(F.explode("bands").alias("bucket"), F.col("owner").alias("member"))
+    # A bucket is a star around its first member, so its rows pass one by one.
+    first = F.first("member").over(bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    families = connected(rows.withColumn("leader", first).where("member <> leader").select("member", "leader"))
+    sized = families.join(sketches.select(F.col("owner").alias("node"), "size"), "node")
+    parts = sized.groupBy("root").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("parts"))
+    # Each document goes to every pair of parts that has its own.
+    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (families.join(parts, "root").withColumn("own", own).select("*", other.alias("other"))
+             .where("own <> other or parts = 1")
+             .select(F.col("node").alias("owner"), "root", F.least("own", "other").alias("low"),
+                     F.greatest("own", "other").alias("high")))
+
+    def compare(family: pa.Table) -> pa.Table:
+        owners = family["owner"].to_numpy()
+        leaders = owners[Family(family["text"].combine_chunks()).groups()]
+        linked = leaders != owners
+        return pa.table({"member": owners[linked], "leader": leaders[linked]})
+
+    return dealt.join(texts, "owner").groupBy("root", "low", "high").applyInArrow(compare, "member long, leader long")
 
 
 def connected(links: DataFrame) -> DataFrame:
     """The smallest member (``root``) of the component of each linked ``node``."""
-    edges = written(links.select(F.col("member").alias("node"), F.col("leader").alias("other"))
-                    .union(links.select("leader", "member")).distinct(), "edges")
+    # Many members share their leaders: joining these through a member's least one says the same in fewer links.
+    least = F.min("leader").over(Window.partitionBy("member"))
+    tied = links.withColumn("least", least).select(
+        F.explode(F.array(F.struct("member", "least"), F.struct(F.col("leader").alias("member"), "least"))).alias("tie"))
+    ties = tied.select("tie.*").where("member <> least").distinct()
+    edges = written(ties.select(F.explode(F.array(
+        F.struct(F.col("member").alias("node"), F.col("least").alias("other")),
+        F.struct(F.col("least").alias("node"), F.col("member").alias("other")))).alias("edge")).select("edge.*"), "edges")
     roots = written(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("root")), "roots")
     while True:
         near = edges.join(roots.select(F.col("node").alias("other"), "root"), "other").groupBy("node").agg(
@@ -211,12 +204,12 @@ def group_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("owner"), text_or_empty(text_col).alias("text"))
-    sketches = written(with_text_columns(texts, "text", "content array<long>, bands array<long>", _sketch_columns)
+    sketches = written(with_text_columns(texts, "text", "content array<long>, bands array<long>, size long", _sketch_columns)
                        .drop("text"), "sketches")
     firsts = sketches.where("content is not null").groupBy("content").agg(
-        F.min_by("bands", "owner").alias("bands"), F.min("owner").alias("owner"))
+        F.min_by("bands", "owner").alias("bands"), F.min("owner").alias("owner"), F.first("size").alias("size"))
     firsts = written(firsts, "contents")
-    roots = connected(similar_links(firsts, texts))
+    roots = connected(family_links(firsts, texts))
     named = firsts.select("content", "owner").join(
         roots.withColumnRenamed("node", "owner"), "owner", "left").select(
         "content", F.coalesce("root", "owner").alias("group_id"))
