@@ -132,8 +132,8 @@ def calibrated(model: LanguageModel, means: np.ndarray, wanted: np.ndarray) -> L
             for sharpness in (0.25, 0.5, 1.0, 2.0, 4.0)} if len(wanted) else {1.0: 0.0}
     model = model._replace(sharpness=min(loss, key=loss.get))
     scores = model.scores(means).max(axis=1) if len(wanted) else np.ones(1)
-    # Half of an even guess is the floor, however sure the model is of its own texts.
-    return model._replace(least_score=float(min(np.quantile(scores, REJECTED_SHARE), 0.5)) * 0.9)
+    # A little over an even guess is enough, however sure the model is of its own texts.
+    return model._replace(least_score=float(min(np.quantile(scores, REJECTED_SHARE), 1.3 / len(model.languages))))
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
