@@ -19,7 +19,6 @@ assigning a position to its zone is a pure column expression.
 
 from __future__ import annotations
 
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -30,10 +29,8 @@ from pyspark.sql import types as T
 
 from faretrack.functions.partitioning import spread
 
-# Labellings scored per prefix in one vectorised step.
-_SUFFIX_BUDGET = 50_000
-# Largest point table the exhaustive search accepts.
-MAX_EXACT_POINTS = 13
+# Starts of the search for the best grouping of the pickup points.
+SEARCH_STARTS = 400
 
 
 @dataclass(frozen=True)
@@ -109,80 +106,71 @@ def standardization(points: DataFrame, lat: str = "lat", lon: str = "lon") -> tu
     return (row[0], row[1]), scale
 
 
-# --- exact search over a small point table ---------------------------------------------
-
-
-def _prefixes(length: int, k: int) -> list[tuple[int, ...]]:
-    """Label prefixes in canonical form (each new label is the next unused one)."""
-    out = [()]
-    for _ in range(length):
-        nxt = []
-        for p in out:
-            top = max(p) + 1 if p else 0
-            nxt.extend(p + (lab,) for lab in range(min(top + 1, k)))
-        out = nxt
-    return out
-
-
-def _score_partitions(xs, ys, ws, k, prefix_len):
-    """mapInPandas body: best labelling among all completions of each prefix in the batch."""
-    x = np.asarray(xs, dtype=float)
-    y = np.asarray(ys, dtype=float)
-    w = np.asarray(ws, dtype=float)
+# --- best grouping of a point table ----------------------------------------------------
+
+
+def _centers(x, y, w, labels, k):
+    """Weight and weighted mean of each group; a group without weight takes its plain mean."""
+    weight = np.bincount(labels, weights=w, minlength=k)
+    use = np.where(weight[labels] > 0, w, 1.0)
+    total = np.bincount(labels, weights=use, minlength=k)
+    return weight, np.bincount(labels, weights=use * x, minlength=k) / total, np.bincount(labels, weights=use * y, minlength=k) / total
+
+
+def _settled_grouping(x, y, w, k, seed):
+    """A grouping that no reassignment to the nearest centre and no move of one point improves."""
+    n, draw = len(x), np.random.default_rng(seed)
+    chosen = [int(draw.integers(n))]
+    while len(chosen) < k:
+        near = np.min([(x - x[c]) ** 2 + (y - y[c]) ** 2 for c in chosen], axis=0) + 1e-12
+        near[chosen] = 0
+        chosen.append(int(draw.choice(n, p=near / near.sum())))
+    labels = np.argmin([(x - x[c]) ** 2 + (y - y[c]) ** 2 for c in chosen], axis=0)
+    labels[chosen] = np.arange(k)
+    rows = np.arange(n)
+    while True:
+        weight, cx, cy = _centers(x, y, w, labels, k)
+        apart = (x[:, None] - cx) ** 2 + (y[:, None] - cy) ** 2
+        nearest = np.argmin(apart, axis=1)
+        if len(np.unique(nearest)) == k and (w * (apart[rows, labels] - apart[rows, nearest])).sum() > 1e-12:
+            labels = nearest
+            continue
+        # What the cost loses when a point leaves its group, and gains when it joins another.
+        own = weight[labels]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            leaving = np.nan_to_num(own * w / (own - w) * apart[rows, labels], nan=0.0, posinf=0.0)
+            joining = np.nan_to_num(weight * w[:, None] / (weight + w[:, None]) * apart, nan=0.0)
+        joining[rows, labels] = np.inf
+        gain = np.where(np.bincount(labels, minlength=k)[labels] > 1, leaving - joining.min(axis=1), -np.inf)
+        best = int(np.argmax(gain))
+        if not gain[best] > 1e-12:
+            return float((w * apart[rows, labels]).sum()), labels
+        labels = labels.copy()
+        labels[best] = int(np.argmin(joining[best]))
+
+
+def best_partition(spark: SparkSession, x, y, w, k: int) -> list[int]:
+    """Labels (0..k-1) of the lowest-cost grouping of the points into k non-empty groups.
+
+    Many seeded starts are improved until they settle, spread over the cluster; the best
+    one wins. The method is the same for every number of points.
+    """
     n = len(x)
-    s = n - prefix_len
-    suffix = np.array(list(itertools.product(range(k), repeat=s)), dtype=np.int16).reshape(-1, s)
-    total = float(np.sum(w * (x * x + y * y)))
-    xs_, ys_, ws_ = x[prefix_len:], y[prefix_len:], w[prefix_len:]
-    suffix_masks = [(suffix == c) for c in range(k)]
-    suffix_sums = [(m.sum(1), m @ ws_, m @ (ws_ * xs_), m @ (ws_ * ys_)) for m in suffix_masks]
+    if not 1 <= k <= n:
+        raise ValueError(f"k must be between 1 and the number of points ({n}), got {k}")
+    x, y, w = (np.asarray(values, dtype=float) for values in (x, y, w))
 
     def run(batches):
         import pandas as pd
-        for pdf in batches:
-            best = None
-            for order, labels in zip(pdf["order"], pdf["prefix"]):
-                pre = np.asarray(labels, dtype=np.int16)
-                explained = np.zeros(len(suffix))
-                valid = np.ones(len(suffix), dtype=bool)
-                for c in range(k):
-                    pm = pre == c
-                    cnt = suffix_sums[c][0] + pm.sum()
-                    wc = suffix_sums[c][1] + w[:prefix_len][pm].sum()
-                    sx = suffix_sums[c][2] + (w[:prefix_len] * x[:prefix_len])[pm].sum()
-                    sy = suffix_sums[c][3] + (w[:prefix_len] * y[:prefix_len])[pm].sum()
-                    valid &= cnt > 0
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        explained += np.where(wc > 0, (sx * sx + sy * sy) / np.where(wc > 0, wc, 1), 0.0)
-                sse = np.where(valid, total - explained, np.inf)
-                j = int(np.argmin(sse))
-                if np.isfinite(sse[j]) and (best is None or sse[j] < best[0]):
-                    best = (float(sse[j]), int(order), j, list(pre) + list(suffix[j]))
-            if best is not None:
-                yield pd.DataFrame({"sse": [best[0]], "order": [best[1]], "pos": [best[2]],
-                                    "labels": [best[3]]})
-    return run
-
-
-def exact_partition(spark: SparkSession, x, y, w, k: int) -> list[int]:
-    """Labels (0..k-1) of the lowest-cost partition of the points into k non-empty groups."""
-    n = len(x)
-    if n > MAX_EXACT_POINTS:
-        raise ValueError(f"exact zoning enumerates every partition and accepts at most "
-                         f"{MAX_EXACT_POINTS} points, got {n}; use fit_lloyd_zones")
-    if not 1 <= k <= n:
-        raise ValueError(f"k must be between 1 and the number of points ({n}), got {k}")
-    s = min(n, max(1, int(math.log(_SUFFIX_BUDGET) / math.log(max(k, 2)))))
-    prefix_len = n - s
-    prefixes = _prefixes(prefix_len, k)
-    seeds = spark.createDataFrame([(i, list(p)) for i, p in enumerate(prefixes)],
-                                  "order long, prefix array<int>")
-    slices = max(1, min(len(prefixes), spark.sparkContext.defaultParallelism * 2))
-    scored = (seeds.repartition(slices)
-              .mapInPandas(_score_partitions(x, y, w, k, prefix_len),
-                           "sse double, order long, pos long, labels array<int>"))
-    best = scored.agg(F.min(F.struct("sse", "order", "pos", "labels")).alias("b")).first().b
-    return list(best.labels)
+
+        for batch in batches:
+            for seed in batch["id"]:
+                cost, labels = _settled_grouping(x, y, w, k, int(seed))
+                names = {label: i for i, label in enumerate(dict.fromkeys(labels.tolist()))}
+                yield pd.DataFrame({"cost": [round(cost, 10)], "labels": [[names[label] for label in labels.tolist()]]})
+
+    found = spark.range(SEARCH_STARTS).mapInPandas(run, "cost double, labels array<int>")
+    return list(found.agg(F.min(F.struct("cost", "labels")).alias("best")).first().best.labels)
 
 
 @dataclass(frozen=True)
@@ -231,7 +219,7 @@ def fit_exact_zones(points: DataFrame, k: int, weights: str | None = None,
     px = [(r[1] - mean[0]) / scale[0] for r in rows]
     py = [(r[2] - mean[1]) / scale[1] for r in rows]
     pw = [float(r[3] or 0) for r in rows] if weights else [1.0] * len(rows)
-    labels = exact_partition(spark, px, py, pw, k)
+    labels = best_partition(spark, px, py, pw, k)
     centers = []
     for c in range(k):
         idx = [i for i, lab in enumerate(labels) if lab == c]

@@ -1,4 +1,4 @@
-"""Zone fitting: exhaustive search against brute force, assignment, scores, Lloyd fixed point."""
+"""Zone fitting: the search against brute force, assignment, scores, Lloyd fixed point."""
 
 from __future__ import annotations
 
@@ -46,22 +46,31 @@ def cost_of(x, y, w, labels, k):
 
 
 @pytest.mark.parametrize("k", [2, 3, 4])
-def test_exact_partition_matches_brute_force(spark, k):
+def test_best_partition_matches_brute_force(spark, k):
     rng = random.Random(k)
     x = [rng.uniform(-1, 1) for _ in range(7)]
     y = [rng.uniform(-1, 1) for _ in range(7)]
     w = [1.0] * 7
-    labels = zones.exact_partition(spark, x, y, w, k)
+    labels = zones.best_partition(spark, x, y, w, k)
     assert len(set(labels)) == k
     assert math.isclose(cost_of(x, y, w, labels, k), brute_force(x, y, w, k), rel_tol=1e-9)
 
 
+def test_ten_thousand_points_are_grouped(spark):
+    draw = np.random.default_rng(4)
+    middles = np.array([(i % 3 * 10.0, i // 3 * 10.0) for i in range(6)])
+    wanted = draw.integers(0, 6, 10_000)
+    x, y = (middles[wanted] + draw.normal(0, 1, (10_000, 2))).T
+    labels = np.array(zones.best_partition(spark, x, y, np.ones(10_000), 6))
+    assert all(len(set(labels[wanted == group])) == 1 for group in range(6)) and len(set(labels)) == 6
+
+
 def test_weighted_partition_with_a_weightless_point(spark):
     rng = random.Random(7)
     x = [rng.uniform(-1, 1) for _ in range(7)]
     y = [rng.uniform(-1, 1) for _ in range(7)]
     w = [3.0, 0.0, 1.0, 5.0, 2.0, 1.0, 4.0]
-    labels = zones.exact_partition(spark, x, y, w, 3)
+    labels = zones.best_partition(spark, x, y, w, 3)
     assert len(set(labels)) == 3
     assert math.isclose(cost_of(x, y, w, labels, 3), brute_force(x, y, w, 3), rel_tol=1e-9, abs_tol=1e-12)
 
