@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A number as text: plain decimal with an optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Blanks that surround values in raw files.
 BLANKS = " \t\r\n\f\u000b"
 
@@ -25,4 +25,4 @@ def strip_blanks(text: Column) -> Column:
 def parse_plain_decimal(text: Column) -> Column:
     """Text that is wholly a plain decimal number after trimming, as a double; else null."""
     trimmed = strip_blanks(text)
-    return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.cast("double"))
+    return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast("double"))

@@ -41,16 +41,19 @@ def color_expr() -> Column:
 def surge_text_expr() -> Column:
     """'x' and the surge as its shortest decimal with a fraction digit (x2.0, x2.15), or 'Unknown'.
 
-    Spark writes very small or large doubles in scientific notation; those are
-    spelled out as plain decimals.
+    Spark writes very small or large doubles in scientific notation; their digits and
+    exponent are spelled out as a plain decimal.
     """
     s = F.col("surge_multiplier")
     text = s.cast("string")
-    plain = F.regexp_replace(text.cast("decimal(38,19)").cast("string"), r"0+$", "")
-    text = F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
-    text = F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
-    text = F.when(text.contains(".") | text.contains("N") | text.contains("I"),
-                  text).otherwise(F.concat(text, F.lit(".0")))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", ""), r"(?<=.)0+\z", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")), F.lit("."),
+                     F.when(F.length(digits) > exponent + 1, F.substring(digits, exponent + 2, F.length(digits))).otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    spelled = F.concat(sign, F.when(exponent >= 0, large).otherwise(small))
+    text = F.when(text.contains("E"), spelled).otherwise(text)
     return F.when(s.isNull(), F.lit("Unknown")).otherwise(F.concat(F.lit("x"), text))
 
 
@@ -71,28 +74,21 @@ def alert_outbox(rides: DataFrame, surge_threshold: float = C.ALERT_SURGE) -> Da
 OUTBOX_COLUMNS = ("arrival_seq", "ride_id", "title", "color", "trigger_text", "surge_text", "ride_ref")
 
 
-def _text(c: str, default: str = "None") -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit(default))
+def _shown(column: str, unit: str = "") -> Column:
+    return F.coalesce(F.concat(F.col(f"_ride_{column}").cast("string"), F.lit(unit)), F.lit("not reported"))
 
 
 def alert_payload(outbox: DataFrame) -> DataFrame:
-    """The webhook body of each alert as JSON: one embed with route, trip and weather fields."""
-    route = F.format_string("`%s` ➝ `%s`\n(%s miles)", _text("_ride_source", "Unknown"),
-                            _text("_ride_destination", "Unknown"), _text("_ride_distance", "N/A"))
-    trip = F.format_string("**Car:** %s (%s)\n**Surge:** `%s` 📈", _text("_ride_cab_type"),
-                           _text("_ride_name"), F.col("surge_text"))
-    env = F.format_string("**Temp:** %s°F\n**Precip:** %s", _text("_ride_temperature"),
-                          _text("_ride_precipIntensity"))
-
-    def field(name: str, value: Column, inline: bool) -> Column:
-        return F.struct(F.lit(name).alias("name"), value.alias("value"), F.lit(inline).alias("inline"))
-
-    embed = F.struct(
+    """The webhook body of each alert as JSON: one card that names the cause and lists the ride's facts."""
+    facts = {
+        "Pickup": _shown("source"), "Drop-off": _shown("destination"), "Distance": _shown("distance", " mi"),
+        "Provider": _shown("cab_type"), "Class": _shown("name"), "Surge": F.col("surge_text"),
+        "Temperature": _shown("temperature", " F"), "Rain": _shown("precipIntensity"), "Ride time (UTC)": _shown("timestamp"),
+    }
+    card = F.struct(
         F.col("title").alias("title"),
-        F.format_string("**Trigger:** `%s`", F.col("trigger_text")).alias("description"),
+        F.concat(F.lit("Ride "), F.col("ride_ref"), F.lit(" was flagged: "), F.col("trigger_text")).alias("description"),
         F.col("color").alias("color"),
-        F.array(field("📍 Route", route, False), field("🚘 Trip Info", trip, True),
-                field("🌡️ Environment", env, True)).alias("fields"),
-        F.struct(F.format_string("📅 %s | ID: %s", _text("_ride_timestamp"), F.col("ride_ref"))
-                 .alias("text")).alias("footer"))
-    return outbox.select(*OUTBOX_COLUMNS, F.to_json(F.struct(F.array(embed).alias("embeds"))).alias("payload"))
+        F.array(*[F.struct(F.lit(name).alias("name"), value.alias("value"), F.lit(True).alias("inline"))
+                  for name, value in facts.items()]).alias("fields"))
+    return outbox.select(*OUTBOX_COLUMNS, F.to_json(F.struct(F.array(card).alias("embeds"))).alias("payload"))

@@ -23,10 +23,10 @@ from faretrack.functions.timeparts import parse_utc
 from faretrack.functions.values import NUMBER_TEXT, strip_blanks
 
 # Strict base64: groups of four alphabet characters, with padding only at the end.
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Closing key of the wrapper document; a body that also closes the wrapper holds it
-# twice and is rejected as a duplicate key.
+BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Closing key of the wrapper document. A body with text after its object either repeats
+# this key or adds others, and is rejected for both.
 _END_KEY = "\\u0001end"
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -62,6 +62,7 @@ def parse_messages(messages: DataFrame, required: tuple[str, ...] = ()) -> DataF
     body = F.variant_get(F.col("_wrapped"), "$.b", "variant")
     df = df.withColumn("_body", body).withColumn("_body_kind", _kind(F.col("_body")))
     df = df.withColumn("_keys", F.map_keys(F.try_variant_get(F.col("_body"), "$", "map<string,variant>")))
+    wrapper_keys = F.map_keys(F.try_variant_get(F.col("_wrapped"), "$", "map<string,variant>"))
     unknown = F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in C.LIVE_COLUMNS]))
 
     fields, problems = {}, []
@@ -74,7 +75,7 @@ def parse_messages(messages: DataFrame, required: tuple[str, ...] = ()) -> DataF
         ok = (kind.isNull() | (kind == "VOID") | _is_number_kind(kind)
               | ((kind == "STRING") & as_text.rlike(NUMBER_TEXT)))
         value = (F.when(_is_number_kind(kind), F.try_variant_get(F.col("_body"), f"$.{name}", "double"))
-                 .when(kind == "STRING", F.when(as_text.rlike(NUMBER_TEXT), as_text.cast("double"))))
+                 .when(kind == "STRING", F.when(as_text.rlike(NUMBER_TEXT), as_text.try_cast("double"))))
         fields[name] = value
         problems.append(F.when(~ok, F.lit(f"non-numeric {name}")))
     ts_raw = F.variant_get(F.col("_body"), "$.timestamp", "variant")
@@ -93,7 +94,7 @@ def parse_messages(messages: DataFrame, required: tuple[str, ...] = ()) -> DataF
     reason = (F.when(F.col("message.data").isNull(), F.lit("missing body"))
               .when(~b64_ok, F.lit("invalid base64"))
               .when(F.col("_text").isNull(), F.lit("invalid utf-8"))
-              .when(F.col("_wrapped").isNull(), F.lit("invalid json"))
+              .when(F.col("_wrapped").isNull() | (F.size(wrapper_keys) != 2), F.lit("invalid json"))
               .when(~F.col("_body_kind").startswith("OBJECT"), F.lit("not a json object"))
               .when(F.size(unknown) > 0, F.concat(F.lit("unknown key: "), F.array_join(unknown, ", ")))
               .otherwise(F.coalesce(*problems, F.when(~ts_ok, F.lit("bad timestamp")),

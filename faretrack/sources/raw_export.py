@@ -22,7 +22,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     null tokens become null and numeric columns are parsed with try_cast.
     A file without one of the required columns fails the job.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = (spark.read.option("header", True).option("inferSchema", False)
+            .option("escape", '"').option("multiLine", True).csv(path))
     missing = [f.name for f in schemas.RAW_HISTORY.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")

@@ -2,7 +2,8 @@
 
 Delivery runs inside tasks, one HTTP post per alert with a timeout, and
 records the outcome instead of raising: a failed post never fails the ride or
-the batch. The ride id travels as an idempotency key, so a receiver can drop
+the batch. The ride id, or without one
+the arrival position, travels as an idempotency key, so a receiver can drop
 the repeats that a replayed batch may send.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import json
 import urllib.request
+from urllib.parse import urlsplit
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -29,7 +31,9 @@ def http_post(url: str, payload: str, key: str, timeout: float = 10.0) -> None:
 
 
 def webhook_configured(url: str | None) -> bool:
-    return bool(url and url.strip())
+    """Whether there is an address to post to; a placeholder without scheme and host is none."""
+    parts = urlsplit((url or "").strip())
+    return parts.scheme in ("http", "https") and bool(parts.netloc)
 
 
 def deliver(outbox: DataFrame, url: str | None, sender: Sender | None = None) -> DataFrame:
@@ -40,18 +44,18 @@ def deliver(outbox: DataFrame, url: str | None, sender: Sender | None = None) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status, detail = [], []
-            for payload, ride_id in zip(pdf["payload"], pdf["ride_id"]):
+            for payload, ride_id, seq in zip(pdf["payload"], pdf["ride_id"], pdf["arrival_seq"]):
                 if not active:
                     status.append("skipped")
                     detail.append("webhook address not set")
                     continue
                 try:
-                    send(url, payload, ride_id if isinstance(ride_id, str) else "N/A")
+                    send(url, payload, ride_id if isinstance(ride_id, str) else f"arrival-{seq}")
                     status.append("sent")
                     detail.append(None)
                 except Exception as exc:
                     status.append("failed")
-                    detail.append(json.dumps(str(exc))[:500])
+                    detail.append(json.dumps(str(exc)))
             yield pd.DataFrame({"arrival_seq": pdf["arrival_seq"], "ride_id": pdf["ride_id"],
                                 "status": status, "detail": detail})
 

@@ -99,3 +99,22 @@ def test_earliest_rides_put_missing_times_last(spark):
     plan = cleaning.earliest_rides(cleaning.clean_rides(raw_frame(spark, rows)), 3)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_line_end_signs_after_a_price_only_drop_it(spark):
+    from faretrack.functions.values import parse_plain_decimal
+
+    prices = spark.createDataFrame([("1\u2028",), ("1\u0085",), (" 2.5\n",)], "price string")
+    assert [r[0] for r in prices.select(parse_plain_decimal(prices.price)).collect()] == [None, None, 2.5]
+
+
+def test_quoted_csv_fields_keep_their_columns(spark, scratch_dir):
+    from faretrack import schemas
+    from faretrack.sources.raw_export import read_raw_csv
+
+    names = [field.name for field in schemas.RAW_HISTORY.fields]
+    values = {name: "1" for name in names} | {names[-1]: "7.5", names[1]: '"says ""go"", then\nstops"'}
+    with open(f"{scratch_dir}/rides.csv", "w", encoding="utf-8") as file:
+        file.write(",".join(names) + "\n" + ",".join(values[name] for name in names) + "\n")
+    rows = read_raw_csv(spark, f"{scratch_dir}/rides.csv").collect()
+    assert len(rows) == 1 and str(rows[0][names[-1]]) == "7.5"

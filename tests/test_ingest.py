@@ -36,6 +36,10 @@ def enc(obj) -> str:
 
 
 CASES = [
+    ("text after the object", b64('{"ride_id":"x"},"foo":1'), False),
+    ("base64 with a line end", enc(ride()) + "\n", False),
+    ("number text with a line separator", enc(ride(distance="1\u2028")), False),
+    ("number text with a next-line sign", enc(ride(surge_multiplier="1\u0085")), False),
     ("surge 1.99", enc(ride(surge_multiplier=1.99)), True),
     ("surge 2.0", enc(ride(surge_multiplier=2.0)), True),
     ("short tag", enc(ride(surge_multiplier=2.4, alert_trigger=C.TAG_SHORT)), True),
@@ -112,7 +116,7 @@ def test_outbox(spark, parsed):
     assert get("surge as text").surge_text == "x2.1"
     assert get("no ride id").ride_ref == "N/A"
     payload = json.loads(alerts.alert_payload(alerts.alert_outbox(df)).first().payload)
-    assert payload["embeds"][0]["fields"][0]["name"] == "📍 Route"
+    assert payload["embeds"][0]["fields"][0]["name"] == "Pickup"
 
 
 def test_dead_letters_keep_the_raw_body(spark, parsed):
@@ -134,6 +138,8 @@ def test_required_fields_are_opt_in(spark):
 
 
 def test_surge_text_is_a_plain_decimal(spark):
-    df = spark.createDataFrame([(2.0,), (2.15,), (0.00001,), (12345678.5,), (3.0,), (None,)], "surge_multiplier double")
+    df = spark.createDataFrame([(2.0,), (2.15,), (0.00001,), (12345678.5,), (3.0,), (None,),
+                                (1e20,), (1.25e-30,), (1.2345678e7,), (-2.5e10,)], "surge_multiplier double")
     got = [r.t for r in df.select(alerts.surge_text_expr().alias("t")).collect()]
-    assert got == ["x2.0", "x2.15", "x0.00001", "x12345678.5", "x3.0", "Unknown"]
+    assert got == ["x2.0", "x2.15", "x0.00001", "x12345678.5", "x3.0", "Unknown",
+                   "x1" + "0" * 20 + ".0", "x0." + "0" * 29 + "125", "x12345678.0", "x-25000000000.0"]
