@@ -45,7 +45,7 @@ def holdout_set(history: DataFrame, zones: DataFrame, cutoff=C.DEFAULT_CUTOFF) -
 
 
 def fare_pipeline(iterations: int = C.GBT_ITERATIONS, learning_rate: float = C.GBT_LEARNING_RATE,
-                  max_depth: int = C.GBT_MAX_DEPTH, seed: int = C.GBT_SEED) -> Pipeline:
+                  max_depth: int = C.GBT_MAX_DEPTH, seed: int = C.GBT_SEED, bins: int = 32) -> Pipeline:
     """Mean imputation, class indexing (unseen and null classes get their own index),
     feature assembly and boosted regression trees."""
     imputed = [f"_{c}_f" for c in _NUMERIC]
@@ -57,7 +57,7 @@ def fare_pipeline(iterations: int = C.GBT_ITERATIONS, learning_rate: float = C.G
         VectorAssembler(inputCols=[source[c] for c in C.FARE_FEATURES], outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol="price", predictionCol="predicted_price",
                      maxIter=iterations, stepSize=learning_rate, maxDepth=max_depth, seed=seed,
-                     cacheNodeIds=False, checkpointInterval=10, maxBins=32),
+                     cacheNodeIds=False, checkpointInterval=10, maxBins=bins),
     ])
 
 
@@ -71,7 +71,9 @@ def fit_fare_model(train: DataFrame, **params) -> PipelineModel:
     rows = _cast_numeric(train.select("price", *C.FARE_FEATURES)).where(F.col("price").isNotNull())
     rows = spread(rows).persist()
     try:
-        return fare_pipeline(**params).fit(rows)
+        # A split needs a bin for each class; nulls and unseen classes share one more.
+        classes = rows.agg(*[F.count_distinct(c) for c in _CATEGORICAL]).first()
+        return fare_pipeline(**{"bins": max(32, *(n + 1 for n in classes))} | params).fit(rows)
     finally:
         rows.unpersist()
 

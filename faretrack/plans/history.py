@@ -19,13 +19,14 @@ def run_cleaning(spark: SparkSession, data_dir: str, export_csv: bool = True) ->
     raw = tables.raw_history(spark, data_dir)
     store = artifacts.store(spark, data_dir)
     dated = cleaning.clean_rides(raw).withColumn("ride_date", utc_date(F.col("timestamp")))
-    store.replace(dated, "ride_history", partition_by=("ride_date",))
+    # One date's rides meet in few tasks, so a date gets few files; large dates are split.
+    store.replace(dated.hint("rebalance", "ride_date"), "ride_history", partition_by=("ride_date",))
     out = {"table": store.qualified("ride_history")}
     if export_csv:
         path = store.new_version_path("ride_history_csv")
         (cleaning.sort_by_time(store.read("ride_history").drop("ride_date"))
          .write.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-         .option("timeZone", "UTC").csv(path))
+         .option("timeZone", "UTC").option("escape", '"').csv(path))
         out["csv"] = path
     audit = cleaning.cleaning_audit(raw).first()
     out.update(audit.asDict())

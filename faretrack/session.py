@@ -45,11 +45,14 @@ def dataset_store(spark: SparkSession, data_dir: str) -> str:
     return f"{store_dir(spark)}/{dataset_key(data_dir)}"
 
 
-def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
-    """Settings the jobs are planned for: UTC time, AQE with skew handling, Arrow."""
-    return {
+def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Settings the jobs are planned for: UTC time, AQE with skew handling, Arrow.
+
+    The number of shuffle partitions is the cluster's, unless one is given.
+    """
+    given = {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    return given | {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,7 +61,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 
 
 def build_session(master: str | None = None, app_name: str = "faretrack",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from faretrack import config as C
 from faretrack.operators import fares
 from faretrack.plans import artifacts
 from faretrack.plans import fares as fare_jobs
@@ -104,3 +105,24 @@ def test_serving_view_runs_no_python(spark, folder):
     from faretrack.plans import dashboard
     plan = dashboard.score_live_rides(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_a_model_trains_on_more_classes_than_default_bins(spark):
+    columns = list(C.FARE_FEATURES)
+    rows = [[float(i % 45)] + [f"class {i % 45}" if c in fares._CATEGORICAL else float(i % 7) for c in columns]
+            for i in range(450)]
+    types = ", ".join(f"`{c}` {'string' if c in fares._CATEGORICAL else 'double'}" for c in columns)
+    train = spark.createDataFrame(rows, f"price double, {types}")
+    model = fares.fit_fare_model(train, iterations=2)
+    assert fares.predict_fares(model, train).where("predicted_price is null").count() == 0
+
+
+def test_session_settings_of_the_cluster_stay(spark):
+    from faretrack.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        assert build_session().conf.get("spark.sql.shuffle.partitions") == "17"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
