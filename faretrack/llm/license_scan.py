@@ -24,7 +24,13 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 64
 
-_FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+# Bands compare 32-bit hashes: a chance match costs one more exact comparison, no more.
+_FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+
+
+def band_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The hash of each shingle in each band, a row per band."""
+    return shingles.astype(np.uint32)[None] * _FACTORS[:, None]
 
 
 class LicenseIndex:
@@ -39,25 +45,26 @@ class LicenseIndex:
             shingles = np.unique(word_windows(find_words(LOWER[data], offsets, IN_WORD), SHINGLE_WORDS).hashes)
             self.shingles.append(shingles)
             size = 1 << int(len(shingles) - 1).bit_length()
-            for band, least in enumerate((shingles[None] * _FACTORS[:, None]).min(axis=1).tolist()):
+            for band, least in enumerate(band_hashes(shingles).min(axis=1).tolist()):
                 self.by_size[size][band, least].append(template)
         self.by_size = {size: dict(found) for size, found in self.by_size.items()}
         # The leading bits of the templates' hashes rule out nearly all windows at once.
-        self.likely = {size: np.zeros((BANDS, 1 << 12), dtype=bool) for size in self.by_size}
+        self.likely = {size: np.zeros(BANDS << 12, dtype=bool) for size in self.by_size}
         for size, found in self.by_size.items():
             for band, least in found:
-                self.likely[size][band, least >> 52] = True
+                self.likely[size][(band << 12) + (least >> 20)] = True
 
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """Templates that share a band with a window: (template, first and end shingle)."""
         found = set()
-        least = hashes[None] * _FACTORS[:, None]
+        least = band_hashes(hashes)
+        rows = (np.arange(BANDS, dtype=np.int64) << 12)[:, None]
         size = 1
         while size <= max(self.by_size):
             if size in self.by_size:
-                ahead = np.concatenate([least[:, 1:], least[:, -1:]], axis=1)
-                windows = np.minimum(least, ahead)
-                likely = np.take_along_axis(self.likely[size], (windows >> np.uint64(52)).astype(np.int64), axis=1)
+                windows = least.copy()
+                np.minimum(least[:, :-1], least[:, 1:], out=windows[:, :-1])
+                likely = self.likely[size][(windows >> np.uint32(20)) + rows]
                 for band, place in zip(*np.nonzero(likely)):
                     for template in self.by_size[size].get((int(band), int(windows[band, place])), ()):
                         found.add((template, int(place) * size, min((int(place) + 2) * size, len(hashes))))
