@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin over the default parallelism when the input has fewer partitions.
+    """Deal rows evenly over the session's number of shuffle partitions.
 
-    CPU-heavy steps (message parsing, model fitting) then use every core even
-    when a small input arrives as one file split. Large inputs already arrive in
-    many splits and are left untouched, so this never adds a shuffle at scale.
+    Model fits pass over their rows dozens of times, so one even exchange pays off at any
+    size, and the fit does not depend on how the input was cut into files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -5,64 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows small enough to bring to the driver once the search band is this narrow.
-_BAND_ROWS = 50_000
-_BUCKETS = 4096
-_MAX_PASSES = 40
+_ACCURACY = 10_000
 
 
-def _value_at_rank(values: DataFrame, rank: int, vmin: float, vmax: float, n: int) -> float:
-    """Distributed selection of the value at a 0-based rank.
+def _value_at_rank(values: DataFrame, rank: int, size: int) -> float:
+    """The value at a 0-based rank among ``size`` values ``v``, ascending.
 
-    Each pass counts the values of the current band [lo, hi] per bucket in one
-    aggregate and narrows the band to the bucket holding the rank; exact counts
-    confirm the new band (widening it a bucket when rounding moved a value over
-    an edge). When few rows remain they are sorted on the driver.
+    An approximate percentile proposes a value on each side of the rank, and exact counts
+    tell whether one of them holds it. If not, the search goes on among the values between
+    them (or beyond one, if the proposal was off). Each pass leaves out at least the proposed
+    values and usually all but one in a thousand, so the search ends for any input.
     """
     v = F.col("v")
-    lo, hi, below, size = vmin, vmax, 0, n
-    for _ in range(_MAX_PASSES):
-        if size <= _BAND_ROWS or lo == hi:
-            break
-        width = (hi - lo) / _BUCKETS
-        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(_BUCKETS - 1)).cast("int")
-        counts = sorted((r.b, r.c) for r in values.where(v.between(lo, hi))
-                        .groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
-        seen, chosen = below, counts[-1][0]
-        for b, c in counts:
-            if seen + c > rank:
-                chosen = b
-                break
-            seen += c
-        new_lo = lo + chosen * width
-        new_hi = hi if chosen == _BUCKETS - 1 else min(hi, lo + (chosen + 1) * width)
-        while True:
-            got = values.agg(F.count_if(v < F.lit(new_lo)).alias("below"),
-                             F.count_if(v.between(new_lo, new_hi)).alias("size")).first()
-            if got.below <= rank < got.below + got.size:
-                break
-            new_lo, new_hi = max(lo, new_lo - width), min(hi, new_hi + width)
-        lo, hi, below, size = new_lo, new_hi, got.below, got.size
-    if lo == hi:
-        return lo
-    band = sorted(r.v for r in values.where(v.between(lo, hi)).collect())
-    return band[rank - below]
-
-
-def exact_values_at_ranks(df: DataFrame, col: str, ranks: list[int]) -> list[float | None]:
-    """Values at the given 0-based ranks of the non-NaN, non-null column, ascending."""
-    values = df.select(F.col(col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-    return [None if r >= stats.n else _value_at_rank(values, r, stats.lo, stats.hi, stats.n)
-            for r in ranks]
+    while True:
+        share = (rank + 0.5) / size
+        around = [max(share - 5 / _ACCURACY, 0.0), min(share + 5 / _ACCURACY, 1.0)]
+        low, high = values.agg(F.percentile_approx("v", around, _ACCURACY)).first()[0]
+        found = values.agg(F.count_if(v < low).alias("below_low"), F.count_if(v <= low).alias("to_low"),
+                           F.count_if(v < high).alias("below_high"), F.count_if(v <= high).alias("to_high")).first()
+        if found.below_low <= rank < found.to_low:
+            return low
+        if found.below_high <= rank < found.to_high:
+            return high
+        if rank < found.below_low:
+            values, size = values.where(v < low), found.below_low
+        elif rank >= found.to_high:
+            values, rank, size = values.where(v > high), rank - found.to_high, size - found.to_high
+        else:
+            values = values.where((v > low) & (v < high))
+            rank, size = rank - found.to_low, found.below_high - found.to_low
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
-    """Median of the values: the middle one, or the mean of the two middle ones."""
-    n = df.where(F.col(col).isNotNull() & ~F.isnan(col)).count()
+    """Median of the values that are neither null nor NaN: the middle one, or the mean of the two middle ones.
+
+    ``df`` is read several times, so it should be a stored table.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where("v is not null and not isnan(v)")
+    n = values.count()
     if n == 0:
         return None
-    a, b = exact_values_at_ranks(df, col, [(n - 1) // 2, n // 2])
-    return (a + b) / 2
+    middle = {rank: _value_at_rank(values, rank, n) for rank in {(n - 1) // 2, n // 2}}
+    return sum(middle.values()) / len(middle)

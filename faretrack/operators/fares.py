@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrack import config as C
-from faretrack.functions.joins import checked_broadcast
 from faretrack.functions.money import round_to
 from faretrack.functions.partitioning import spread
 from faretrack.functions.stats import exact_median
@@ -25,7 +24,7 @@ _CATEGORICAL = ("cab_type", "name")
 
 def with_features(history: DataFrame, zones: DataFrame) -> DataFrame:
     """Rides at a known pickup (exact name) with cluster_id, UTC hour and weekday (Sunday = 1)."""
-    dim = checked_broadcast(zones.select(F.col("location_name").alias("_loc"), "cluster_id"))
+    dim = zones.select(F.col("location_name").alias("_loc"), "cluster_id")
     ts = F.col("timestamp")
     return (history.join(dim, history["source"] == dim["_loc"], "inner").drop("_loc")
             .withColumn("hour_of_day", utc_hour(ts))
@@ -93,7 +92,10 @@ def holdout_summary(scored: DataFrame) -> DataFrame:
 
 
 def evaluate_fare_model(scored: DataFrame) -> DataFrame:
-    """Hold-out regression metrics in one aggregate plus a distributed exact median."""
+    """Hold-out regression metrics in one aggregate plus a distributed exact median.
+
+    ``scored`` is read several times, so it should be a stored table.
+    """
     e = F.col("predicted_price") - F.col("price")
     both = (F.col("predicted_price") >= 0) & (F.col("price") >= 0)
     sle = F.pow(F.log1p("predicted_price") - F.log1p("price"), 2)

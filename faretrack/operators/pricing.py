@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrack.config import DEFAULT_BASE_FARE, DEFAULT_RATE_PER_MILE
-from faretrack.functions.joins import checked_broadcast
 from faretrack.functions.money import round_cents, round_to
 
 
@@ -50,7 +49,7 @@ def rule_fare_expr(distance: str = "distance", surge: str = "surge_multiplier",
 
 def attach_rules(rides: DataFrame, rules: DataFrame) -> DataFrame:
     """Left lookup of base_fare and rate_per_mile by exact class name."""
-    dim = checked_broadcast(rules.select(F.col("name").alias("_rule"), "base_fare", "rate_per_mile"))
+    dim = rules.select(F.col("name").alias("_rule"), "base_fare", "rate_per_mile")
     return rides.join(dim, rides["name"] == dim["_rule"], "left").drop("_rule")
 
 

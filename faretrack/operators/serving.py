@@ -1,8 +1,8 @@
 """The serving view: live rides enriched with zone, fare rule, time features, rule
 fare and quality grade, then priced by the fare model and graded for accuracy.
 
-The plan is one narrow stage over the rides: two lookups against small,
-size-checked dimensions (broadcast), projections, and the model's per-row
+The plan is one narrow stage over the rides: two lookups against small
+dimensions, which Spark broadcasts below its size threshold, projections, and the model's per-row
 transform. It has no shuffle, so the same function serves a batch table and a
 stream.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrack.functions.joins import checked_broadcast
 from faretrack.functions.money import round_cents
 from faretrack.functions.timeparts import utc_day_of_week, utc_hour
 from faretrack.operators.pricing import attach_rules, rule_fare_expr
@@ -30,7 +29,7 @@ SCORED_COLUMNS = ENRICHED_COLUMNS + ("predicted_price", "abs_error", "mape", "ac
 
 def attach_zone(rides: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner lookup of lat, lon and cluster_id by exact pickup name; unknown pickups drop out."""
-    dim = checked_broadcast(zones.select(F.col("location_name").alias("_loc"), "lat", "lon", "cluster_id"))
+    dim = zones.select(F.col("location_name").alias("_loc"), "lat", "lon", "cluster_id")
     return rides.join(dim, rides["source"] == dim["_loc"], "inner").drop("_loc")
 
 

@@ -294,12 +294,14 @@ def evaluate_positions(rides: DataFrame, model: ZoneModel, lat: str = "latitude"
 
 
 def fit_lloyd_zones(positions: DataFrame, k: int, lat: str = "latitude", lon: str = "longitude",
-                    seeds=(1, 2, 3, 4, 5), max_polish: int = 50, tol: float = 1e-12) -> ZoneModel:
+                    seeds=(1, 2, 3, 4, 5), tol: float = 1e-9) -> ZoneModel:
     """k-means on positions: MLlib restarts, then Lloyd steps to an exact fixed point.
 
     The positions are standardised by their own mean and sample standard
     deviation and cached once. Each restart and each Lloyd step is one pass of
-    distributed partial sums; only the k centroids reach the driver.
+    distributed partial sums; only the k centroids reach the driver. Steps go on until no
+    centroid moves by more than ``tol``. A zone left without positions takes the one that
+    lies farthest from its centroid, which lowers the cost, so the steps always settle.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -318,14 +320,18 @@ def fit_lloyd_zones(positions: DataFrame, k: int, lat: str = "latitude", lon: st
             cost = fitted.summary.trainingCost
             if best is None or cost < best[0]:
                 best = (cost, [tuple(float(v) for v in c) for c in fitted.clusterCenters()])
-        centers = best[1]
-        for _ in range(max_polish):
+        centers = best[1] + best[1][-1:] * (k - len(best[1]))
+        while True:
             x, y = F.col("x"), F.col("y")
             unit = ZoneModel((0.0, 0.0), (1.0, 1.0), tuple(centers))
             sums = {r.cid: r for r in vec.select(unit.assign(x, y).alias("cid"), "x", "y")
-                    .groupBy("cid").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"),
-                                        F.avg("y").alias("my")).collect()}
-            new = [(sums[i + 1].mx, sums[i + 1].my) if (i + 1) in sums else centers[i] for i in range(k)]
+                    .withColumn("away", unit.nearest_squared_distance(x, y))
+                    .groupBy("cid").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"),
+                                        F.max(F.struct("away", "x", "y")).alias("farthest")).collect()}
+            strays = sorted((r.farthest for r in sums.values()), reverse=True)
+            new = [(sums[i + 1].mx, sums[i + 1].my) if (i + 1) in sums
+                   else (strays[0].x, strays.pop(0).y) if strays and strays[0].away > 0 else centers[i]
+                   for i in range(k)]
             shift = max(math.dist(a, b) for a, b in zip(new, centers))
             centers = new
             if shift <= tol:

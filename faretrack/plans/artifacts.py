@@ -22,7 +22,8 @@ from faretrack.session import dataset_store
 from faretrack.sources import tables
 from faretrack.sources.store import TableStore
 
-_lock = threading.RLock()
+_lock = threading.Lock()
+_builds: dict[tuple, threading.RLock] = {}
 _memo: dict[tuple, object] = {}
 
 
@@ -32,7 +33,9 @@ def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
 
 def _once(spark: SparkSession, data_dir: str, name: tuple, build):
     key = _key(spark, data_dir, *name)
-    with _lock:
+    with _lock:  # held only to find the artifact's own lock, so that builds do not wait for each other
+        building = _builds.setdefault(key, threading.RLock())
+    with building:
         if key not in _memo:
             _memo[key] = build()
         return _memo[key]
@@ -45,8 +48,7 @@ def once(spark: SparkSession, data_dir: str, name: tuple, build):
 
 def remember(spark: SparkSession, data_dir: str, name: tuple, value) -> None:
     """Records a freshly built artifact, replacing any earlier one."""
-    with _lock:
-        _memo[_key(spark, data_dir, *name)] = value
+    _memo[_key(spark, data_dir, *name)] = value
 
 
 def store(spark: SparkSession, data_dir: str) -> TableStore:

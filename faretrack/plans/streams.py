@@ -1,15 +1,15 @@
-"""Stream jobs over the ride-message archive, each run to completion from a fresh checkpoint.
+"""Stream jobs over the ride-message archive, each run until no delivery is left.
 
 Every job reads the archive as a stream (one file, or a folder that receives
-new files), processes all available deliveries and stops; its checkpoint
-folder lets a later run resume from where it stopped. The returned frame is
-the job's final result as stored.
+new files), processes the deliveries it has not seen and stops. Its results and
+checkpoint stay in one folder per job and data folder, so a later run, also in
+another session, adds only what new files hold. As with any file stream, a file
+must not change once it is there. The returned frame is the job's whole result
+as stored.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrack import config as C
@@ -21,40 +21,51 @@ from faretrack.streaming.ingest import IngestSinks, start_ingest, stored_rides
 from faretrack.streaming.sources import read_message_stream, single_file_glob
 
 
-def _run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{dataset_store(spark, data_dir)}/streams/{job}/{uuid.uuid4().hex}"
+# Setting that bounds the input of one micro-batch in bytes, and its default.
+BATCH_SETTING, BATCH_BYTES = "faretrack.stream.max_batch_bytes", 64 * 1024 ** 3
+
+
+def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    return f"{dataset_store(spark, data_dir)}/streams/{job}"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive file as a stream; being one file, each batch is spread over the cores."""
     return read_message_stream(spark, single_file_glob(table_path(data_dir, "ride_messages")),
-                               spread_to=spark.sparkContext.defaultParallelism)
+                               max_bytes_per_trigger=int(spark.conf.get(BATCH_SETTING, str(BATCH_BYTES))))
 
 
 def ingest_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the messages into the live table, dead letters and the outbox; returns the live rides."""
-    sinks = IngestSinks(_run_dir(spark, data_dir, "ingest"))
+    """Streams the messages into the live table, dead letters and the outbox; returns the live rides.
+
+    The three are also published in the catalog, as ``streamed_rides``,
+    ``streamed_dead_letters`` and ``streamed_alerts``.
+    """
+    sinks = IngestSinks(_job_dir(spark, data_dir, "ingest"))
     start_ingest(_messages(spark, data_dir), sinks).awaitTermination()
+    store = artifacts.store(spark, data_dir)
+    for name, path in (("streamed_rides", sinks.rides), ("streamed_dead_letters", sinks.dead_letters),
+                       ("streamed_alerts", sinks.outbox)):
+        store.publish_folder(name, path)
     return stored_rides(spark, sinks)
 
 
 def dedupe_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming first delivery (smallest arrival sequence) of each ride id."""
-    run = _run_dir(spark, data_dir, "dedupe")
+    run = _job_dir(spark, data_dir, "dedupe")
     monitors.start_dedupe(_messages(spark, data_dir), f"{run}/out", f"{run}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/out").select("arrival_seq", *C.LIVE_COLUMNS)
 
 
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming count of alerts per UTC hour of publication and severity title."""
-    run = _run_dir(spark, data_dir, "alert_counts")
+    run = _job_dir(spark, data_dir, "alert_counts")
     monitors.start_alert_counts(_messages(spark, data_dir), f"{run}/out", f"{run}/_checkpoint").awaitTermination()
     return monitors.latest_result(spark, f"{run}/out")
 
 
 def windowed_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming rides, mean and max surge per fifteen-minute event-time window."""
-    run = _run_dir(spark, data_dir, "windowed_surge")
+    run = _job_dir(spark, data_dir, "windowed_surge")
     monitors.start_windowed_surge(_messages(spark, data_dir), f"{run}/out",
                                   f"{run}/_checkpoint").awaitTermination()
     return monitors.latest_result(spark, f"{run}/out")
@@ -62,7 +73,7 @@ def windowed_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving view computed on rides as they arrive, with their arrival sequence."""
-    run = _run_dir(spark, data_dir, "score")
+    run = _job_dir(spark, data_dir, "score")
     monitors.start_score_stream(_messages(spark, data_dir), artifacts.zoned_locations(spark, data_dir),
                                 artifacts.rules(spark, data_dir), artifacts.fare_model(spark, data_dir),
                                 f"{run}/out", f"{run}/_checkpoint").awaitTermination()
@@ -70,9 +81,8 @@ def score_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running revenue, mean surge and ride count over the scored stream."""
-    run = _run_dir(spark, data_dir, "kpis")
+    """Running revenue, mean surge and ride count over the priced stream."""
+    run = _job_dir(spark, data_dir, "kpis")
     monitors.start_stream_kpis(_messages(spark, data_dir), artifacts.zoned_locations(spark, data_dir),
-                               artifacts.rules(spark, data_dir), artifacts.fare_model(spark, data_dir),
-                               f"{run}/out", f"{run}/_checkpoint").awaitTermination()
+                               artifacts.rules(spark, data_dir), f"{run}/out", f"{run}/_checkpoint").awaitTermination()
     return monitors.latest_result(spark, f"{run}/out")

@@ -60,7 +60,7 @@ class TableStore:
         """
         table = self.qualified(name)
         if partition_by:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
+            self.publish_folder(name, path)
             return
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
@@ -69,6 +69,10 @@ class TableStore:
             self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {table}")
 
+    def publish_folder(self, name: str, path: str) -> None:
+        """Publish a Parquet folder as a view, which also shows files added to it later."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{path}`")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from faretrack import schemas
-from faretrack.functions.partitioning import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,10 +38,8 @@ def live_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message archive. Parsing a body is CPU-heavy, so an archive stored in
-    fewer splits than the cluster has cores is spread over the cores first."""
-    return spread(read_declared(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES))
-
+    """The message archive, one row per delivery."""
+    return read_declared(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES)
 
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:

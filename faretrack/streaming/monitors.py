@@ -123,9 +123,9 @@ def windowed_surge(rides: DataFrame, minutes: int = 15) -> DataFrame:
                     "rides", "avg_surge", "max_surge"))
 
 
-def running_kpis(scored: DataFrame) -> DataFrame:
+def running_kpis(priced: DataFrame) -> DataFrame:
     """Running revenue (exact cents), mean surge and ride count."""
-    return scored.agg((F.coalesce(F.sum(cents(F.col("actual_price"))), F.lit(0)) / 100).alias("revenue"),
+    return priced.agg((F.coalesce(F.sum(cents(F.col("actual_price"))), F.lit(0)) / 100).alias("revenue"),
                       F.avg("surge_multiplier").alias("avg_surge"), F.count(F.lit(1)).alias("rides"))
 
 
@@ -148,7 +148,7 @@ def start_score_stream(messages: DataFrame, zones: DataFrame, rules: DataFrame,
     return _append_files(score_stream(messages, zones, rules, fare_model), path, checkpoint, available_now)
 
 
-def start_stream_kpis(messages: DataFrame, zones: DataFrame, rules: DataFrame, fare_model, path: str,
+def start_stream_kpis(messages: DataFrame, zones: DataFrame, rules: DataFrame, path: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    scored = score_stream(messages, zones, rules, fare_model)
-    return _result_per_batch(running_kpis(scored), path, checkpoint, available_now)
+    priced = serving.enrich_live_rides(accepted_stream(messages), zones, rules)
+    return _result_per_batch(running_kpis(priced), path, checkpoint, available_now)

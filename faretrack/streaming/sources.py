@@ -18,16 +18,16 @@ def single_file_glob(path: str) -> str:
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                        spread_to: int | None = None) -> DataFrame:
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Ride deliveries from Parquet files under ``path`` (a folder or glob), schema declared.
 
-    New files are picked up in arrival order; ``max_files_per_trigger`` bounds
-    the size of a micro-batch, which is the stream's back-pressure. Parsing a
-    body is CPU-heavy, so a source that delivers a batch in few large files can
-    be spread round-robin over ``spread_to`` partitions before parsing.
+    New files are picked up in arrival order. ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger`` bounds a micro-batch, which always takes at least
+    one file; the other files follow in later batches.
     """
     reader = spark.readStream.schema(schemas.RIDE_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(path)
-    return stream.repartition(spread_to) if spread_to else stream
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(path)

@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def scored(spark):
+def scored(spark, tmp_path_factory):
     rides = [(rid, TS, "Harbor Gate", "Mill Cross", "Velo", "Rule" if rid != "r2" else "Unruled", d, s, 40.0,
               0.0, tag) for rid, d, s, tag, *_ in CASES]
     rides += [("unknown", TS, "Nowhere", "Mill Cross", "Velo", "Rule", 1.0, 1.0, 40.0, 0.0, None),
@@ -38,6 +38,10 @@ def scored(spark):
     zones = spark.createDataFrame([("Harbor Gate", 51.021, 4.471, 3)],
                                   "location_name string, lat double, lon double, cluster_id int")
     rules = spark.createDataFrame([("Rule", 2.0, 6.0)], "name string, rate_per_mile double, base_fare double")
+    folder = tmp_path_factory.mktemp("lookups")  # the jobs read both from stored tables too
+    zones.write.parquet(f"{folder}/zones")
+    rules.write.parquet(f"{folder}/rules")
+    zones, rules = spark.read.parquet(f"{folder}/zones"), spark.read.parquet(f"{folder}/rules")
     given = " ".join(f"WHEN ride_id = '{c[0]}' THEN {c[4]}" for c in CASES)
     stand_in = PipelineModel(stages=[SQLTransformer(
         statement=f"SELECT *, CASE {given} END AS predicted_price FROM __THIS__")])

@@ -8,10 +8,10 @@ import pytest
 from faretrack.functions import stats
 
 
+@pytest.mark.parametrize("accuracy", [10, 10_000])
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 1001])
-def test_exact_median(spark, n, monkeypatch):
-    monkeypatch.setattr(stats, "_BAND_ROWS", 16)
-    monkeypatch.setattr(stats, "_BUCKETS", 8)
+def test_exact_median(spark, n, accuracy, monkeypatch):
+    monkeypatch.setattr(stats, "_ACCURACY", accuracy)
     rng = np.random.default_rng(n)
     values = np.round(rng.exponential(3.0, size=n), 1)
     values[: n // 3] = 1.5

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from faretrack import schemas
-from faretrack.functions.joins import checked_broadcast
 from faretrack.sources.store import TableStore
 from tests.conftest import assert_rows_equal
 
@@ -40,13 +39,3 @@ def test_create_or_truncate_twice(spark, scratch_dir):
     assert store.read("live").count() == 1
     again = store.create_or_truncate("live", schemas.LIVE_RIDES)
     assert again.count() == 0 and [f.dataType for f in again.schema] == [f.dataType for f in schemas.LIVE_RIDES]
-
-
-def test_broadcast_only_below_the_size_limit(spark):
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    hinted = facts.join(checked_broadcast(small, limit=100), "k")
-    plain = facts.join(checked_broadcast(small, limit=5), "k")
-    assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString() or \
-        "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
