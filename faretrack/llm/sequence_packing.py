@@ -1,11 +1,14 @@
 """Pack tokenized documents into training sequences of a fixed length.
 
-A task tokenizes its documents and packs them there and then, block by block, so no row
-crosses the network. Within a block, best fit gives a first packing; then a local search
-empties the least filled sequences one after the other. It moves a piece to where it
-fits, or exchanges one or two pieces for a smaller one elsewhere. Each step raises the
-sum of squared fills, so the search ends. Sequences that stay underfull are opened again
-for the next block of the same task.
+A task tokenizes its documents and packs them there and then, block by block. Within a
+block, best fit gives a first packing; then a local search empties the least filled
+sequences one after the other. It moves a piece to where it fits, or exchanges one or two
+pieces for a smaller one elsewhere. Each step raises the sum of squared fills, so the
+search ends. Sequences that stay underfull are opened again for the next block of the task.
+
+Those still underfull at the end of a task, or too many to be carried on, meet the ones of
+all other tasks: rounds deal them into random groups, which are packed anew, until a round
+saves no sequence. Only the lengths of their pieces take part in the rounds.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from faretrack.llm.tables import written
 from faretrack.llm.textarrays import text_slices
 from faretrack.llm.token_counts import tokenizer_file
 
@@ -143,7 +148,7 @@ def _move(pieces: list[int], to: int, sizes: np.ndarray, bins: np.ndarray, fills
 
 
 class _Packer:
-    """Packs the pieces of one task; rows leave once their sequence is closed."""
+    """Packs the pieces of one task; rows leave once their sequence is full, or as underfull."""
 
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.next_sequence = capacity, first_sequence
@@ -154,10 +159,11 @@ class _Packer:
             return []
         sizes = np.array([row[3] for row in self.rows], dtype=np.int64)
         bins = empty_bins(sizes, best_fit(sizes, self.capacity), self.capacity)
-        fills = np.bincount(bins, weights=sizes)
+        underfull = (np.bincount(bins, weights=sizes) < CLOSED_FILL * self.capacity)[bins]
+        carried = not last and underfull.sum() <= BLOCK_PIECES // 2  # more would leave no room for new pieces
         done, kept, placed = [], [], {}
-        for row, chosen in zip(self.rows, bins.tolist()):
-            if not last and fills[chosen] < CLOSED_FILL * self.capacity:
+        for row, chosen, is_open in zip(self.rows, bins.tolist(), underfull.tolist()):
+            if carried and is_open:
                 kept.append(row)
                 continue
             if chosen not in placed:
@@ -165,14 +171,55 @@ class _Packer:
                 self.next_sequence += 1
             sequence, offset = placed[chosen]
             placed[chosen][1] += row[3]
-            done.append((*row[:5], sequence, offset, *row[5:]))
-        if len(kept) > BLOCK_PIECES // 2:  # nothing would move on: close all
-            self.rows = kept
-            return done + self.close(True)
+            done.append((*row[:5], sequence, offset, is_open, *row[5:]))
         self.rows = kept
         return done
 
 
+def merge_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """New places for the pieces (sequence_id, offset, length) of underfull sequences.
+
+    Each round deals whole sequences into random groups of about BLOCK_PIECES pieces and packs
+    each group anew where that takes fewer sequences. Full ones leave; the rounds end when one
+    saves nothing, or when no packing could take fewer. Per piece: was_sequence and was_offset,
+    and the sequence_id and offset it has now.
+    """
+    def repack(group: pa.Table) -> pa.Table:
+        sizes = group["length"].to_numpy()
+        names, bins = np.unique(group["sequence_id"].to_numpy(), return_inverse=True)
+        used, packed = np.unique(empty_bins(sizes, best_fit(sizes, capacity), capacity), return_inverse=True)
+        if len(used) < len(names):
+            bins = packed
+        order = np.argsort(bins, kind="stable")
+        before = np.cumsum(sizes[order]) - sizes[order]
+        offsets = np.empty_like(before)
+        offsets[order] = before - before[np.searchsorted(bins[order], bins[order])]
+        underfull = np.bincount(bins, weights=sizes) < CLOSED_FILL * capacity
+        return pa.table({"was_sequence": group["was_sequence"], "was_offset": group["was_offset"], "length": sizes,
+                         "sequence_id": names[bins], "offset": offsets, "underfull": underfull[bins]})
+
+    def totals(of: DataFrame) -> tuple[int, int, int]:
+        """Pieces, sequences, and the least number of sequences that could hold them."""
+        found = of.agg(F.count("*"), F.count_if(F.col("offset") == 0), F.coalesce(F.sum("length"), F.lit(0)),
+                       F.count_if(F.col("length") * 2 > capacity)).first()
+        return found[0], found[1], max(-(-found[2] // capacity), found[3])
+
+    left = pieces.select(F.col("sequence_id").alias("was_sequence"), F.col("offset").alias("was_offset"), "length",
+                         "sequence_id", "offset", F.lit(True).alias("underfull"))
+    settled, turn = left.limit(0), 0
+    count, sequences, least = totals(left)
+    while sequences > least:
+        groups = -(-count // BLOCK_PIECES)
+        dealt = left.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups)))
+        packed = written(dealt.groupBy("group").applyInArrow(repack, left.schema), "sequences")
+        saved = sequences - packed.where("offset = 0").count()
+        settled, left, turn = settled.union(packed.where("not underfull")), packed.where("underfull"), turn + 1
+        if not saved or groups == 1:
+            break
+        count, sequences, least = totals(left)
+    return settled.union(left).drop("length", "underfull")
+
+
 def pack_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", capacity: int = 2048,
                    tokenizer: str = "byte_bpe_50k", end_token: int = 0, folder: str | None = None,
                    with_ids: bool = False) -> DataFrame:
@@ -187,7 +234,8 @@ def pack_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = StructType.fromDDL(
-        f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+        f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, "
+        "underfull boolean"
         + (", token_ids array<int>" if with_ids else ""))
     arrow = to_arrow_schema(schema)
 
@@ -211,7 +259,7 @@ def pack_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                         row = (doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                         row += (ids[a:b].tolist(),) if with_ids else ()
                         if b - a == capacity:
-                            whole.append((*row[:5], packer.next_sequence, 0, *row[5:]))
+                            whole.append((*row[:5], packer.next_sequence, 0, False, *row[5:]))
                             packer.next_sequence += 1
                         else:
                             packer.rows.append(row)
@@ -222,4 +270,9 @@ def pack_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                     whole = []
         yield rows_out(packer.close(True))
 
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    pieces = written(docs.select(id_col, text_col).mapInArrow(run, schema), "pieces")
+    underfull = pieces.where("underfull")
+    places = merge_sequences(underfull.select("sequence_id", "offset", "length"), capacity)
+    moved = underfull.withColumnsRenamed({"sequence_id": "was_sequence", "offset": "was_offset"}).join(
+        places, ["was_sequence", "was_offset"])
+    return pieces.where("not underfull").unionByName(moved.select(pieces.columns)).drop("underfull")

@@ -14,7 +14,7 @@ from faretrack.llm import repeated_passages
 from faretrack.llm.chat_format import conversation_digests, format_conversations
 from faretrack.llm.near_duplicates import bag_sketches, group_near_duplicates
 from faretrack.llm.nearest_neighbours import nearest_neighbours
-from faretrack.llm.sequence_packing import best_fit, empty_bins, pack_documents
+from faretrack.llm.sequence_packing import best_fit, empty_bins, merge_sequences, pack_documents
 from faretrack.llm.token_counts import tokenizer_file
 
 
@@ -130,6 +130,33 @@ def test_packing_keeps_every_token_in_place(spark):
         assert end <= 2048
 
 
+def test_short_documents_fill_up_the_long_ones_of_other_tasks(spark):
+    long, short = [" word" * 1499] * 40, [" word" * 499] * 120  # 1500 and 500 tokens with the end token
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(enumerate(long + short), 4), "doc_id long, text string")
+    fills = Counter()
+    for row in pack_documents(apart).collect():
+        fills[row.sequence_id] += row.length
+    assert sum(fills.values()) == 40 * 1500 + 120 * 500 and max(fills.values()) <= 2048
+    assert len(fills) == 60
+
+
+def test_underfull_sequences_of_many_groups_are_merged_without_loss(spark):
+    draw = np.random.default_rng(5)
+    sizes = np.concatenate([draw.integers(1100, 1900, 6000), draw.integers(100, 900, 6000)]).tolist()
+    pieces = spark.createDataFrame([(i, 0, size) for i, size in enumerate(sizes)], "sequence_id long, offset long, length long")
+    spans = defaultdict(list)
+    places = merge_sequences(pieces, 2048).collect()
+    assert sorted(row.was_sequence for row in places) == list(range(len(sizes)))
+    for row in places:
+        spans[row.sequence_id].append((row.offset, sizes[row.was_sequence]))
+    for found in spans.values():
+        found.sort()
+        assert [offset for offset, _ in found] == [sum(size for _, size in found[:i]) for i in range(len(found))]
+        assert sum(size for _, size in found) <= 2048
+    together = best_fit(np.array(sizes), 2048)
+    assert len(spans) <= 1.005 * len(set(together.tolist()))
+
+
 def test_local_search_never_needs_more_bins_and_saves_some():
     saved = 0
     for seed in range(30):
