@@ -25,9 +25,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; a repeated id stays once, one without an id as it is."""
-    dropped = group_near_duplicates(docs).where(~F.col("is_kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, the row with the smallest id; rows without an id come last.
+
+    Every row counts for itself: a repeated row stays once, and an id with two unlike texts keeps both.
+    """
+    own = docs.toDF(*[f"own_{name}" for name in docs.columns])
+    # Keys are written out first, as a second run of the same plan may number the rows otherwise.
+    rows = written(own.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = group_near_duplicates(rows, "own_text", "row_key").join(rows.select("row_key", "own_doc_id"), "row_key")
+    rank = F.struct(F.col("own_doc_id").isNull(), "own_doc_id", "row_key")
+    kept = groups.groupBy("group_id").agg(F.min_by("row_key", rank).alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(own.columns).toDF(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
