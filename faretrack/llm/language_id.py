@@ -3,7 +3,11 @@
 Every run of two to four bytes of a text, word ends included, hashes to a learned vector.
 Their mean goes through a linear softmax. As that is linear, the vectors are multiplied out
 after training, and a text costs one look-up per subword. Scores are calibrated on texts
-held back from training, and so is the least score at which a prediction is accepted.
+held back from training.
+
+A softmax can be sure of a text in a language it never saw, so its score does not decide
+what is accepted. The evidence does: the mean weight of the best language before the softmax.
+Models that leave out a part of the languages show how much evidence unlearned ones reach.
 """
 
 from __future__ import annotations
@@ -25,8 +29,12 @@ DIMENSIONS = 16
 UNKNOWN = "und"
 # The model learns from about this many texts of each language, chosen by a hash of their ids.
 SAMPLE_TEXTS = 1500
-# This share of good texts may score below the least accepted score.
-REJECTED_SHARE = 0.001
+# Good texts are judged by so few of their subwords, as a short text of a few words has no more.
+SHORT_SUBWORDS = 40
+# Rejecting a good text weighs as much as accepting so many in unlearned languages, which are rarer.
+GOOD_WEIGHT = 100
+# Languages are left out in at most this many parts, each by a model of its own.
+PARTS = 4
 
 # Capital ASCII letters as small ones, and all that is no letter as a blank.
 _FOLDED = np.array([b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)],
@@ -38,11 +46,14 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray  # a row per bucket: what a subword adds to each language
     bias: np.ndarray
     sharpness: float
-    least_score: float
+    least_evidence: float
 
     def scores(self, means: np.ndarray) -> np.ndarray:
         return softmax((means + self.bias) * self.sharpness)
 
+    def evidence(self, means: np.ndarray) -> np.ndarray:
+        return (means + self.bias).max(axis=1)
+
 
 def softmax(values: np.ndarray) -> np.ndarray:
     powers = np.exp(values - values.max(axis=1, keepdims=True))
@@ -105,6 +116,42 @@ def train_language_model(bags: list[tuple], labels: list[str], epochs: int = 12,
     held_back, learned = order[::5], order[np.arange(len(order)) % 5 > 0]
     if not len(learned):
         learned = order
+    model = _fitted(languages, shares, wanted, learned, epochs, rate, draw)
+    model = calibrated(model, shares[held_back] @ model.weights, wanted[held_back])
+    short = np.stack([draw.multinomial(SHORT_SUBWORDS, _chances(shares[row])) for row in held_back]) / SHORT_SUBWORDS
+    known = model.evidence(short @ model.weights)
+    good, foreign = [], []
+    for part in range(PARTS if len(languages) > 2 else 0):
+        left_out = wanted % PARTS == part
+        rest = [i for i in range(len(languages)) if i % PARTS != part]
+        if not left_out.any() or len(rest) < 2:
+            continue
+        other = _fitted([languages[i] for i in rest], shares, np.searchsorted(rest, wanted),
+                        learned[~left_out[learned]], epochs, rate, draw)
+        own = other.evidence(short[~left_out[held_back]] @ other.weights)
+        if len(own):
+            good.append(own / np.median(own))
+            foreign.append(other.evidence(shares[left_out] @ other.weights) / np.median(own))
+    if not good:  # nothing to compare with: all that is like the good texts
+        return model._replace(least_evidence=float(known.min()))
+    return model._replace(least_evidence=float(np.median(known)) * best_cut(np.concatenate(good), np.concatenate(foreign)))
+
+
+def _chances(share: np.ndarray) -> np.ndarray:
+    chances = share.astype(np.float64)
+    return chances / chances.sum() if chances.any() else np.full(len(chances), 1 / len(chances))
+
+
+def best_cut(good: np.ndarray, foreign: np.ndarray) -> float:
+    """The cut-off with the least weighted share of good values below it and foreign ones from it on."""
+    cuts = np.sort(np.concatenate([good, foreign]))
+    rejected = np.searchsorted(np.sort(good), cuts) / len(good)
+    accepted = 1 - np.searchsorted(np.sort(foreign), cuts) / len(foreign)
+    return float(cuts[np.argmin(GOOD_WEIGHT * rejected + accepted)])
+
+
+def _fitted(languages: list[str], shares: np.ndarray, wanted: np.ndarray, learned: np.ndarray, epochs: int,
+            rate: float, draw: np.random.Generator) -> LanguageModel:
     vectors = draw.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output = draw.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
@@ -121,19 +168,15 @@ def train_language_model(bags: list[tuple], labels: list[str], epochs: int = 12,
             output -= 0.05 * step * (hidden.T @ error)
             vectors -= step * change
             bias -= 0.01 * step * error.sum(axis=0)
-    model = LanguageModel(languages, vectors @ output, bias, 1.0, 0.0)
-    return calibrated(model, shares[held_back] @ model.weights, wanted[held_back])
+    return LanguageModel(languages, vectors @ output, bias, 1.0, 0.0)
 
 
 def calibrated(model: LanguageModel, means: np.ndarray, wanted: np.ndarray) -> LanguageModel:
-    """Choose the sharpness that makes scores likely, and the least score that good texts reach."""
+    """Choose the sharpness that makes the scores of texts held back likely."""
     rows = np.arange(len(wanted))
     loss = {sharpness: -np.log(model._replace(sharpness=sharpness).scores(means)[rows, wanted] + 1e-9).mean()
             for sharpness in (0.25, 0.5, 1.0, 2.0, 4.0)} if len(wanted) else {1.0: 0.0}
-    model = model._replace(sharpness=min(loss, key=loss.get))
-    scores = model.scores(means).max(axis=1) if len(wanted) else np.ones(1)
-    # A little over an even guess is enough, however sure the model is of its own texts.
-    return model._replace(least_score=float(min(np.quantile(scores, REJECTED_SHARE), 1.3 / len(model.languages))))
+    return model._replace(sharpness=min(loss, key=loss.get))
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -170,18 +213,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """``docs`` plus lang_pred, score (0 to 1) and lang_accepted, from the whole text alone.
 
     A text that is null or has no letter gets the language ``und`` and the score 0, and is
-    not accepted; nor is one whose score is below the calibrated least.
+    not accepted; nor is one with less evidence for its language than the calibrated least.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list:
         known = shared.value
-        best, scores = [], []
+        best, scores, accepted = [], [], []
         for _, _, data, offsets in text_slices(texts):
-            chances = known.scores(mean_weights(data, offsets, known.weights))
+            means = mean_weights(data, offsets, known.weights)
+            chances = known.scores(means)
             best += [known.languages[i] for i in chances.argmax(axis=1)]
             scores += chances.max(axis=1).tolist()
-        return [best, scores, [score >= known.least_score for score in scores]]
+            accepted += (known.evidence(means) >= known.least_evidence).tolist()
+        return [best, scores, accepted]
 
     found = with_text_columns(docs, text_col, "lang_pred string, score double, lang_accepted boolean", compute)
     known = has_letter(text_col)
