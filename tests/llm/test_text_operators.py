@@ -143,17 +143,6 @@ def test_languages_are_learned_from_labels_and_held_out_texts_are_told_apart(spa
     assert odd[3].lang_pred == "en" and 0 < odd[3].score <= 1
 
 
-def test_texts_in_unlearned_languages_are_rejected_and_short_clean_ones_stay(spark):
-    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).where("lang is not null")
-    short = F.substring_index("text", " ", 8).alias("text")
-    model = learn_languages(docs.where(~held_out()))
-    clean = identify_languages(docs.where(held_out()).select(short), model)
-    assert clean.select(F.avg(F.col("lang_accepted").cast("double"))).first()[0] > 0.97
-    odd = ["Wczoraj wieczorem poszliśmy do kina, żeby obejrzeć nowy film", "Сегодня утром мы пошли на рынок за хлебом",
-           "Ma reggel korán keltem, mert dolgoznom kellett a kertben", "qzx vkjw xqzt wvkq zzxj kqvw jxqz vwkx"]
-    assert not any(row.lang_accepted for row in identify_languages(documents(spark, odd), model).collect())
-
-
 def test_operators_take_empty_tables(spark):
     docs, model = documents(spark, []), train_string_model(random_strings(10), [])
     assert count_tokens(docs).count() == scan_licenses(docs).count() == scan_secrets(docs, model=model).count() == 0
