@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrack.llm.decontamination import mark_benchmark_text
+from faretrack.llm.exact_duplicates import group_exact_copies
 from faretrack.llm.language_id import predicted_languages
 from faretrack.llm.license_scan import scan_licenses
 from faretrack.llm.near_duplicates import group_near_duplicates
@@ -14,6 +15,7 @@ from faretrack.llm.repeated_passages import remove_repeated_passages
 from faretrack.llm.secret_scan import secret_digests
 from faretrack.llm.sequence_packing import pack_documents
 from faretrack.llm.token_counts import count_tokens
+from faretrack.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +73,13 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all others."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are the same text, and which of each group stays."""
+    return group_exact_copies(spark, f"{data_dir}/documents.parquet")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every vector, and how far it is from the vector."""
+    return compress_vectors(_table(spark, data_dir, "embeddings"))

@@ -57,6 +57,30 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# A key that more than one row in this many has is joined apart from the others.
+FREQUENT_PARTS = 256
+
+
+def join_shared_keys(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """``rows`` with the columns of a table that has one row per key, however unevenly keys are used.
+
+    ``uses`` names the table's column with the number of rows of each key; it is left out.
+    A key that stands in more than one row of 256 would gather these rows in one task. There are fewer
+    than 256 such keys, so they are sent to all tasks; the others meet their rows in a shuffle.
+    """
+    total = table.agg(F.coalesce(F.sum(uses), F.lit(0))).first()[0]
+    values = [name for name in table.columns if name not in (key, uses)]
+    table = table.select(F.col(key).alias("shared_key"), F.struct(*values).alias("shared"),
+                         (F.col(uses) * FREQUENT_PARTS > total).alias("frequent"))
+    frequent = table.where("frequent").select(F.col("shared_key").alias(key), F.col("shared").alias("sent"))
+    marked = rows.join(F.broadcast(frequent), key, "left")
+    # Rows that have their values already are spread evenly; they match nothing in the shuffle.
+    spread = F.when(F.col("sent").isNotNull(), F.xxhash64(*rows.columns)).otherwise(F.lit(0).cast("long"))
+    rest = table.where("not frequent").select(F.col("shared_key").alias(key), F.lit(0).cast("long").alias("spread"), "shared")
+    joined = marked.withColumn("spread", spread).join(rest, [key, "spread"], "left")
+    return joined.select(*rows.columns, *[F.coalesce(f"sent.{name}", f"shared.{name}").alias(name) for name in values])
+
+
 def text_or_empty(column: str = "text"):
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
