@@ -22,8 +22,12 @@ from faretrack.llm.tables import join_shared_keys, written
 from faretrack.session import checkpoint_dir
 from faretrack.streaming.sources import single_file_glob
 
-STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The state lies on disk, without space set aside in advance for each of its partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def content_digest(text: Column) -> Column:
@@ -46,13 +50,15 @@ def remember_texts(stream: DataFrame, folder: str) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/groups/batch_id={batch_id}")
 
     settings = stream.sparkSession.conf
-    before = settings.get(STATE_SETTING, None)
-    settings.set(STATE_SETTING, DISK_STATE)
+    before = {name: settings.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        settings.set(name, value)
     try:
         query = (entries.writeStream.outputMode("update").foreachBatch(store)
                  .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start())
     finally:
-        settings.unset(STATE_SETTING) if before is None else settings.set(STATE_SETTING, before)
+        for name, value in before.items():
+            settings.unset(name) if value is None else settings.set(name, value)
     query.awaitTermination()
 
 
