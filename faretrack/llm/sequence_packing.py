@@ -241,7 +241,13 @@ def pack_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
 
     def rows_out(rows: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*rows)) or [()] * len(arrow)
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+        made = [pa.array(c, f.type) for c, f in zip(columns[:8], arrow)]
+        if with_ids:
+            ids = columns[8]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            values = np.concatenate(ids).view(np.int32) if ids else np.empty(0, dtype=np.int32)
+            made.append(pa.ListArray.from_arrays(ends, values, type=arrow.field(8).type))
+        return pa.RecordBatch.from_arrays(made, schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(folder, tokenizer)
@@ -257,7 +263,7 @@ def pack_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                         cuts = [0, len(ids)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         row = (doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()))
-                        row += (ids[a:b].tolist(),) if with_ids else ()
+                        row += (ids[a:b].copy(),) if with_ids else ()  # a slice would hold the whole document
                         if b - a == capacity:
                             whole.append((*row[:5], packer.next_sequence, 0, False, *row[5:]))
                             packer.next_sequence += 1

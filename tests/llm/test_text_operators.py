@@ -100,7 +100,7 @@ def test_secrets_of_known_kinds_are_found_where_they_stand():
     model = train_string_model(random_strings(2000), ["documentation", "internationally", "Requirement"] * 50)
     cases = {
         'x token = "abcd1234efgh"': [(2, 23, "assign")],
-        "PASSWORD:short api-key=abcdefgh": [(15, 31, "assign")],
+        "PASSWORD:short api_key=abcdefgh api-key=abcdefgh": [(15, 31, "assign")],
         "token:secret:abcdefgh1": [],
         "AKIAABCDEFGHIJKL AKIAABC": [(0, 16, "access")],
         "é " + "0a" * 16 + "g " + "0a" * 15: [(2, 34, "hex")],
