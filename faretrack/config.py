@@ -38,6 +38,11 @@ DEFAULT_RATE_PER_MILE = 2.83
 # Train / hold-out split of the ride history.
 DEFAULT_CUTOFF = _dt.datetime(2026, 2, 23, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
+# Weekly cutoffs at which the fare model is tested on the week that follows.
+BACKTEST_CUTOFFS = (DEFAULT_CUTOFF - _dt.timedelta(weeks=2), DEFAULT_CUTOFF - _dt.timedelta(weeks=1), DEFAULT_CUTOFF)
+# Hours that the revenue forecast covers, from the cutoff on.
+FORECAST_HOURS = 144
+
 # Zone count used by the zone dimension and sweep range for choosing it.
 DEFAULT_ZONES = 6
 ZONE_SWEEP = (3, 4, 5, 6, 7)

@@ -15,6 +15,8 @@ text that is wholly a number; the time is absent, null or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,16 @@ def decode_body(data: Column) -> tuple[Column, Column, Column]:
     return b64_ok, text, wrapped
 
 
-def parse_messages(messages: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
-    """Adds the eleven ride columns and reject_reason to each delivery.
+def parse_messages(messages: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Adds the eleven ride columns, reject_reason and missing_fields to each delivery.
 
     ``required`` names fields that must be present and non-null; by default
-    every field may be absent.
+    every field may be absent. missing_fields lists, in the order of ``required``, those that
+    an otherwise acceptable delivery lacks, and is null for all other deliveries. Empty text
+    is not lacking.
     """
+    if unknown_names := set(required) - set(C.LIVE_COLUMNS):
+        raise ValueError(f"not fields of a ride message: {', '.join(sorted(unknown_names))}")
     b64_ok, text, wrapped = decode_body(F.col("message.data"))
     # Decode and parse inside a one-row generator: filters on the parsed fields
     # (such as accepted-only) cannot be pushed below it, so each body is parsed once.
@@ -97,11 +103,15 @@ def parse_messages(messages: DataFrame, required: tuple[str, ...] = ()) -> DataF
               .when(F.col("_wrapped").isNull() | (F.size(wrapper_keys) != 2), F.lit("invalid json"))
               .when(~F.col("_body_kind").startswith("OBJECT"), F.lit("not a json object"))
               .when(F.size(unknown) > 0, F.concat(F.lit("unknown key: "), F.array_join(unknown, ", ")))
-              .otherwise(F.coalesce(*problems, F.when(~ts_ok, F.lit("bad timestamp")),
-                                    *[F.when(fields[c].isNull(), F.lit(f"missing {c}")) for c in required])))
-    out = df.select(*messages.columns, *[fields[c].alias(c) for c in C.LIVE_COLUMNS],
-                    reason.alias("reject_reason"))
-    return out
+              .otherwise(F.coalesce(*problems, F.when(~ts_ok, F.lit("bad timestamp")))))
+    lacking = F.lit(None).cast("string")
+    if required:
+        kinds = {c: _kind(F.variant_get(F.col("_body"), f"$.{c}", "variant")) for c in required}
+        names = F.array_compact(F.array(*[F.when(kind.isNull() | (kind == "VOID"), F.lit(c)) for c, kind in kinds.items()]))
+        lacking = F.when(reason.isNull() & (F.size(names) > 0), F.array_join(names, ", "))
+    return df.select(*messages.columns, *[fields[c].alias(c) for c in C.LIVE_COLUMNS],
+                     F.coalesce(reason, F.concat(F.lit("missing "), lacking)).alias("reject_reason"),
+                     lacking.alias("missing_fields"))
 
 
 def accepted_rides(parsed: DataFrame, keep: tuple[str, ...] = ("arrival_seq",)) -> DataFrame:
@@ -110,7 +120,7 @@ def accepted_rides(parsed: DataFrame, keep: tuple[str, ...] = ("arrival_seq",))
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
-    """Rejected deliveries: arrival position, message id, the raw body and the reason."""
+    """Rejected deliveries: arrival position, message id, the raw body, the reason and the fields that are missing."""
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         "arrival_seq", F.col("message.message_id").alias("message_id"),
-        F.col("message.data").alias("raw"), "reject_reason")
+        F.col("message.data").alias("raw"), "reject_reason", "missing_fields")

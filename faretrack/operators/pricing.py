@@ -53,11 +53,15 @@ def attach_rules(rides: DataFrame, rules: DataFrame) -> DataFrame:
     return rides.join(dim, rides["name"] == dim["_rule"], "left").drop("_rule")
 
 
+def with_rule_fare(rides: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rides that the rules can price, with their rule_fare."""
+    return attach_rules(rides, rules).withColumn("rule_fare", rule_fare_expr()).where("rule_fare is not null")
+
+
 def rule_fare_error(rides: DataFrame, rules: DataFrame) -> DataFrame:
     """How far rule fares miss real prices, per class: rides, MAE and MAPE (percent)."""
-    priced = attach_rules(rides, rules).withColumn("rule_fare", rule_fare_expr())
     err = F.abs(F.col("price") - F.col("rule_fare"))
-    return (priced.where(F.col("rule_fare").isNotNull())
+    return (with_rule_fare(rides, rules)
             .groupBy("name")
             .agg(F.count(F.lit(1)).alias("rides"), F.avg(err).alias("mae"),
                  (100 * F.avg(F.when(F.col("price") != 0, err / F.abs(F.col("price"))))).alias("mape")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from faretrack import config as C
 from faretrack.functions.timeparts import utc_date
 from faretrack.operators import cleaning, fares, pricing, zones
-from faretrack.session import dataset_store
+from faretrack.session import checkpoint_dir, dataset_store
 from faretrack.sources import tables
 from faretrack.sources.store import TableStore
 
@@ -55,13 +55,33 @@ def store(spark: SparkSession, data_dir: str) -> TableStore:
     return _once(spark, data_dir, ("store",), lambda: TableStore.for_dataset(spark, data_dir))
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Makes sure that ``DataFrame.checkpoint`` has a shared folder to write to."""
+    checkpoint_dir(spark)
+
+
+def write_history(raw: DataFrame, path: str) -> None:
+    """Cleans the raw rides and writes them as history, partitioned by UTC ride date.
+
+    One date's rides meet in few tasks, so a date gets few files; large dates are split.
+    """
+    dated = cleaning.clean_rides(raw).withColumn("ride_date", utc_date(F.col("timestamp")))
+    dated.hint("rebalance", "ride_date").write.partitionBy("ride_date").parquet(path)
+
+
+def replace_history(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
+    """Publishes the cleaned rides as the history table, in place of an earlier version."""
+    tables_of = store(spark, data_dir)
+    path = tables_of.new_version_path("ride_history")
+    write_history(raw, path)
+    tables_of.publish_folder("ride_history", path)
+    return tables_of.read("ride_history")
+
+
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned history published once per session as a table partitioned by UTC ride date."""
-    def build():
-        clean = cleaning.clean_rides(tables.raw_history(spark, data_dir))
-        dated = clean.withColumn("ride_date", utc_date(F.col("timestamp")))
-        return store(spark, data_dir).replace(dated, "ride_history", partition_by=("ride_date",))
-    return _once(spark, data_dir, ("history",), build)
+    """The cleaned history, published once per session."""
+    return _once(spark, data_dir, ("history",),
+                 lambda: replace_history(spark, data_dir, tables.raw_history(spark, data_dir)))
 
 
 def history(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
@@ -70,12 +90,17 @@ def history(spark: SparkSession, data_dir: str, since=None, until=None) -> DataF
     ``since`` / ``until`` bound the ride time (from, inclusive / to, exclusive);
     they also bound the ride-date partitions, so only the dates in range are read.
     """
-    df = cleaned_table(spark, data_dir)
+    return between(cleaned_table(spark, data_dir), since, until).drop("ride_date")
+
+
+def between(dated: DataFrame, since=None, until=None) -> DataFrame:
+    """Rides of a history table from ``since`` on and before ``until``; only the dates in range are read."""
+    df = dated
     if since is not None:
         df = df.where((F.col("ride_date") >= F.lit(_utc(since).date())) & (F.col("timestamp") >= F.lit(_utc(since))))
     if until is not None:
         df = df.where((F.col("ride_date") <= F.lit(_utc(until).date())) & (F.col("timestamp") < F.lit(_utc(until))))
-    return df.drop("ride_date")
+    return df
 
 
 def _utc(moment):
@@ -134,3 +159,11 @@ def fare_model(spark: SparkSession, data_dir: str, cutoff=C.DEFAULT_CUTOFF):
 def model_dir(spark: SparkSession, data_dir: str, cutoff=C.DEFAULT_CUTOFF) -> str:
     """Folder where the fare model (``pipeline``) and its zone model (``zones``) are saved."""
     return _fare_model_fit(spark, data_dir, cutoff)[1]
+
+
+def use_release(spark: SparkSession, data_dir: str, release, cutoff=C.DEFAULT_CUTOFF) -> None:
+    """Lets the other jobs of this session work with the tables and models of a release."""
+    remember(spark, data_dir, ("history",), release.table("history"))
+    remember(spark, data_dir, ("zones", C.DEFAULT_ZONES), (release.table("zoned_locations"), release.zone_model()))
+    remember(spark, data_dir, ("rules",), release.table("pricing_rules"))
+    remember(spark, data_dir, ("fare_model", str(cutoff)), (release.fare_model(), release.models))

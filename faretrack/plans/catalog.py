@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faretrack.plans import dashboard, fares, history, live, messages, streams, zoning
+from faretrack.plans import dashboard, fares, history, live, messages, releases, streams, zoning
 
-_MODULES = (history, zoning, fares, live, dashboard, messages, streams)
+_MODULES = (history, zoning, fares, live, dashboard, messages, streams, releases)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from faretrack.functions.timeparts import utc_date
 from faretrack.operators import cleaning, pricing, profiling
 from faretrack.plans import artifacts
-from faretrack.sources import tables
+from faretrack.sources import raw_export, tables
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, export_csv: bool = True) -> dict:
@@ -18,9 +16,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, export_csv: bool = True) ->
     """
     raw = tables.raw_history(spark, data_dir)
     store = artifacts.store(spark, data_dir)
-    dated = cleaning.clean_rides(raw).withColumn("ride_date", utc_date(F.col("timestamp")))
-    # One date's rides meet in few tasks, so a date gets few files; large dates are split.
-    store.replace(dated.hint("rebalance", "ride_date"), "ride_history", partition_by=("ride_date",))
+    artifacts.replace_history(spark, data_dir, raw)
     out = {"table": store.qualified("ride_history")}
     if export_csv:
         path = store.new_version_path("ride_history_csv")
@@ -39,6 +35,18 @@ def clean_ride_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.store(spark, data_dir).read("ride_history").drop("ride_date")
 
 
+def clean_ride_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Cleans the ride export from its CSV file (or a folder of them) and loads it as priced history.
+
+    The history table belongs to that path. Rows loaded and dropped are kept beside it, in the
+    table ``cleaning_audit``.
+    """
+    raw = raw_export.read_raw_csv(spark, csv_path)
+    table = artifacts.replace_history(spark, csv_path, raw)
+    artifacts.store(spark, csv_path).replace(cleaning.cleaning_audit(raw), "cleaning_audit", files=1)
+    return table.drop("ride_date")
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows loaded, dropped for a missing or unparseable price, and kept."""
     return cleaning.cleaning_audit(tables.raw_history(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrack import schemas
-from faretrack.operators import dedupe, reports, tagging
+from faretrack.operators import dedupe, forecasting, reports, tagging
 from faretrack.plans import artifacts
 from faretrack.sources import tables
 
@@ -65,6 +65,11 @@ def dedupe_live_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_rides(tables.live_rides(spark, data_dir))
 
 
+def zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and the running balance of cars per UTC hour and zone."""
+    return forecasting.zone_balance(dedupe_live_rides(spark, data_dir), artifacts.zoned_locations(spark, data_dir))
+
+
 def approx_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and approximate distinct ride ids per UTC day and pickup, from the live table."""
     return reports.approx_distinct_rides(tables.live_rides(spark, data_dir))

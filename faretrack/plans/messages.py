@@ -4,6 +4,7 @@ late arrivals and alert delivery."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,56 +13,59 @@ from faretrack import config as C
 from faretrack.functions.timeparts import utc_floor
 from faretrack.operators import alerts, ingest
 from faretrack.plans import artifacts
+from faretrack.plans.streams import WEBHOOK_SETTING, feed_tables
 from faretrack.session import dataset_store
 from faretrack.sources import tables
-from faretrack.sources.store import TableStore
 from faretrack.streaming.delivery import deliver
+from faretrack.streaming.ingest import RideTables, store_messages
 
-# Setting holding the operations webhook address; unset means alerts are not posted.
-WEBHOOK_SETTING = "faretrack.alerts.webhook_url"
+# The key of a ride and the two fields without which the serving view cannot show it.
+ESSENTIAL_FIELDS = ("ride_id", "timestamp", "source")
 
 
-def replay_archive(spark: SparkSession, data_dir: str) -> TableStore:
-    """Backfills from the archive with the stream's rules; publishes rides, dead letters and outbox.
+def replay_archive(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> RideTables:
+    """Backfills the live table, dead letters and outbox from the archive, by the rules of the stream.
 
-    Each run writes new versions of the three tables and publishes them, so a
-    second run over the same archive leaves each table holding every delivery
-    once. The outbox is built from the rides as stored, after they are published.
+    The tables are those of the stream. A delivery that one of them has already is not stored
+    again, whether the stream or an earlier replay brought it.
     """
-    store = artifacts.store(spark, data_dir)
-    messages = tables.ride_messages(spark, data_dir).withColumn(
-        "publish_time", F.col("message.publish_time"))
-    parsed = ingest.parse_messages(messages).persist()
-    try:
-        store.replace(ingest.accepted_rides(parsed, keep=("arrival_seq", "publish_time")), "replayed_rides")
-        store.replace(ingest.dead_letters(parsed), "dead_letters")
-    finally:
-        parsed.unpersist()
-    store.replace(alerts.alert_payload(alerts.alert_outbox(store.read("replayed_rides"))), "alert_outbox")
-    return store
-
-
-def replayed(spark: SparkSession, data_dir: str) -> TableStore:
-    """The replay tables of this session, backfilling once if no replay has run yet."""
+    stored = feed_tables(spark, data_dir, required)
+    store_messages(tables.ride_messages(spark, data_dir), stored, required)
+    return stored
+
+
+def replayed(spark: SparkSession, data_dir: str) -> RideTables:
+    """The feed's tables, filled from the archive once per session."""
     return artifacts.once(spark, data_dir, ("replay",), lambda: replay_archive(spark, data_dir))
 
 
 def replay_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the backfill (again, if it ran before: the tables then hold each delivery once)."""
-    store = replay_archive(spark, data_dir)
-    artifacts.remember(spark, data_dir, ("replay",), store)
-    return store.read("replayed_rides").select("arrival_seq", *C.LIVE_COLUMNS)
+    """Runs the backfill and returns the live rides that came as messages."""
+    stored = replay_archive(spark, data_dir)
+    artifacts.remember(spark, data_dir, ("replay",), stored)
+    return stored.streamed_rides().select("arrival_seq", *C.LIVE_COLUMNS)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected delivery with its raw body and the reason."""
-    return replayed(spark, data_dir).read("dead_letters").select(
-        "arrival_seq", "message_id", "raw", "reject_reason")
+    return replayed(spark, data_dir).dead_letters.read().select("arrival_seq", "message_id", "raw", "reject_reason")
+
+
+def gate_required_fields(spark: SparkSession, data_dir: str, required: Sequence[str] = ESSENTIAL_FIELDS) -> DataFrame:
+    """Deliveries that are sound but lack a required field, with the names of what they lack.
+
+    They go to the dead letters, and only deliveries that pass are stored as live rides. The
+    gated feed has tables of its own; ``ingest_ride_messages`` fills the same ones if it is given
+    the same list.
+    """
+    stored = replay_archive(spark, data_dir, required)
+    return stored.dead_letters.read().where("missing_fields is not null").select(
+        "arrival_seq", "message_id", "missing_fields")
 
 
 def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of the stored rides with severity, title, colour and message fields."""
-    return replayed(spark, data_dir).read("alert_outbox").select(*alerts.OUTBOX_COLUMNS)
+    return replayed(spark, data_dir).outbox.read().select(*alerts.OUTBOX_COLUMNS)
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +107,7 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one delivery record per alert; a failed post is recorded, never raised.
     """
-    outbox = replayed(spark, data_dir).read("alert_outbox")
+    outbox = replayed(spark, data_dir).outbox.read()
     url = spark.conf.get(WEBHOOK_SETTING, None)
     log = f"{dataset_store(spark, data_dir)}/deliveries/{uuid.uuid4().hex}"
     deliver(outbox, url).write.parquet(log)

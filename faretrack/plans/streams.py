@@ -10,17 +10,27 @@ as stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrack import config as C
+from faretrack.operators import serving
 from faretrack.plans import artifacts
+from faretrack.plans.releases import build_release, current_release
 from faretrack.session import dataset_store
+from faretrack.sources import tables
 from faretrack.sources.tables import table_path
 from faretrack.streaming import monitors
-from faretrack.streaming.ingest import IngestSinks, start_ingest, stored_rides
-from faretrack.streaming.sources import read_message_stream, single_file_glob
-
-
+from faretrack.streaming.delivery import deliver, webhook_configured
+from faretrack.streaming.ingest import DELIVERIES, RideTables, start_ingest
+from faretrack.streaming.sources import archive_state, read_message_stream, single_file_glob
+
+# Setting holding the operations webhook address; unset means alerts are not posted.
+WEBHOOK_SETTING = "faretrack.alerts.webhook_url"
+# A live table of more commits than this is rewritten into few large files.
+MOST_COMMITS = 64
 # Setting that bounds the input of one micro-batch in bytes, and its default.
 BATCH_SETTING, BATCH_BYTES = "faretrack.stream.max_batch_bytes", 64 * 1024 ** 3
 
@@ -34,19 +44,60 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
                                max_bytes_per_trigger=int(spark.conf.get(BATCH_SETTING, str(BATCH_BYTES))))
 
 
-def ingest_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the messages into the live table, dead letters and the outbox; returns the live rides.
+def feed_tables(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> RideTables:
+    """The tables that the messages of a data folder fill, with separate ones for each list of required fields."""
+    return RideTables(spark, _job_dir(spark, data_dir, "-".join(["feed", *required])))
+
+
+def run_ingest(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> RideTables:
+    """Streams all messages that are new since the last run into the tables."""
+    stored = feed_tables(spark, data_dir, required)
+    state = archive_state(spark, table_path(data_dir, "ride_messages"))
+    start_ingest(_messages(spark, data_dir), stored, required, feed=state).awaitTermination()
+    if len(stored.rides.commits()) > MOST_COMMITS:
+        stored.rides.compact()
+    return stored
+
+
+def ingest_ride_messages(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:
+    """Streams the messages into the live table, the dead letters and the alert outbox.
+
+    Returns the live rides that came as messages. A delivery that lacks one of the ``required``
+    fields is kept out of the live table.
+    """
+    return run_ingest(spark, data_dir, required).streamed_rides().select(*C.LIVE_COLUMNS)
+
+
+def post_new_alerts(spark: SparkSession, stored: RideTables) -> int:
+    """Posts the alerts that were not sent yet, and returns how many now are.
+
+    Without an address, or with a placeholder for one, nothing is posted; a failed post is
+    tried again next time.
+    """
+    url = spark.conf.get(WEBHOOK_SETTING, None)
+    if not webhook_configured(url):
+        return 0
+    waiting = stored.outbox.read().join(stored.deliveries.read().select("arrival_seq"), "arrival_seq", "left_anti")
+    log = f"{stored.root}/attempts/{uuid4().hex}"
+    deliver(waiting, url).write.parquet(log)
+    return stored.deliveries.append(spark.read.schema(DELIVERIES).parquet(log).where("status = 'sent'"))
+
+
+def refresh_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes new messages into the live table and returns the serving view over the whole table.
 
-    The three are also published in the catalog, as ``streamed_rides``,
-    ``streamed_dead_letters`` and ``streamed_alerts``.
+    The table starts with the stored live rides. Prices come from the rules and models of the
+    current release; only where there is none yet, one is built. The view is also registered
+    as ``view_ride_dashboard``.
     """
-    sinks = IngestSinks(_job_dir(spark, data_dir, "ingest"))
-    start_ingest(_messages(spark, data_dir), sinks).awaitTermination()
-    store = artifacts.store(spark, data_dir)
-    for name, path in (("streamed_rides", sinks.rides), ("streamed_dead_letters", sinks.dead_letters),
-                       ("streamed_alerts", sinks.outbox)):
-        store.publish_folder(name, path)
-    return stored_rides(spark, sinks)
+    feed_tables(spark, data_dir).start_with(tables.live_rides(spark, data_dir))
+    stored = run_ingest(spark, data_dir)
+    post_new_alerts(spark, stored)
+    release = current_release(spark, data_dir) or build_release(spark, data_dir)
+    view = serving.score_live_rides(stored.rides.read(), release.table("zoned_locations"),
+                                    release.table("pricing_rules"), release.fare_model())
+    view.createOrReplaceTempView("view_ride_dashboard")
+    return view
 
 
 def dedupe_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:

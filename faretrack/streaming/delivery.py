@@ -30,9 +30,16 @@ def http_post(url: str, payload: str, key: str, timeout: float = 10.0) -> None:
             raise RuntimeError(f"HTTP {response.status}")
 
 
+# What settings templates put where the address belongs, in lower case.
+PLACEHOLDER_MARKS = ("your_webhook", "your-webhook", "<", "{", "changeme")
+
+
 def webhook_configured(url: str | None) -> bool:
-    """Whether there is an address to post to; a placeholder without scheme and host is none."""
-    parts = urlsplit((url or "").strip())
+    """Whether there is an address to post to: one with scheme and host that is no placeholder."""
+    address = (url or "").strip()
+    if any(mark in address.lower() for mark in PLACEHOLDER_MARKS):
+        return False
+    parts = urlsplit(address)
     return parts.scheme in ("http", "https") and bool(parts.netloc)
 
 

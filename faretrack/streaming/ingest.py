@@ -1,96 +1,81 @@
-"""Streaming ingestion: stored rides, dead letters and the alert outbox.
-
-Each micro-batch is handled by one ``foreachBatch`` call that writes, in
-order, the accepted rides, the rejected deliveries and then the alerts built
-from the rides just stored, so no alert exists for a ride that was not stored.
-Each sink writes one ``batch_id=<n>`` folder in overwrite mode: when a batch
-is replayed after a failure, it rewrites the same folders with the same rows,
-so a restart from the checkpoint neither loses nor repeats a delivery.
+"""Ingestion of ride messages: the live table, the dead letters and the alert outbox.
+
+A stream and a replay of an archive run the same steps on each batch, and write to the same
+three tables: first the accepted rides, then the rejected deliveries, then the alerts of the
+rides that are stored by now. Every table holds a delivery at most once, whoever brings it, so
+a batch that runs again after a failure adds only what was missing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from faretrack import config as C
 from faretrack import schemas
 from faretrack.operators import alerts, ingest
+from faretrack.sources.journal import JournalTable
+
+STORED_RIDES = T.StructType([T.StructField("arrival_seq", T.LongType()), *schemas.LIVE_RIDES.fields,
+                             T.StructField("publish_time", T.TimestampType())])
+DEAD_LETTERS = (T.StructType().add("arrival_seq", "long").add("message_id", "string").add("raw", "string")
+                .add("reject_reason", "string").add("missing_fields", "string"))
+OUTBOX = (T.StructType().add("arrival_seq", "long").add("ride_id", "string").add("title", "string").add("color", "integer")
+          .add("trigger_text", "string").add("surge_text", "string").add("ride_ref", "string").add("payload", "string"))
+DELIVERIES = (T.StructType().add("arrival_seq", "long").add("ride_id", "string").add("status", "string")
+              .add("detail", "string"))
 
 
-@dataclass(frozen=True)
-class IngestSinks:
-    """Folders of the ingest job: rides, dead letters, outbox and the stream checkpoint."""
+class RideTables:
+    """The tables that one feed of ride messages fills, under one folder.
 
-    root: str
+    ``rides`` is the live table. Rides that were there before the feed have no arrival_seq.
+    """
 
-    @property
-    def rides(self) -> str:
-        return f"{self.root}/rides"
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self.rides = JournalTable(spark, f"{self.root}/rides", STORED_RIDES)
+        self.dead_letters = JournalTable(spark, f"{self.root}/dead_letters", DEAD_LETTERS)
+        self.outbox = JournalTable(spark, f"{self.root}/outbox", OUTBOX)
+        self.deliveries = JournalTable(spark, f"{self.root}/deliveries", DELIVERIES)
 
-    @property
-    def dead_letters(self) -> str:
-        return f"{self.root}/dead_letters"
+    def start_with(self, rides: DataFrame) -> int:
+        """Puts the rides stored before the feed into the live table, once."""
+        added = rides.withColumn("arrival_seq", F.lit(None).cast("long")).withColumn(
+            "publish_time", F.lit(None).cast("timestamp"))
+        return self.rides.append(added, origin="before the feed")
 
-    @property
-    def outbox(self) -> str:
-        return f"{self.root}/outbox"
+    def streamed_rides(self) -> DataFrame:
+        """The live rides that came as messages."""
+        return self.rides.read().where(F.col("arrival_seq").isNotNull())
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
 
+def store_messages(messages: DataFrame, tables: RideTables, required: Sequence[str] = ()) -> int:
+    """Files a batch of deliveries into the tables and returns the number of new live rides.
 
-def ingest_batch(batch: DataFrame, batch_id: int, sinks: IngestSinks) -> None:
-    """Writes one micro-batch (or one batch replay) to the three sinks, rides first."""
-    spark = batch.sparkSession
-    parsed = ingest.parse_messages(batch).persist()
+    A delivery that lacks one of the ``required`` fields goes to the dead letters.
+    """
+    timed = messages.withColumn("publish_time", F.col("message.publish_time"))
+    parsed = ingest.parse_messages(timed, required).persist()
     try:
         rides = ingest.accepted_rides(parsed, keep=("arrival_seq", "publish_time"))
-        rides_dir = f"{sinks.rides}/batch_id={batch_id}"
-        rides.write.mode("overwrite").parquet(rides_dir)
-        ingest.dead_letters(parsed).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").parquet(f"{sinks.dead_letters}/batch_id={batch_id}")
-        stored = spark.read.parquet(rides_dir)
-        outbox = alerts.alert_payload(alerts.alert_outbox(stored))
-        outbox.write.mode("overwrite").parquet(f"{sinks.outbox}/batch_id={batch_id}")
+        added = tables.rides.append(rides)
+        tables.dead_letters.append(ingest.dead_letters(parsed))
+        tables.outbox.append(alerts.alert_payload(alerts.alert_outbox(rides)))
     finally:
         parsed.unpersist()
+    return added
 
 
-def with_publish_time(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("publish_time", F.col("message.publish_time"))
-
-
-def start_ingest(messages: DataFrame, sinks: IngestSinks, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Starts the ingest stream over a streaming frame of deliveries."""
-    writer = (with_publish_time(messages).writeStream
-              .foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, sinks))
-              .option("checkpointLocation", sinks.checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "10 seconds")
-    return writer.start()
-
-
-def stored_rides(spark: SparkSession, sinks: IngestSinks, with_seq: bool = False) -> DataFrame:
-    """The live rides the stream stored (empty with the live schema before the first batch)."""
-    schema = T.StructType([T.StructField("arrival_seq", T.LongType()),
-                           *schemas.LIVE_RIDES.fields,
-                           T.StructField("publish_time", T.TimestampType())])
-    try:
-        df = spark.read.schema(schema).parquet(sinks.rides)
-    except AnalysisException:
-        df = spark.createDataFrame([], schema)
-    cols = (("arrival_seq",) if with_seq else ()) + C.LIVE_COLUMNS
-    return df.select(*cols)
-
+def start_ingest(messages: DataFrame, tables: RideTables, required: Sequence[str] = (), available_now: bool = True,
+                 processing_time: str = "10 seconds", feed: str = "feed") -> StreamingQuery:
+    """Starts the ingest stream over a streaming frame of deliveries.
 
-def replay_batch(messages: DataFrame, sinks: IngestSinks, batch_id: int = 0) -> None:
-    """Runs the stream's per-batch logic once over an archive read as a table."""
-    ingest_batch(with_publish_time(messages), batch_id, sinks)
+    ``feed`` names the source: its progress is kept under that name.
+    """
+    writer = (messages.writeStream.foreachBatch(lambda batch, _: store_messages(batch, tables, required) and None)
+              .option("checkpointLocation", f"{tables.root}/_checkpoint/{feed}"))
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": processing_time})).start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrack import schemas
 
@@ -31,3 +32,16 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
+
+
+def archive_state(spark: SparkSession, path: str) -> str:
+    """A name for the source of a stream: it changes when a single archive file is written anew.
+
+    A stream reads each file once, so progress kept under this name lets a rewritten file be
+    read again. A folder keeps its name, as its new files are noticed anyway.
+    """
+    file = F.col("_metadata")
+    first = spark.read.schema(schemas.RIDE_MESSAGES).parquet(path).select(
+        file["file_name"], F.unix_micros(file["file_modification_time"]), file["file_size"]).limit(1).first()
+    single = first is not None and path.rstrip("/").endswith(f"/{first[0]}")
+    return f"file-{first[1]}-{first[2]}" if single else "folder"

@@ -118,3 +118,20 @@ def test_quoted_csv_fields_keep_their_columns(spark, scratch_dir):
         file.write(",".join(names) + "\n" + ",".join(values[name] for name in names) + "\n")
     rows = read_raw_csv(spark, f"{scratch_dir}/rides.csv").collect()
     assert len(rows) == 1 and str(rows[0][names[-1]]) == "7.5"
+
+
+def test_csv_fields_with_line_breaks_survive_in_any_file(spark, scratch_dir):
+    # Made-up odd text: a break in the last field, doubled quotes, a backslash, blanks and words for "no value".
+    head = "price,source,id,timestamp,cab_type,name,distance,surge_multiplier,destination,temperature,precipIntensity"
+    files = {
+        "a.csv": [head, '12.5,"two', 'lines",1,1.77E9,Lyft,"say ""hi""",1,1,x\\,40,0'],
+        "b.csv": [head, " 7 , lead,2,1.77E9,NA,NULL,N/A,nan,None,,0", "x,b,3,0,c,n,1,1,d,1,1"],
+    }
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    rows = {row.id: row for row in cleaning.clean_rides(read_raw_csv(spark, scratch_dir)).collect()}
+    assert set(rows) == {"1", "2"}
+    assert (rows["1"].source, rows["1"].name, rows["1"].destination) == ("two\nlines", 'say "hi"', "x\\")
+    odd = rows["2"]
+    assert (odd.price, odd.source, odd.cab_type, odd.name, odd.distance, odd.destination) == (7.0, " lead", None, None, None, "None")

@@ -40,5 +40,5 @@ def test_delivery_records_sent_failed_and_skipped(spark):
     sent = {r.arrival_seq: r for r in deliver(outbox, "https://alerts.example.invalid/hook", sender).collect()}
     assert sent[1].status == "sent" and sent[2].status == "failed" and "receiver down" in sent[2].detail
     assert sent[3].status == "sent"
-    skipped = deliver(outbox, None).collect()
-    assert {r.status for r in skipped} == {"skipped"}
+    for address in (None, "", "https://hooks.example.invalid/YOUR_WEBHOOK", "https://<host>/hook"):
+        assert {r.status for r in deliver(outbox, address, sender).collect()} == {"skipped"}

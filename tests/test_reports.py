@@ -134,5 +134,5 @@ def test_stream_job_resumes_and_takes_new_files_in_bounded_batches(spark, archiv
         assert streams.ingest_ride_messages(spark, str(tmp_path)).count() == 6
     finally:
         spark.conf.unset(streams.BATCH_SETTING)
-    published = artifacts.store(spark, str(tmp_path)).read("streamed_rides")
-    assert published.count() == 6 and published.select("batch_id").distinct().count() > 2
+    live = streams.feed_tables(spark, str(tmp_path)).rides
+    assert live.read().count() == 6 and len(live.commits()) > 2

@@ -11,7 +11,7 @@ from faretrack import config as C
 from faretrack.operators import ingest
 from faretrack.sources import tables
 from faretrack.streaming import monitors
-from faretrack.streaming.ingest import IngestSinks, start_ingest, stored_rides
+from faretrack.streaming.ingest import RideTables, start_ingest, store_messages
 from faretrack.streaming.sources import read_message_stream
 from tests.conftest import assert_rows_equal, data_dir
 
@@ -49,21 +49,19 @@ def test_ingest_restart_equals_batch(spark, archive, scratch_dir):
     paths = split_archive(archive, os.path.join(scratch_dir, "parts"))
     src = os.path.join(scratch_dir, "incoming")
     os.makedirs(src)
-    sinks = IngestSinks(os.path.join(scratch_dir, "ingest"))
+    stored = RideTables(spark, os.path.join(scratch_dir, "ingest"))
     _stage(paths, src, 2)
-    start_ingest(read_message_stream(spark, src, 1), sinks).awaitTermination()
-    first = stored_rides(spark, sinks).count()
+    start_ingest(read_message_stream(spark, src, 1), stored).awaitTermination()
+    first = stored.streamed_rides().count()
     _stage(paths, src, 4)
-    start_ingest(read_message_stream(spark, src, 1), sinks).awaitTermination()
-    got = stored_rides(spark, sinks, with_seq=True).collect()
+    start_ingest(read_message_stream(spark, src, 1), stored).awaitTermination()
+    got = stored.streamed_rides().select("arrival_seq", *C.LIVE_COLUMNS).collect()
     expected = ingest.accepted_rides(ingest.parse_messages(archive)).collect()
     assert 0 < first < len(got)
     assert_rows_equal([tuple(r) for r in got], [tuple(r) for r in expected])
-    dead = spark.read.parquet(sinks.dead_letters)
-    assert dead.count() + len(got) == archive.count()
-    outbox = spark.read.parquet(sinks.outbox)
+    assert stored.dead_letters.read().count() + len(got) == archive.count()
     stored_seq = {r.arrival_seq for r in got}
-    assert {r.arrival_seq for r in outbox.select("arrival_seq").collect()} <= stored_seq
+    assert {r.arrival_seq for r in stored.outbox.read().select("arrival_seq").collect()} <= stored_seq
 
 
 def test_dedupe_stream_keeps_first_delivery(spark, archive, scratch_dir):
@@ -150,19 +148,18 @@ def test_backfill_twice_stores_nothing_twice(spark):
 
 
 def test_batch_replay_of_the_stream_logic_gives_the_same_tables(spark, archive, scratch_dir):
-    from faretrack.streaming.ingest import replay_batch
-    streamed = IngestSinks(os.path.join(scratch_dir, "streamed"))
-    replayed = IngestSinks(os.path.join(scratch_dir, "replayed"))
+    streamed = RideTables(spark, os.path.join(scratch_dir, "streamed"))
+    replayed = RideTables(spark, os.path.join(scratch_dir, "replayed"))
     src = os.path.join(scratch_dir, "incoming")
     split_archive(archive, src, parts=3)
     start_ingest(read_message_stream(spark, src + "/*"), streamed).awaitTermination()
-    replay_batch(archive, replayed)
-    assert_rows_equal([tuple(r) for r in stored_rides(spark, streamed, with_seq=True).collect()],
-                      [tuple(r) for r in stored_rides(spark, replayed, with_seq=True).collect()])
-    for sink in ("dead_letters", "outbox"):
-        a = spark.read.parquet(getattr(streamed, sink)).drop("batch_id")
-        b = spark.read.parquet(getattr(replayed, sink)).drop("batch_id")
-        assert_rows_equal([tuple(r) for r in a.collect()], [tuple(r) for r in b.select(*a.columns).collect()])
+    store_messages(archive, replayed)
+    for name in ("rides", "dead_letters", "outbox"):
+        rows = [tuple(r) for r in getattr(streamed, name).read().collect()]
+        assert rows
+        assert_rows_equal(rows, [tuple(r) for r in getattr(replayed, name).read().collect()])
+    assert store_messages(archive, streamed) == 0  # the replay of what the stream stored adds nothing
+    assert streamed.rides.read().count() == replayed.rides.read().count()
 
 
 def test_dead_letter_breakdown_adds_up_to_the_quarantine(spark):
