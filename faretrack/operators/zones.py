@@ -2,12 +2,12 @@
 
 Two fitting methods:
 
-* ``fit_exact_zones`` finds the partition of a small point table (the pickup
-  point dimension) into k non-empty groups with the lowest within-group sum of
-  squared distances, by enumerating every labelling. The enumeration is split
-  into label prefixes that Spark spreads over tasks; each task scores all
-  completions of its prefixes with numpy and keeps its best, and one small
-  aggregate picks the winner.
+* ``fit_best_zones`` groups a small dimension table, such as the pickup points,
+  into k non-empty groups with the lowest within-group sum of squared distances
+  it can find. Spark spreads many seeded starts over tasks. Each is improved until
+  no reassignment and no move of a single point helps, and the best one wins. The
+  table has to fit into the driver and each task; that it is the optimum is tested,
+  not proven. For positions of rides use the other method.
 * ``fit_lloyd_zones`` fits k-means on any number of ride positions with MLlib
   (k-means|| seeding, several restarts) and then runs Lloyd steps as DataFrame
   aggregates until every centroid is the mean of the points nearest to it.
@@ -175,7 +175,7 @@ def best_partition(spark: SparkSession, x, y, w, k: int) -> list[int]:
 
 @dataclass(frozen=True)
 class ZoneFit:
-    """An exact zone fit: the model, each point's zone, and its scores."""
+    """A fit of a point table: the model, each point's zone, and its scores."""
 
     model: ZoneModel
     cluster_ids: tuple[int, ...]
@@ -203,9 +203,9 @@ def davies_bouldin(spread, centers) -> float | None:
     return float(np.mean(worst))
 
 
-def fit_exact_zones(points: DataFrame, k: int, weights: str | None = None,
+def fit_best_zones(points: DataFrame, k: int, weights: str | None = None,
                     name: str = "location_name", lat: str = "lat", lon: str = "lon") -> tuple[ZoneFit, list]:
-    """Exact optimum zones of a small point table, numbered by mean latitude then longitude.
+    """Best zones found for a small point table, numbered by mean latitude then longitude.
 
     Points are standardised by their unweighted mean and sample standard
     deviation. With ``weights``, the cost and the zone means are weighted; a
@@ -239,8 +239,8 @@ def fit_exact_zones(points: DataFrame, k: int, weights: str | None = None,
 
 
 def zoned_points(points: DataFrame, k: int, name: str = "location_name") -> tuple[DataFrame, ZoneModel]:
-    """Each point with its exact-optimum zone id (a broadcast lookup on the point name)."""
-    fit, names = fit_exact_zones(points, k, name=name)
+    """Each point with the id of its zone (a broadcast lookup on the point name)."""
+    fit, names = fit_best_zones(points, k, name=name)
     spark = points.sparkSession
     ids = spark.createDataFrame(list(zip(names, fit.cluster_ids)), f"`_name` string, cluster_id int")
     out = points.join(F.broadcast(ids), points[name].eqNullSafe(ids["_name"]), "left").drop("_name")
@@ -248,11 +248,11 @@ def zoned_points(points: DataFrame, k: int, name: str = "location_name") -> tupl
 
 
 def sweep_zone_counts(points: DataFrame, ks=(3, 4, 5, 6, 7)) -> DataFrame:
-    """Exact fit and scores for each k, one row per k ordered by k as a number."""
+    """Best fit found and its scores for each k, one row per k ordered by k as a number."""
     spark = points.sparkSession
     rows = []
     for k in ks:
-        fit, _ = fit_exact_zones(points, k)
+        fit, _ = fit_best_zones(points, k)
         rows.append((k, f"k={k}", fit.davies_bouldin_index, fit.mean_squared_distance))
     df = spark.createDataFrame(rows, "k int, model_name string, davies_bouldin_index double, "
                                      "mean_squared_distance double")
@@ -294,8 +294,8 @@ def evaluate_positions(rides: DataFrame, model: ZoneModel, lat: str = "latitude"
 
 
 def fit_lloyd_zones(positions: DataFrame, k: int, lat: str = "latitude", lon: str = "longitude",
-                    seeds=(1, 2, 3, 4, 5), tol: float = 1e-9) -> ZoneModel:
-    """k-means on positions: MLlib restarts, then Lloyd steps to an exact fixed point.
+                    seeds=(1, 2, 3, 4, 5), tol: float = 1e-7) -> ZoneModel:
+    """k-means on positions: MLlib restarts, then Lloyd steps to a fixed point.
 
     The positions are standardised by their own mean and sample standard
     deviation and cached once. Each restart and each Lloyd step is one pass of
@@ -359,18 +359,18 @@ def zone_summary(positions: DataFrame, model: ZoneModel, lat: str = "latitude",
 
 def seed_stability(points: DataFrame, k: int, seeds=tuple(range(1, 6)), name: str = "location_name",
                    lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """How seeded MLlib k-means fits of a small point table compare with its exact optimum.
+    """How seeded MLlib k-means fits of a small point table compare with the best one found.
 
     One row per seed: the fit's within-zone sum of squares in standardised
-    space, the optimum's, the gap in percent and whether the fit found the
-    optimal partition. Seeded fits can stop in a local optimum, which is why
-    the zone dimension uses the exact search.
+    space, that of the best fit, the gap in percent and whether both group the points
+    alike. Seeded fits can stop in a local optimum, which is why the zone dimension
+    searches from many starts and moves single points too.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     spark = points.sparkSession
-    fit, names = fit_exact_zones(points, k, name=name, lat=lat, lon=lon)
+    fit, names = fit_best_zones(points, k, name=name, lat=lat, lon=lon)
     mean, scale = fit.model.mean, fit.model.scale
     optimum = fit.mean_squared_distance * len(names)
     best_groups = _groups(names, fit.cluster_ids)
