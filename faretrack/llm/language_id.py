@@ -2,12 +2,19 @@
 
 Every run of two to four bytes of a text, word ends included, hashes to a learned vector.
 Their mean goes through a linear softmax. As that is linear, the vectors are multiplied out
-after training, and a text costs one look-up per subword. Scores are calibrated on texts
-held back from training, and so is the least score at which a prediction is accepted.
+after training, and a text costs one look-up per subword.
+
+One class stands for "none of the learned languages". It is learned from texts whose letters
+are dealt out anew among their words: the letters are the usual ones, their order is that of no
+learned language. Scores are calibrated on texts held back from training. A text is rejected if
+it is more likely than not to be in none of the languages.
 """
 
 from __future__ import annotations
 
+import pickle
+import random
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -25,8 +32,10 @@ DIMENSIONS = 16
 UNKNOWN = "und"
 # The model learns from about this many texts of each language, chosen by a hash of their ids.
 SAMPLE_TEXTS = 1500
-# This share of good texts may score below the least accepted score.
-REJECTED_SHARE = 0.001
+# Every other sample text is cut to so many words, as short texts have to be told apart too.
+SHORT_WORDS = 12
+# Letters are dealt out anew within at most so many characters of a sample text.
+SCRAMBLED_CHARACTERS = 2000
 
 # Capital ASCII letters as small ones, and all that is no letter as a blank.
 _FOLDED = np.array([b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)],
@@ -35,15 +44,18 @@ _FOLDED = np.array([b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isup
 
 class LanguageModel(NamedTuple):
     languages: list[str]
-    weights: np.ndarray  # a row per bucket: what a subword adds to each language
+    weights: np.ndarray  # a row per bucket: what a subword adds to each language, and to none
     bias: np.ndarray
     sharpness: float
-    least_score: float
 
     def scores(self, means: np.ndarray) -> np.ndarray:
+        """The chance of each language; the last column is that of none."""
         return softmax((means + self.bias) * self.sharpness)
 
 
+NOTHING_LEARNED = LanguageModel([], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0)
+
+
 def softmax(values: np.ndarray) -> np.ndarray:
     powers = np.exp(values - values.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -92,53 +104,74 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield used.astype(np.int32), (counts[used] / max(counts.sum(), 1)).astype(np.float32)
 
 
-def train_language_model(bags: list[tuple], labels: list[str], epochs: int = 12, rate: float = 20.0,
+def training_texts(text: str, key: int) -> tuple[str, str]:
+    """What a model learns from a text: the text or some words of it, and the same with mixed letters."""
+    draw = random.Random(key)
+    if key % 2:
+        words = text.split()
+        first = draw.randrange(max(1, len(words) - SHORT_WORDS))
+        text = " ".join(words[first:first + SHORT_WORDS])
+    first = draw.randrange(max(1, len(text) - SCRAMBLED_CHARACTERS))
+    part = text[first:first + SCRAMBLED_CHARACTERS].lower()
+    letters = [sign for sign in part if sign.isalpha()]
+    draw.shuffle(letters)
+    return text, "".join(letters.pop() if sign.isalpha() else sign for sign in part)
+
+
+def train_language_model(bags: list[tuple], labels: list[str | None], epochs: int = 10, rate: float = 20.0,
                          seed: int = 3) -> LanguageModel:
-    """Stochastic gradient descent on the embeddings and the softmax; every fifth text calibrates."""
-    languages = sorted(set(labels))
-    wanted = np.array([languages.index(label) for label in labels], dtype=np.int64)
-    shares = np.zeros((len(bags), BUCKETS), dtype=np.float32)
-    for row, (buckets, share) in enumerate(bags):
-        shares[row, buckets] = share
+    """Stochastic gradient descent on the embeddings and the softmax; every tenth text calibrates.
+
+    A label of None stands for none of the languages.
+    """
+    languages = sorted({label for label in labels if label is not None})
+    wanted = np.array([len(languages) if label is None else languages.index(label) for label in labels], dtype=np.int64)
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(bags))
-    held_back, learned = order[::5], order[np.arange(len(order)) % 5 > 0]
+    held_back, learned = order[::10], order[np.arange(len(order)) % 10 > 0]
     if not len(learned):
         learned = order
     vectors = draw.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    output = draw.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
-    bias = np.zeros(len(languages), dtype=np.float32)
+    output = draw.normal(0, 0.1, (DIMENSIONS, len(languages) + 1)).astype(np.float32)
+    bias = np.zeros(len(languages) + 1, dtype=np.float32)
+    shares = np.zeros((32, BUCKETS), dtype=np.float32)  # of the texts of one step
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         draw.shuffle(learned)
-        for at in range(0, len(learned), 32):
-            rows = learned[at:at + 32]
-            hidden = shares[rows] @ vectors
+        for at in range(0, len(learned), len(shares)):
+            rows = learned[at:at + len(shares)]
+            shares[:] = 0
+            for place, row in enumerate(rows):
+                shares[place, bags[row][0]] = bags[row][1]
+            batch = shares[:len(rows)]
+            hidden = batch @ vectors
             error = softmax(hidden @ output + bias)
             error[np.arange(len(rows)), wanted[rows]] -= 1
             error /= len(rows)
-            change = shares[rows].T @ (error @ output.T)
+            change = batch.T @ (error @ output.T)
             output -= 0.05 * step * (hidden.T @ error)
             vectors -= step * change
             bias -= 0.01 * step * error.sum(axis=0)
-    model = LanguageModel(languages, vectors @ output, bias, 1.0, 0.0)
-    return calibrated(model, shares[held_back] @ model.weights, wanted[held_back])
+    model = LanguageModel(languages, vectors @ output, bias, 1.0)
+    means = np.array([bags[row][1] @ model.weights[bags[row][0]] for row in held_back])
+    return calibrated(model, means, wanted[held_back])
 
 
 def calibrated(model: LanguageModel, means: np.ndarray, wanted: np.ndarray) -> LanguageModel:
-    """Choose the sharpness that makes scores likely, and the least score that good texts reach."""
+    """Choose the sharpness that makes the scores of texts held back likely."""
     rows = np.arange(len(wanted))
     loss = {sharpness: -np.log(model._replace(sharpness=sharpness).scores(means)[rows, wanted] + 1e-9).mean()
-            for sharpness in (0.25, 0.5, 1.0, 2.0, 4.0)} if len(wanted) else {1.0: 0.0}
-    model = model._replace(sharpness=min(loss, key=loss.get))
-    scores = model.scores(means).max(axis=1) if len(wanted) else np.ones(1)
-    # A little over an even guess is enough, however sure the model is of its own texts.
-    return model._replace(least_score=float(min(np.quantile(scores, REJECTED_SHARE), 1.3 / len(model.languages))))
+            for sharpness in (0.25, 0.5, 1.0, 2.0, 4.0)}
+    return model._replace(sharpness=min(loss, key=loss.get))
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     id_col: str = "doc_id") -> LanguageModel:
-    """Train on a sample of about SAMPLE_TEXTS texts for each language among the labels."""
+    """Train on a sample of about SAMPLE_TEXTS texts for each language among the labels.
+
+    One task fits the model to the sample, so only the model comes to the driver. Without any
+    labelled text that has a letter, the model knows no language.
+    """
     usable = labelled.where(F.col(lang_col).isNotNull() & has_letter(text_col)).select(
         F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     totals = labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count()
@@ -146,20 +179,26 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     sample = usable.join(F.broadcast(wanted), "lang").where(
         F.pmod(F.xxhash64("id"), F.lit(1_000_003)) <= F.col("share") * 1_000_003)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets, shares = zip(*_bags(batch.column(1))) if batch.num_rows else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                names=["lang", "buckets", "shares"])
-
-    rows = sample.select("lang", "text").mapInArrow(run, "lang string, buckets array<int>, shares array<float>")
-    found = rows.toArrow()
-    if not found.num_rows:
-        raise ValueError("there is no labelled text to learn languages from")
-    bags = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(found["buckets"], found["shares"])]
-    order = np.argsort(np.array(found["lang"].to_pylist()), kind="stable")
-    return train_language_model([bags[i] for i in order], [found["lang"][int(i)].as_py() for i in order])
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                key = zlib.crc32(text.encode("utf-8"))
+                buckets, shares = zip(*_bags(pa.array(training_texts(text, key))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang, None], pa.string()), pa.array([key, key]), pa.array(buckets, pa.list_(pa.int32())),
+                     pa.array(shares, pa.list_(pa.float32()))], names=["lang", "key", "buckets", "shares"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if found is not None and found.num_rows:
+            found = found.sort_by([("lang", "ascending"), ("key", "ascending")])
+            bags = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(found["buckets"], found["shares"])]
+            model = train_language_model(bags, found["lang"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))])], names=["model"])
+
+    rows = sample.select("lang", "text").mapInArrow(read, "lang string, key long, buckets array<int>, shares array<float>")
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
+    return LanguageModel(*pickle.loads(bytes(fitted.model))) if fitted else NOTHING_LEARNED
 
 
 def has_letter(text_col: str = "text") -> Column:
@@ -170,18 +209,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """``docs`` plus lang_pred, score (0 to 1) and lang_accepted, from the whole text alone.
 
     A text that is null or has no letter gets the language ``und`` and the score 0, and is
-    not accepted; nor is one whose score is below the calibrated least.
+    not accepted; nor is one that is more likely in none of the learned languages. With a
+    model that knows no language, all texts are ``und``, and those with a letter are accepted.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list:
         known = shared.value
-        best, scores = [], []
+        if not known.languages:
+            return [[UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)]
+        best, scores, accepted = [], [], []
         for _, _, data, offsets in text_slices(texts):
             chances = known.scores(mean_weights(data, offsets, known.weights))
-            best += [known.languages[i] for i in chances.argmax(axis=1)]
-            scores += chances.max(axis=1).tolist()
-        return [best, scores, [score >= known.least_score for score in scores]]
+            best += [known.languages[i] for i in chances[:, :-1].argmax(axis=1)]
+            scores += chances[:, :-1].max(axis=1).tolist()
+            accepted += (chances[:, -1] <= 0.5).tolist()
+        return [best, scores, accepted]
 
     found = with_text_columns(docs, text_col, "lang_pred string, score double, lang_accepted boolean", compute)
     known = has_letter(text_col)

@@ -143,6 +143,30 @@ def test_languages_are_learned_from_labels_and_held_out_texts_are_told_apart(spa
     assert odd[3].lang_pred == "en" and 0 < odd[3].score <= 1
 
 
+def test_unlearned_languages_and_noise_are_rejected_and_short_clean_texts_stay(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).where("lang is not null")
+    clean = docs.where(held_out()).withColumn("text", F.substring_index("text", " ", 12))
+    foreign = ["Wczoraj wieczorem poszliśmy do kina, żeby obejrzeć nowy film", "Сегодня утром мы пошли на рынок за хлебом",
+               "Eilen illalla menimme elokuviin katsomaan uutta elokuvaa ja söimme jäätelöä",
+               "Ma reggel korán keltem, mert dolgoznom kellett a kertben", "qzx vkjw xqzt wvkq zzxj kqvw jxqz vwkx"]
+    for left_out in (None, "de"):
+        model = learn_languages(docs.where(~held_out() & F.coalesce(F.col("lang") != F.lit(left_out), F.lit(True))))
+        found = identify_languages(clean.unionByName(documents(spark, foreign), allowMissingColumns=True), model)
+        accepted = {row.lang: row.share for row in found.groupBy("lang").agg(
+            F.avg(F.col("lang_accepted").cast("double")).alias("share")).collect()}
+        assert accepted.pop(None) == 0
+        assert accepted.pop(left_out, 0) < 0.2
+        assert min(accepted.values()) > 0.93
+
+
+def test_without_labels_no_language_is_told(spark):
+    for docs in (documents(spark, []), documents(spark, ["some words", None, "12"])):
+        model = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+        rows = identify_languages(docs, model).orderBy("doc_id").collect()
+        assert [(row.lang_pred, row.score, row.lang_accepted) for row in rows] == [
+            ("und", 0.0, True), ("und", 0.0, False), ("und", 0.0, False)][:len(rows)]
+
+
 def test_operators_take_empty_tables(spark):
     docs, model = documents(spark, []), train_string_model(random_strings(10), [])
     assert count_tokens(docs).count() == scan_licenses(docs).count() == scan_secrets(docs, model=model).count() == 0
