@@ -7,6 +7,8 @@ starts from files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,23 @@ from faretrack.llm.sequence_packing import pack_documents
 from faretrack.llm.tables import written
 
 
+def _judged(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """Rows for which a condition holds on what ``mark`` adds to their text.
+
+    The rows keep their own columns, also one that has the name of an added column.
+    """
+    own = docs.toDF(*[f"own_{name}" for name in docs.columns]).withColumn("text", F.col("own_text"))
+    return mark(own).where(keep).select(*[F.col(f"own_{name}").alias(name) for name in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is recognised; ``lang`` keeps its given value."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where("lang_accepted").select(docs.columns)
+    """Documents in one of the languages that the labels name; ``lang`` keeps its given value.
+
+    Documents without a letter go, so also those with a null or empty text. Repeated rows are
+    judged alike. If no document has a label, no language can be told, and all others stay.
+    """
+    model = learn_languages(docs)
+    return _judged(docs, lambda own: identify_languages(own, model), "lang_accepted")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,18 +54,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not contaminated with benchmark items."""
-    marked = mark_benchmark_text(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return marked.where(~F.col("contaminated")).select(docs.columns)
+    """Documents that are not contaminated with benchmark items.
+
+    A null or empty text is clean, and repeated rows are judged alike. An empty benchmark, or one
+    of nulls, leaves all documents.
+    """
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _judged(docs, lambda own: mark_benchmark_text(own, benchmark), "not contaminated")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with each secret in their texts replaced by a mark of its kind."""
+    """All documents, with each secret in their texts replaced by a mark of its kind; null texts stay null."""
     return mask_secrets(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the documents in training sequences, with their token ids."""
+    """Pieces of the documents in training sequences, with their token ids.
+
+    A null or empty text is a piece with the end token alone; a repeated row is packed again.
+    """
     return pack_documents(docs, with_ids=True)
 
 
