@@ -7,8 +7,9 @@ hashes, all tasks agree on them without an exchange.
 
 Limits on what a round may merge bound how far from an end symbols can differ. So for
 every window of ``size`` words, the symbol over its middle word is the same in all copies.
-That symbol with the words around it is the window's sign. Signs found once in the corpus
-rule out most windows; for the rest, the windows themselves are compared.
+The name of that symbol with the words around it is the window's sign. Signs found once in
+the corpus rule out most windows; the rest is verified by comparing the windows themselves, by
+two hashes that have nothing in common.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faretrack.llm.tables import text_or_empty
-from faretrack.llm.textarrays import Words, find_words, mix, range_hashes, text_slices, word_windows
+from faretrack.llm.textarrays import Words, find_words, mix, range_hashes, text_slices, window_checks, word_windows
 
 WINDOW_WORDS = 35
 
@@ -101,20 +103,20 @@ def signs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     start, end = first - (middle + 1 - longest), first + size - middle
     inside = (start >= words.bounds[:-1][owners]) & (end <= words.bounds[1:][owners])
     found = np.zeros(len(first), dtype=np.uint64)
-    found[inside] = range_hashes(words.hashes, start[inside], end[inside])
+    found[inside] = mix(range_hashes(words.hashes, start[inside], end[inside]) + symbols.names[inside])
     return found, np.repeat(np.arange(len(first)), symbols.lengths)
 
 
-def _repeated(rows: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key another row has too. Rows pass one by one, so a frequent key needs no memory."""
-    same = Window.partitionBy(*keys).orderBy(id_col)
+    same = Window.partitionBy(*keys).orderBy("owner")
     return (rows.withColumn("before", F.lag(F.lit(True)).over(same)).withColumn("after", F.lead(F.lit(True)).over(same))
             .where("before or after").drop("before", "after"))
 
 
-def _by_text(rows: DataFrame, id_col: str, key: str) -> DataFrame:
+def _by_text(rows: DataFrame, key: str) -> DataFrame:
     """The keys of each text as one array; it is no longer than the text."""
-    return rows.groupBy(F.col(id_col).alias("owner")).agg(F.collect_set(key).alias("keys"))
+    return rows.groupBy("owner").agg(F.collect_set(key).alias("keys"))
 
 
 def _known(values: np.ndarray, part: pa.Array) -> np.ndarray:
@@ -131,11 +133,14 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     are runs of anything but ASCII white space. Returned per row: the id, n_words,
     n_removed and kept_text, the remaining words joined by blanks. A null or empty text
     has no words, and a text shorter than a window loses none. A row that is repeated is
-    a copy: both lose what fills a window. Rows without an id come back whole.
+    a copy: both lose what fills a window. Rows without an id take part like all others.
     """
     if sum(limit for _, limit in ROUNDS) > (size - 1) // 2:
         raise ValueError("the rounds of the parse need windows of at least 35 words")
-    texts = docs.select(F.col(id_col).alias("owner"), text_or_empty(text_col).alias("text"))
+    text = text_or_empty(text_col)
+    # Rows are known by id and text, as ids may be missing or repeated; rows alike in both fare alike.
+    owner = F.unhex(F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit(" "), text)))
+    texts = docs.select(owner.alias("owner"), text.alias("text"), F.col(id_col).alias("id"))
 
     def emit_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,46 +156,47 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
 
     def emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, keys = batch.column(0), batch.column(2)
+            owners, keys = batch.column(0), batch.column(3)
             for row, end, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets)
                 found, over = signs(words, size)
                 shared = _known(found, keys.slice(row, end - row))
                 windows = word_windows(words, size, short=False)
                 likely = shared[over[windows.first + size // 2]]
-                first = windows.first[likely]
-                second_hash = range_hashes(mix(words.hashes + np.uint64(1)), first, first + size)
+                first, text = windows.first[likely], windows.owner[likely]
+                if not len(first):
+                    continue
                 yield pa.RecordBatch.from_arrays(
-                    [owners.take(pa.array(windows.owner[likely] + row)),
-                     pa.array(windows.hashes[likely].view(np.int64)), pa.array(second_hash.view(np.int64))],
-                    names=["owner", "window", "check"])
+                    [owners.take(pa.array(text + row)), pa.array(first - words.bounds[text]),
+                     pa.array(windows.hashes[likely].view(np.int64)),
+                     pa.array(window_checks(data, words, first, size).view(np.int64))],
+                    names=["owner", "at", "window", "check"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, keys = batch.column(0), batch.column(2)
+            ids, places = batch.column(2), batch.column(3)
             for row, end, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets)
-                windows = word_windows(words, size, short=False)
-                first = windows.first[_known(windows.hashes, keys.slice(row, end - row))]
+                found = places.slice(row, end - row)
+                first = (words.bounds[pc.list_parent_indices(found).to_numpy()] + pc.list_flatten(found).to_numpy())
                 change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-                change[first] += 1
-                np.subtract.at(change, first + size, 1)
+                change[first] += 1  # places are distinct, so are their ends
+                change[first + size] -= 1
                 kept = np.cumsum(change)[:-1] == 0
                 counts = np.diff(words.bounds)
                 removed = np.diff(np.concatenate([[0], np.cumsum(~kept)])[words.bounds])
                 yield pa.RecordBatch.from_arrays(
-                    [owners.slice(row, end - row), pa.array(counts.astype(np.int64)), pa.array(removed.astype(np.int64)),
+                    [ids.slice(row, end - row), pa.array(counts.astype(np.int64)), pa.array(removed.astype(np.int64)),
                      _joined(data, words, kept)], schema=to_arrow_schema(result))
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    result = StructType.fromDDL(f"owner {id_type}, n_words long, n_removed long, kept_text string")
-    shared_signs = _by_text(_repeated(
-        texts.where("owner is not null").mapInArrow(emit_signs, f"owner {id_type}, sign long"),
-        ["sign"], "owner"), "owner", "sign")
+    result = StructType.fromDDL(f"id {id_type}, n_words long, n_removed long, kept_text string")
+    found = texts.select("owner", "text").mapInArrow(emit_signs, "owner binary, sign long")
+    shared_signs = _by_text(_repeated(found, ["sign"]), "sign")
     windows = texts.join(shared_signs, "owner", "left").mapInArrow(
-        emit_windows, f"owner {id_type}, window long, check long")
-    shared_windows = _by_text(_repeated(windows, ["window", "check"], "owner"), "owner", "window")
-    return texts.join(shared_windows, "owner", "left").mapInArrow(cut, result).withColumnRenamed("owner", id_col)
+        emit_windows, "owner binary, at long, window long, check long")
+    shared_windows = _by_text(_repeated(windows, ["window", "check"]), "at")
+    return texts.join(shared_windows, "owner", "left").mapInArrow(cut, result).withColumnRenamed("id", id_col)
 
 
 def _joined(data: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:

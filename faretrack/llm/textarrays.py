@@ -75,6 +75,35 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * _power_table(len(values), True)[starts])
 
 
+_PRIME = (1 << 31) - 1
+_PRIME_BASES = (1_000_003, 48_271)
+
+
+@lru_cache(maxsize=8)
+def _prime_powers(bits: int, base: int) -> np.ndarray:
+    powers = np.ones(1, dtype=np.uint64)
+    for _ in range(bits):
+        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), _PRIME)) % np.uint64(_PRIME)])
+    return powers
+
+
+def prime_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """31-bit hashes of slices modulo a prime, so what collides in ``range_hashes`` does not collide here too."""
+    bits, prime = max(16, int(len(values)).bit_length()), np.uint64(_PRIME)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum((values + np.uint64(1)) % prime * _prime_powers(bits, base)[:len(values)] % prime, out=sums[1:])
+    return (sums[ends] - sums[starts]) % prime * _prime_powers(bits, pow(base, -1, _PRIME))[starts] % prime
+
+
+def window_checks(data: np.ndarray, words: "Words", first: np.ndarray, size: int) -> np.ndarray:
+    """A second hash of windows of ``size`` words, made from their letters and not from the words' first hashes."""
+    checks = np.zeros(len(first), dtype=np.uint64)
+    for base in _PRIME_BASES:
+        named = prime_hashes(data.astype(np.uint64), words.starts, words.ends, base)
+        checks = (checks << np.uint64(31)) | prime_hashes(named, first, first + size, base)
+    return checks
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into row ranges: (first row, end row, UTF-8 bytes, offsets).
 

@@ -102,6 +102,21 @@ def test_repeated_passages_are_cut_as_by_comparing_all_windows(spark):
     assert [tuple(row) for row in rows] == expected
 
 
+def test_only_equal_passages_are_repeats_and_rows_without_an_id_take_part(spark):
+    # Made-up words whose sums of letters times powers of any odd number are alike modulo 2**64.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[bit ^ flip] for bit in bits) for flip in (0, 1))
+    rest = [f"w{i}" for i in range(34)]
+    unlike = [" ".join([*rest[:17], word, *rest[17:]]) for word in (one, other)]
+    copy = " ".join(f"c{i}" for i in range(40))
+    rows = [(1, unlike[0]), (2, unlike[1]), (3, copy), (None, copy + " end"), (None, "alone"), (4, "x " + copy), (4, "y")]
+    cut = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted((row.doc_id or 0, row.n_words, row.n_removed, row.kept_text) for row in cut.collect())
+    assert found == sorted([(1, 35, 0, unlike[0]), (2, 35, 0, unlike[1]), (3, 40, 40, ""), (0, 41, 40, "end"),
+                            (0, 1, 0, "alone"), (4, 41, 40, "x"), (4, 1, 0, "y")])
+    assert repeated_passages.remove_repeated_passages(documents(spark, [])).count() == 0
+
+
 def test_repeated_passages_refuse_windows_too_small_for_the_parse(spark):
     with pytest.raises(ValueError):
         repeated_passages.remove_repeated_passages(documents(spark, ["a"]), size=20)
