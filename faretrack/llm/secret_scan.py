@@ -33,6 +33,8 @@ LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # as many strings of either label.
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_STRINGS = 20000
+# So many random strings may go unnoticed.
+MISSED_SHARE = 0.005
 
 _CODES = np.full(128, 0, dtype=np.int64)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(1, len(ALPHABET) + 1)
@@ -63,11 +65,41 @@ def random_strings(count: int, seed: int = 7) -> list[str]:
     return ["".join(draw.choice(letters[i % len(letters)], size=draw.integers(20, 65))) for i in range(count)]
 
 
+def identifiers(words: list[str], count: int, seed: int = 11) -> list[str]:
+    """Strings labelled ordinary: names such as people make of words and numbers, for files, versions or functions."""
+    draw = np.random.default_rng(seed)
+    words = [word.lower() for word in words if word.isalpha()] or ["name"]
+
+    def number() -> str:
+        kind = draw.integers(4)
+        if kind == 0:
+            return f"{draw.integers(1990, 2040)}-{draw.integers(1, 13):02}-{draw.integers(1, 29):02}"
+        if kind == 1:
+            return str(draw.integers(1990, 2040))
+        return f"{'v' if kind == 2 else ''}{draw.integers(0, 10 ** int(draw.integers(1, 5)))}"
+
+    made = []
+    for _ in range(count):
+        parts = [words[i] for i in draw.integers(len(words), size=draw.integers(2, 6))]
+        style = draw.integers(4)
+        if style == 3:  # words run together, each with a capital letter
+            parts = [part.capitalize() for part in parts]
+        for _ in range(draw.integers(1, 3)):
+            at = draw.integers(len(parts))
+            # A number is a part of its own, or hangs on a word.
+            parts[at:at + 1] = [parts[at] + number()] if draw.integers(2) else [parts[at], number()]
+        made.append(("-", "_", "/", "")[style].join(parts))
+    return made
+
+
 def train_string_model(secrets: list[str], ordinary: list[str]) -> StringModel:
-    """Fit both models; the threshold lies above the score of every ordinary string held back."""
+    """Fit both models on four fifths of the strings, and set the threshold by the rest.
+
+    It is as high as MISSED_SHARE allows, since ordinary strings may come in words that the
+    model has never seen, and never below the score of an ordinary string.
+    """
     logs = []
-    held_back = ordinary[::5]
-    for strings in (secrets, [s for i, s in enumerate(ordinary) if i % 5]):
+    for strings in ([s for i, s in enumerate(secrets) if i % 5], [s for i, s in enumerate(ordinary) if i % 5]):
         counts = np.zeros(_SIZE ** 3)
         for string in strings:
             np.add.at(counts, _trigrams(string), 1)
@@ -77,12 +109,13 @@ def train_string_model(secrets: list[str], ordinary: list[str]) -> StringModel:
         triples = counts + 5 * (pairs / pairs.sum(axis=1, keepdims=True))[None]
         logs.append(np.log(triples / triples.sum(axis=2, keepdims=True)))
     model = StringModel((logs[0] - logs[1]).reshape(-1), 0.0)
-    highest = max((model.score(s) for s in held_back if len(s) >= 12), default=0.0)
-    return model._replace(threshold=max(0.25, highest))
+    highest = max((model.score(s) for s in ordinary[::5] if len(s) >= 20), default=0.0)
+    random_scores = [model.score(s) for s in secrets[::5]]
+    return model._replace(threshold=max(highest, float(np.quantile(random_scores, MISSED_SHARE)) if random_scores else 0.0))
 
 
 def learn_string_model(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> StringModel:
-    """Train on a bounded sample: values the patterns find and random strings, against ordinary words."""
+    """Train on a bounded sample: values the patterns find and random strings, against words and names made of them."""
     total = docs.count()
     share = min(1.0, SAMPLE_DOCUMENTS / max(total, 1))
     sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) < int(share * 1_000_003) + 1)
@@ -92,7 +125,7 @@ def learn_string_model(docs: DataFrame, text_col: str = "text", id_col: str = "d
     telling = re.compile(r"AKIA[A-Z0-9]{12,}|[0-9a-f]{32,}")
     secrets = [s for s in strings if telling.fullmatch(s)]
     ordinary = [s for s in strings if not re.search(r"\d", s)][:SAMPLE_STRINGS]
-    return train_string_model(secrets + random_strings(SAMPLE_STRINGS), ordinary)
+    return train_string_model(secrets + random_strings(SAMPLE_STRINGS), ordinary + identifiers(ordinary, SAMPLE_STRINGS))
 
 
 def find_secrets(text: str, model: StringModel) -> list[tuple[int, int, str]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faretrack.llm.decontamination import mark_benchmark_text
 from faretrack.llm.language_id import held_out, identify_languages, learn_languages
 from faretrack.llm.license_scan import scan_licenses
-from faretrack.llm.secret_scan import find_secrets, mask_secrets, scan_secrets, train_string_model, random_strings
+from faretrack.llm.secret_scan import find_secrets, learn_string_model, mask_secrets, scan_secrets, train_string_model, random_strings
 from faretrack.llm.token_counts import TokenCounter, count_tokens, tokenizer_file
 from tests.conftest import data_dir
 
@@ -112,6 +112,16 @@ def test_secrets_of_known_kinds_are_found_where_they_stand():
     assert find_secrets("internationallyinternationally documentation", model) == []
 
 
+def test_random_keys_are_found_and_names_with_numbers_are_not(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).select("doc_id", "text")
+    model = learn_string_model(docs)
+    names = ["release-notes-2024-11-30-draft", "docs/guide/chapter12/section3", "test_convolution_layer_forward_3d",
+             "src/main/java/com/example/Util2", "user_profile_image_1280x720"]
+    assert [name for name in names if find_secrets(name, model)] == []
+    keys = [key for key in random_strings(1000, seed=1) if re.search(r"\d", key) and re.search("[A-Za-z]", key)]
+    assert sum(bool(find_secrets(key, model)) for key in keys) > 0.97 * len(keys)
+
+
 def test_secrets_in_a_table_are_masked(spark):
     docs = documents(spark, [None, "", "my secret: abcdefghijk end", "plain words " * 50])
     assert [len(row.secrets) for row in scan_secrets(docs).orderBy("doc_id").collect()] == [0, 0, 1, 0]
