@@ -1,5 +1,11 @@
 """Wording by which common licences are stated: short statements, and notices put atop files."""
 
+# What is stated where the author grants no rights at all.
+NO_LICENSE = "all-rights-reserved"
+
+# A licence whose text is that of another one and a clause more: the clause is its wording below.
+ADDS_A_CLAUSE_TO = {"BSD-3-Clause": "BSD-2-Clause"}
+
 # (SPDX identifier, wording)
 NOTICES = (
     ("MIT", "Released under the MIT License"),
@@ -20,12 +26,15 @@ NOTICES = (
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the "
                          "GNU General Public License as published by the Free Software Foundation, either version 3 of "
                          "the License, or (at your option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    (NO_LICENSE, "All rights reserved"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from faretrack.llm.decontamination import mark_benchmark_text
 from faretrack.llm.language_id import held_out, identify_languages, learn_languages
+from faretrack.llm.license_notices import NOTICES
 from faretrack.llm.license_scan import scan_licenses
 from faretrack.llm.secret_scan import find_secrets, learn_string_model, mask_secrets, scan_secrets, train_string_model, random_strings
 from faretrack.llm.token_counts import TokenCounter, count_tokens, tokenizer_file
@@ -153,6 +154,34 @@ def test_languages_are_learned_from_labels_and_held_out_texts_are_told_apart(spa
     assert odd[3].lang_pred == "en" and 0 < odd[3].score <= 1
 
 
+def test_license_statements_equal_a_search_for_every_template(spark):
+    def words(text):
+        return WORD.findall(text.lower())
+
+    draw = random.Random(8)
+    bsd3 = [text for name, text in NOTICES if name.startswith("BSD")]
+    texts = [" ".join([bsd3[0], "some conditions of it", bsd3[1]]), bsd3[0], "x " * 50 + "ALL RIGHTS\n reserved.", "all rights", ""]
+    for _ in range(60):
+        parts = [" ".join(f"w{draw.randrange(99)}" for _ in range(draw.randint(5, 80))) for _ in range(3)]
+        name, text = draw.choice(NOTICES)
+        parts.insert(draw.randint(0, 3), text if draw.random() < 0.7 else " ".join(text.split()[:-4]))
+        texts.append(" ".join(parts))
+    for text, row in zip(texts, scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()):
+        own, contained = words(text), {}
+        for name, wording in NOTICES:
+            run = words(wording)
+            size = min(5, len(run))
+            wanted = {tuple(run[i:i + size]) for i in range(len(run) - size + 1)}
+            share = len(wanted & {tuple(own[i:i + size]) for i in range(len(own) - size + 1)}) / len(wanted)
+            if share >= 0.8:
+                contained[name] = max(contained.get(name, (0, 0)), (share * len(wanted), share))
+        if {"BSD-2-Clause", "BSD-3-Clause"} <= set(contained):
+            del contained["BSD-2-Clause"]
+        found = {match["license"] for match in row.license_matches}
+        # Each text has one statement; of wordings that are alike, the one that fits best is reported.
+        assert found == ({max(contained, key=contained.get)} if contained else set()), text
+
+
 def test_unlearned_languages_and_noise_are_rejected_and_short_clean_texts_stay(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).where("lang is not null")
     clean = docs.where(held_out()).withColumn("text", F.substring_index("text", " ", 12))
