@@ -189,11 +189,14 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                      pa.array(shares, pa.list_(pa.float32()))], names=["lang", "key", "buckets", "shares"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if found is not None and found.num_rows:
-            found = found.sort_by([("lang", "ascending"), ("key", "ascending")])
-            bags = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(found["buckets"], found["shares"])]
-            model = train_language_model(bags, found["lang"].to_pylist())
+        found = []
+        for batch in batches:
+            for lang, key, buckets, shares in zip(*batch.columns):
+                found.append((lang.as_py(), key.as_py(), buckets.values.to_numpy().astype(np.int16),
+                              shares.values.to_numpy().copy()))
+        if found:
+            found.sort(key=lambda row: (row[0] or "", row[1]))  # the same fit whatever the order of rows
+            model = train_language_model([row[2:] for row in found], [row[0] for row in found])
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))])], names=["model"])
 
     rows = sample.select("lang", "text").mapInArrow(read, "lang string, key long, buckets array<int>, shares array<float>")
