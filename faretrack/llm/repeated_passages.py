@@ -107,16 +107,16 @@ def signs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found, np.repeat(np.arange(len(first)), symbols.lengths)
 
 
-def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _repeated(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     """Rows whose key another row has too. Rows pass one by one, so a frequent key needs no memory."""
-    same = Window.partitionBy(*keys).orderBy("owner")
+    same = Window.partitionBy(*keys).orderBy(text)
     return (rows.withColumn("before", F.lag(F.lit(True)).over(same)).withColumn("after", F.lead(F.lit(True)).over(same))
             .where("before or after").drop("before", "after"))
 
 
-def _by_text(rows: DataFrame, key: str) -> DataFrame:
+def _by_text(rows: DataFrame, text: str, key: str) -> DataFrame:
     """The keys of each text as one array; it is no longer than the text."""
-    return rows.groupBy("owner").agg(F.collect_set(key).alias("keys"))
+    return rows.groupBy(text).agg(F.collect_set(key).alias("keys"))
 
 
 def _known(values: np.ndarray, part: pa.Array) -> np.ndarray:
@@ -141,6 +141,8 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     # Rows are known by id and text, as ids may be missing or repeated; rows alike in both fare alike.
     owner = F.unhex(F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit(" "), text)))
     texts = docs.select(owner.alias("owner"), text.alias("text"), F.col(id_col).alias("id"))
+    # For signs a short name of the text will do: if two texts share one, more windows are compared, no more.
+    signed = docs.select(F.xxhash64(id_col, text).alias("near"), text.alias("text"), owner.alias("owner"))
 
     def emit_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,11 +154,11 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
                 used = np.flatnonzero(found)
                 texts_of = words.owners()[starts[used]] + row
                 yield pa.RecordBatch.from_arrays(
-                    [owners.take(pa.array(texts_of)), pa.array(found[used].view(np.int64))], names=["owner", "sign"])
+                    [owners.take(pa.array(texts_of)), pa.array(found[used].view(np.int64))], names=["near", "sign"])
 
     def emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, keys = batch.column(0), batch.column(3)
+            owners, keys = batch.column(2), batch.column(3)
             for row, end, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets)
                 found, over = signs(words, size)
@@ -167,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
                 if not len(first):
                     continue
                 yield pa.RecordBatch.from_arrays(
-                    [owners.take(pa.array(text + row)), pa.array(first - words.bounds[text]),
+                    [owners.take(pa.array(text + row)), pa.array((first - words.bounds[text]).astype(np.int32)),
                      pa.array(windows.hashes[likely].view(np.int64)),
                      pa.array(window_checks(data, words, first, size).view(np.int64))],
                     names=["owner", "at", "window", "check"])
@@ -191,11 +193,11 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
 
     id_type = docs.schema[id_col].dataType.simpleString()
     result = StructType.fromDDL(f"id {id_type}, n_words long, n_removed long, kept_text string")
-    found = texts.select("owner", "text").mapInArrow(emit_signs, "owner binary, sign long")
-    shared_signs = _by_text(_repeated(found, ["sign"]), "sign")
-    windows = texts.join(shared_signs, "owner", "left").mapInArrow(
-        emit_windows, "owner binary, at long, window long, check long")
-    shared_windows = _by_text(_repeated(windows, ["window", "check"]), "at")
+    found = signed.select("near", "text").mapInArrow(emit_signs, "near long, sign long")
+    shared_signs = _by_text(_repeated(found, ["sign"], "near"), "near", "sign")
+    windows = signed.join(shared_signs, "near", "left").mapInArrow(
+        emit_windows, "owner binary, at int, window long, check long")
+    shared_windows = _by_text(_repeated(windows, ["window", "check"], "owner"), "owner", "at")
     return texts.join(shared_windows, "owner", "left").mapInArrow(cut, result).withColumnRenamed("id", id_col)
 
 
