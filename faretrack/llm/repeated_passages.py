@@ -19,8 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,16 +106,16 @@ def signs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found, np.repeat(np.arange(len(first)), symbols.lengths)
 
 
-def _repeated(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
+def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key another row has too. Rows pass one by one, so a frequent key needs no memory."""
-    same = Window.partitionBy(*keys).orderBy(text)
+    same = Window.partitionBy(*keys).orderBy("owner")
     return (rows.withColumn("before", F.lag(F.lit(True)).over(same)).withColumn("after", F.lead(F.lit(True)).over(same))
             .where("before or after").drop("before", "after"))
 
 
-def _by_text(rows: DataFrame, text: str, key: str) -> DataFrame:
+def _by_text(rows: DataFrame, key: Column) -> DataFrame:
     """The keys of each text as one array; it is no longer than the text."""
-    return rows.groupBy(text).agg(F.collect_set(key).alias("keys"))
+    return rows.groupBy("owner").agg(F.collect_set(key).alias("keys"))
 
 
 def _known(values: np.ndarray, part: pa.Array) -> np.ndarray:
@@ -138,11 +137,10 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     if sum(limit for _, limit in ROUNDS) > (size - 1) // 2:
         raise ValueError("the rounds of the parse need windows of at least 35 words")
     text = text_or_empty(text_col)
-    # Rows are known by id and text, as ids may be missing or repeated; rows alike in both fare alike.
-    owner = F.unhex(F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit(" "), text)))
-    texts = docs.select(owner.alias("owner"), text.alias("text"), F.col(id_col).alias("id"))
-    # For signs a short name of the text will do: if two texts share one, more windows are compared, no more.
-    signed = docs.select(F.xxhash64(id_col, text).alias("near"), text.alias("text"), owner.alias("owner"))
+    # Texts may share a name, as ids may be missing or repeated. Each then gets what was found
+    # for the other too, which does no harm: all of it stands more than once in the corpus.
+    name = F.coalesce(F.col(id_col).try_cast("long"), F.xxhash64(id_col, text))
+    texts = docs.select(name.alias("owner"), text.alias("text"), F.col(id_col).alias("id"))
 
     def emit_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,35 +152,33 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
                 used = np.flatnonzero(found)
                 texts_of = words.owners()[starts[used]] + row
                 yield pa.RecordBatch.from_arrays(
-                    [owners.take(pa.array(texts_of)), pa.array(found[used].view(np.int64))], names=["near", "sign"])
+                    [owners.take(pa.array(texts_of)), pa.array(found[used].view(np.int64))], names=["owner", "sign"])
 
     def emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, keys = batch.column(2), batch.column(3)
+            owners, keys = batch.column(0), batch.column(3)
             for row, end, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets)
                 found, over = signs(words, size)
                 shared = _known(found, keys.slice(row, end - row))
                 windows = word_windows(words, size, short=False)
                 likely = shared[over[windows.first + size // 2]]
-                first, text = windows.first[likely], windows.owner[likely]
-                if not len(first):
-                    continue
+                checks = window_checks(data, words, windows.first[likely], size)
                 yield pa.RecordBatch.from_arrays(
-                    [owners.take(pa.array(text + row)), pa.array((first - words.bounds[text]).astype(np.int32)),
-                     pa.array(windows.hashes[likely].view(np.int64)),
-                     pa.array(window_checks(data, words, first, size).view(np.int64))],
-                    names=["owner", "at", "window", "check"])
+                    [owners.take(pa.array(windows.owner[likely] + row)),
+                     pa.array(windows.hashes[likely].view(np.int64)), pa.array(checks.view(np.int64))],
+                    names=["owner", "window", "check"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places = batch.column(2), batch.column(3)
+            ids, keys = batch.column(2), batch.column(3)
             for row, end, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets)
-                found = places.slice(row, end - row)
-                first = (words.bounds[pc.list_parent_indices(found).to_numpy()] + pc.list_flatten(found).to_numpy())
+                windows = word_windows(words, size, short=False)
+                both = windows.hashes ^ window_checks(data, words, windows.first, size)
+                first = windows.first[_known(both, keys.slice(row, end - row))]
                 change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-                change[first] += 1  # places are distinct, so are their ends
+                change[first] += 1
                 change[first + size] -= 1
                 kept = np.cumsum(change)[:-1] == 0
                 counts = np.diff(words.bounds)
@@ -193,11 +189,10 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
 
     id_type = docs.schema[id_col].dataType.simpleString()
     result = StructType.fromDDL(f"id {id_type}, n_words long, n_removed long, kept_text string")
-    found = signed.select("near", "text").mapInArrow(emit_signs, "near long, sign long")
-    shared_signs = _by_text(_repeated(found, ["sign"], "near"), "near", "sign")
-    windows = signed.join(shared_signs, "near", "left").mapInArrow(
-        emit_windows, "owner binary, at int, window long, check long")
-    shared_windows = _by_text(_repeated(windows, ["window", "check"], "owner"), "owner", "at")
+    found = texts.select("owner", "text").mapInArrow(emit_signs, "owner long, sign long")
+    shared_signs = _by_text(_repeated(found, ["sign"]), F.col("sign"))
+    windows = texts.join(shared_signs, "owner", "left").mapInArrow(emit_windows, "owner long, window long, check long")
+    shared_windows = _by_text(_repeated(windows, ["window", "check"]), F.col("window").bitwiseXOR(F.col("check")))
     return texts.join(shared_windows, "owner", "left").mapInArrow(cut, result).withColumnRenamed("id", id_col)
 
 
