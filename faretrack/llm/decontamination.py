@@ -8,23 +8,27 @@ counts as contaminated once marked words make up a set share of it.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrack.llm.tables import with_text_columns
+from faretrack.llm.tables import with_text_columns, written
 from faretrack.llm.textarrays import Words, find_words, range_hashes, text_slices
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many is marked.
 COVERAGE_PARTS = 20
-# Items are put into automatons of about this many words, each small enough to send to
-# every executor; a larger benchmark takes more than one pass over a document.
-AUTOMATON_WORDS = 200_000
+# Items are put into automatons of about this many characters, each small enough for one task.
+# Documents go through the automatons of a larger benchmark one after the other.
+AUTOMATON_CHARACTERS = 1_000_000
 
 # Words are runs of ASCII letters and digits and of all characters outside ASCII.
 IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
@@ -60,6 +64,13 @@ class BenchmarkAutomaton:
         data = np.frombuffer(spelled, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
         self.known = np.sort(range_hashes(data, starts[:len(ends)], ends))
 
+    @classmethod
+    def restored(cls, parts: dict) -> BenchmarkAutomaton:
+        """An automaton from the attributes of one built before."""
+        automaton = cls.__new__(cls)
+        vars(automaton).update(parts)
+        return automaton
+
     def _extend(self, last: int, word: int) -> int:
         following = self.next[last].get(word)
         if following is not None:
@@ -158,15 +169,18 @@ def _known_runs(words: Words, known: np.ndarray, shortest: int) -> np.ndarray:
     return runs[inside[runs[:, 0]] & (runs[:, 1] - runs[:, 0] >= shortest)]
 
 
-def _mark(texts: pa.Array, automatons: list[BenchmarkAutomaton]) -> list[list]:
-    """Per text: number of words, marked spans of words, their bytes, and the items found."""
+def _mark(texts: pa.Array, files: list[str]) -> list[list]:
+    """Per text: number of words, marked spans of words, their bytes, and the items found.
+
+    One automaton after the other is taken from ``files``.
+    """
     counts, spans, places, items = [], [], [], []
     for _, _, data, offsets in text_slices(texts):
         data = LOWER[data]
         words = find_words(data, offsets, IN_WORD)
         found_spans: dict[int, list] = defaultdict(list)
         found_items: dict[int, set] = defaultdict(set)
-        for automaton in automatons:
+        for automaton in (automaton for file in files for automaton in _automatons_in(file)):
             runs = _known_runs(words, automaton.known, automaton.shortest) if len(words.hashes) else []
             for first, end in runs:
                 spelled = [data[a:b].tobytes() for a, b in zip(words.starts[first:end], words.ends[first:end])]
@@ -200,23 +214,40 @@ def _without(text: str | None, places: list[tuple[int, int]]) -> str | None:
     return b"".join([*kept, data[at:]]).decode("utf-8")
 
 
-def benchmark_automatons(benchmark: DataFrame, window: int = WINDOW_WORDS) -> Iterator[BenchmarkAutomaton]:
-    """Automatons of all items, each of a bounded number of words."""
-    items, size = [], 0
-    rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    for item, text in rows.toLocalIterator():
-        words = _item_words(text)
-        items.append((item, words))
-        size += len(words)
-        if size >= AUTOMATON_WORDS:
-            yield BenchmarkAutomaton(items, window)
-            items, size = [], 0
-    if items:
-        yield BenchmarkAutomaton(items, window)
+def build_automatons(benchmark: DataFrame, window: int = WINDOW_WORDS,
+                     characters: int = AUTOMATON_CHARACTERS) -> list[str]:
+    """Build automatons of all items in tasks, and give every executor their files; returns the files' names.
+
+    The automatons go from the tasks to the shared checkpoint folder and from there to the
+    executors' disks. The driver sees only the names.
+    """
+    items = benchmark.where("item_id is not null and text is not null").select(
+        F.col("item_id").cast("string").alias("item"), "text")
+    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    grouped = items.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(size // characters + 1)))
+
+    def build(rows: pa.Table) -> pa.Table:
+        pairs = sorted(set(zip(rows["item"].to_pylist(), rows["text"].to_pylist())))
+        automaton = BenchmarkAutomaton([(item, _item_words(text)) for item, text in pairs], window)
+        return pa.table({"automaton": pa.array([pickle.dumps(vars(automaton))], pa.binary())})
+
+    built = written(grouped.groupBy("part").applyInArrow(build, "automaton binary"), "automatons", maxRecordsPerFile=1)
+    paths = sorted(built.inputFiles())
+    for path in paths:
+        benchmark.sparkSession.sparkContext.addFile(path)
+    return [path.rsplit("/", 1)[1] for path in paths]
+
+
+# A worker keeps the automatons it used last, so that a usual benchmark is read once.
+@lru_cache(maxsize=2)
+def _automatons_in(file: str) -> list[BenchmarkAutomaton]:
+    column = pq.ParquetFile(SparkFiles.get(file)).read(["automaton"])["automaton"]
+    return [BenchmarkAutomaton.restored(pickle.loads(value.as_buffer())) for chunk in column.chunks for value in chunk]
 
 
 def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW_WORDS,
-                        coverage_parts: int = COVERAGE_PARTS, with_clean_text: bool = False) -> DataFrame:
+                        coverage_parts: int = COVERAGE_PARTS, with_clean_text: bool = False,
+                        automaton_characters: int = AUTOMATON_CHARACTERS) -> DataFrame:
     """``docs`` plus what of each text the benchmark has too.
 
     Added: n_words; marked_spans (first and end word of passages found); n_hit, the words in
@@ -225,11 +256,10 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     whole. Null or wordless texts have no words and are clean. Items without an id or text
     take no part; repeated items count once. A document row gets its own result each time.
     """
-    spark = docs.sparkSession
-    shared = [spark.sparkContext.broadcast(automaton) for automaton in benchmark_automatons(benchmark, window)]
+    files = build_automatons(benchmark, window, automaton_characters)
 
     def compute(texts: pa.Array) -> list:
-        counts, spans, places, items = _mark(texts, [automaton.value for automaton in shared])
+        counts, spans, places, items = _mark(texts, files)
         hits = [sum(s["end"] - s["first"] for s in found) for found in spans]
         judged = [0 < hit and hit * coverage_parts >= count for hit, count in zip(hits, counts)]
         marked = [counts, hits, spans, items, judged]

@@ -45,15 +45,15 @@ def with_text_columns(docs: DataFrame, text_col: str, added: str,
     return kept.mapInArrow(run, out_schema)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
+def written(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """Write a table to the shared checkpoint folder, with these Parquet options, and read it back.
 
     Later steps start from the files, so neither a lost executor nor a second use runs
     the work before them again.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/corpus/{name}-{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -41,7 +41,8 @@ def plain_marks(text, items):
     return len(words), len(hit), sorted(found)
 
 
-def test_benchmark_text_is_marked_as_by_comparing_all_windows(spark):
+@pytest.mark.parametrize("characters", [100, 1_000_000])  # many automatons, and one for all items
+def test_benchmark_text_is_marked_as_by_comparing_all_windows(spark, characters):
     draw = random.Random(5)
 
     def words(count):
@@ -52,7 +53,9 @@ def test_benchmark_text_is_marked_as_by_comparing_all_windows(spark):
     texts = [None, "", "...", "ONE two three", "one two", words(400), "x" * 9]
     texts += [f"{words(20)} {draw.choice(items[:9])[1]} zz {words(9)}" for _ in range(15)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for row in mark_benchmark_text(documents(spark, texts), benchmark, with_clean_text=True).collect():
+    marked = mark_benchmark_text(documents(spark, texts), benchmark, with_clean_text=True,
+                                 automaton_characters=characters)
+    for row in marked.collect():
         count, hit, found = plain_marks(row.text, items)
         assert (row.n_words, row.n_hit, row.found_items) == (count, hit, found)
         assert row.contaminated == (hit > 0 and 20 * hit >= count)
