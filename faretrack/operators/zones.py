@@ -2,12 +2,12 @@
 
 Two fitting methods:
 
-* ``fit_best_zones`` groups a small dimension table, such as the pickup points,
-  into k non-empty groups with the lowest within-group sum of squared distances
-  it can find. Spark spreads many seeded starts over tasks. Each is improved until
-  no reassignment and no move of a single point helps, and the best one wins. The
-  table has to fit into the driver and each task; that it is the optimum is tested,
-  not proven. For positions of rides use the other method.
+* ``fit_best_zones`` groups a table of points, such as the pickup points, into k
+  non-empty groups with the lowest within-group sum of squared distances it can
+  find. Many seeded starts are improved side by side, by aggregates over the points,
+  until no reassignment and no move of a single point helps; the best one wins. That
+  it is the optimum is tested on small tables, not proven. Each step computes the distances
+  to the centroids of all starts, so for positions of rides use the other method.
 * ``fit_lloyd_zones`` fits k-means on any number of ride positions with MLlib
   (k-means|| seeding, several restarts) and then runs Lloyd steps as DataFrame
   aggregates until every centroid is the mean of the points nearest to it.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,8 @@ from pyspark.sql import types as T
 
 from faretrack.functions.partitioning import spread
 
-# Starts of the search for the best grouping of the pickup points.
-SEARCH_STARTS = 400
+# Starts of the search for the best grouping of a point table.
+SEARCH_STARTS = 100
 
 
 @dataclass(frozen=True)
@@ -108,87 +109,165 @@ def standardization(points: DataFrame, lat: str = "lat", lon: str = "lon") -> tu
 
 # --- best grouping of a point table ----------------------------------------------------
 
+# What a step sums up for each start and zone: weight, weighted position, points, position.
+_SUMS = ("w", "wx", "wy", "n", "nx", "ny")
+_STEP_SCHEMA = ("k int, start int, zone int, w double, wx double, wy double, n double, nx double, ny double, "
+                "cost double, far struct<away:double,x:double,y:double>, "
+                "move struct<gain:double,x:double,y:double,w:double,source:int,target:int>")
+# Distances that a task holds at once.
+_BLOCK = 1 << 20
 
-def _centers(x, y, w, labels, k):
-    """Weight and weighted mean of each group; a group without weight takes its plain mean."""
-    weight = np.bincount(labels, weights=w, minlength=k)
-    use = np.where(weight[labels] > 0, w, 1.0)
-    total = np.bincount(labels, weights=use, minlength=k)
-    return weight, np.bincount(labels, weights=use * x, minlength=k) / total, np.bincount(labels, weights=use * y, minlength=k) / total
-
-
-def _settled_grouping(x, y, w, k, seed):
-    """A grouping that no reassignment to the nearest centre and no move of one point improves."""
-    n, draw = len(x), np.random.default_rng(seed)
-    chosen = [int(draw.integers(n))]
-    while len(chosen) < k:
-        near = np.min([(x - x[c]) ** 2 + (y - y[c]) ** 2 for c in chosen], axis=0) + 1e-12
-        near[chosen] = 0
-        chosen.append(int(draw.choice(n, p=near / near.sum())))
-    labels = np.argmin([(x - x[c]) ** 2 + (y - y[c]) ** 2 for c in chosen], axis=0)
-    labels[chosen] = np.arange(k)
-    rows = np.arange(n)
-    while True:
-        weight, cx, cy = _centers(x, y, w, labels, k)
-        apart = (x[:, None] - cx) ** 2 + (y[:, None] - cy) ** 2
-        nearest = np.argmin(apart, axis=1)
-        if len(np.unique(nearest)) == k and (w * (apart[rows, labels] - apart[rows, nearest])).sum() > 1e-12:
-            labels = nearest
-            continue
-        # What the cost loses when a point leaves its group, and gains when it joins another.
-        own = weight[labels]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            leaving = np.nan_to_num(own * w / (own - w) * apart[rows, labels], nan=0.0, posinf=0.0)
-            joining = np.nan_to_num(weight * w[:, None] / (weight + w[:, None]) * apart, nan=0.0)
-        joining[rows, labels] = np.inf
-        gain = np.where(np.bincount(labels, minlength=k)[labels] > 1, leaving - joining.min(axis=1), -np.inf)
-        best = int(np.argmax(gain))
-        if not gain[best] > 1e-12:
-            return float((w * apart[rows, labels]).sum()), labels
-        labels = labels.copy()
-        labels[best] = int(np.argmin(joining[best]))
-
-
-def best_partition(spark: SparkSession, x, y, w, k: int) -> list[int]:
-    """Labels (0..k-1) of the lowest-cost grouping of the points into k non-empty groups.
-
-    Many seeded starts are improved until they settle, spread over the cluster; the best
-    one wins. The method is the same for every number of points.
-    """
-    n = len(x)
-    if not 1 <= k <= n:
-        raise ValueError(f"k must be between 1 and the number of points ({n}), got {k}")
-    x, y, w = (np.asarray(values, dtype=float) for values in (x, y, w))
 
-    def run(batches):
-        import pandas as pd
+@dataclass
+class _Starts:
+    """Centroids of many searches for k zones (starts x k x 2), and the weight of each zone."""
 
-        for batch in batches:
-            for seed in batch["id"]:
-                cost, labels = _settled_grouping(x, y, w, k, int(seed))
-                names = {label: i for i, label in enumerate(dict.fromkeys(labels.tolist()))}
-                yield pd.DataFrame({"cost": [round(cost, 10)], "labels": [[names[label] for label in labels.tolist()]]})
+    centers: np.ndarray
+    weight: np.ndarray
 
-    found = spark.range(SEARCH_STARTS).mapInPandas(run, "cost double, labels array<int>")
-    return list(found.agg(F.min(F.struct("cost", "labels")).alias("best")).first().best.labels)
 
+def _block_sums(points: np.ndarray, starts: _Starts):
+    """Sums per start and zone over some points (x, y, weight), and the best move of one of them per start.
 
-@dataclass(frozen=True)
-class ZoneFit:
-    """A fit of a point table: the model, each point's zone, and its scores."""
+    Moving a point from its zone to another also shifts both centroids. That can lower the cost even if
+    the point is nearest to its own centroid now; it is nearest to the new one afterwards.
+    """
+    x, y, w = points.T
+    count, k, _ = starts.centers.shape
+    apart = ((x[None, :, None] - starts.centers[:, None, :, 0]) ** 2
+             + (y[None, :, None] - starts.centers[:, None, :, 1]) ** 2)
+    zone = apart.argmin(axis=2)
+    near = np.take_along_axis(apart, zone[:, :, None], axis=2)[:, :, 0]
+    place = (zone + np.arange(count)[:, None] * k).ravel()
+    sums = np.stack([np.bincount(place, np.tile(values, count), count * k).reshape(count, k)
+                     for values in (w, w * x, w * y, np.ones_like(w), x, y)], axis=2)
+    own = np.take_along_axis(starts.weight, zone, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        leaving = np.where(own > w, own * w / (own - w) * near, 0.0)
+        joined = starts.weight[:, None, :] * w[None, :, None]
+        joining = np.where(joined > 0, joined / (starts.weight[:, None, :] + w[None, :, None]) * apart, 0.0)
+    np.put_along_axis(joining, zone[:, :, None], np.inf, axis=2)
+    gain = leaving - joining.min(axis=2)
+    return sums, (near * w).sum(axis=1), near, gain, zone, joining
+
+
+def _step(points: DataFrame, searches: dict[int, _Starts]) -> list:
+    """One pass over the points for all starts of all k; returns a row per start and used zone."""
 
-    model: ZoneModel
-    cluster_ids: tuple[int, ...]
-    mean_squared_distance: float
-    davies_bouldin_index: float | None
+    def run(batches):
+        import pandas as pd
 
+        for batch in batches:
+            values = batch.to_numpy(dtype=float)
+            for k, starts in searches.items():
+                size = max(1, _BLOCK // (len(starts.centers) * k))
+                for at in range(0, len(values), size):
+                    part = values[at:at + size]
+                    sums, cost, near, gain, zone, joining = _block_sums(part, starts)
+                    far, best = near.argmax(axis=1), gain.argmax(axis=1)
+                    rows = []
+                    for start in range(len(starts.centers)):
+                        f, m = far[start], best[start]
+                        stray = {"away": near[start, f], "x": part[f, 0], "y": part[f, 1]}
+                        move = {"gain": gain[start, m], "x": part[m, 0], "y": part[m, 1], "w": part[m, 2],
+                                "source": int(zone[start, m]), "target": int(joining[start, m].argmin())}
+                        rows += [(k, start, j, *sums[start, j], cost[start] if i == 0 else 0.0, stray, move)
+                                 for i, j in enumerate(np.flatnonzero(sums[start, :, 3]))]
+                    yield pd.DataFrame(rows, columns=["k", "start", "zone", *_SUMS, "cost", "far", "move"])
+
+    return (points.mapInPandas(run, _STEP_SCHEMA).groupBy("k", "start", "zone")
+            .agg(*[F.sum(name).alias(name) for name in (*_SUMS, "cost")], F.max("far").alias("far"),
+                 F.max("move").alias("move")).collect())
+
+
+def _seeded(points: DataFrame, ks, count: int) -> dict[int, _Starts]:
+    """First centroids: each start deals the points to k places by a hash and takes one point of each.
+
+    An empty place starts far outside; the first step gives it a point that is far from all centroids.
+    """
+    found = {k: _Starts(np.full((count, k, 2), 1e6), np.zeros((count, k))) for k in ks}
 
-def _scores(px, py, labels, centers):
-    k = len(centers)
-    d = np.array([math.dist((px[i], py[i]), centers[labels[i]]) for i in range(len(px))])
-    msd = float(np.mean(d ** 2))
-    spread = [float(np.mean(d[np.asarray(labels) == c])) for c in range(k)]
-    return msd, davies_bouldin(spread, centers)
+    def run(batches):
+        import pandas as pd
+
+        for batch in batches:
+            values = batch.to_numpy(dtype=float)
+            keys = np.ascontiguousarray(values[:, :2] + 0.0).view(np.uint64)
+            for k in ks:
+                for start in range(count):
+                    draw = (keys[:, 0] * np.uint64(0x9E3779B97F4A7C15) + keys[:, 1]) ^ np.uint64(start * k + 1)
+                    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+                        draw = (draw ^ (draw >> np.uint64(29))) * np.uint64(factor)
+                    draw >>= np.uint64(11)
+                    rows = pd.DataFrame({"k": k, "start": start, "zone": (draw % np.uint64(k)).astype(int),
+                                         "draw": draw.astype(np.int64), "x": values[:, 0], "y": values[:, 1]})
+                    yield rows.sort_values("draw").drop_duplicates("zone")
+
+    drawn = points.mapInPandas(run, "k int, start int, zone int, draw long, x double, y double")
+    for row in drawn.groupBy("k", "start", "zone").agg(F.min(F.struct("draw", "x", "y")).alias("point")).collect():
+        found[row.k].centers[row.start, row.zone] = row.point.x, row.point.y
+    return found
+
+
+def _improved(starts: _Starts, start: int, rows: list) -> bool:
+    """Move the centroids of one start by what a pass over the points found; False once it is settled."""
+    old = starts.centers[start].copy()
+    centers, weight = starts.centers[start], starts.weight[start]
+    weight[:] = 0
+    stray = max(row.far for row in rows)
+    used = {row.zone for row in rows}
+    for row in rows:
+        weight[row.zone] = row.w
+        centers[row.zone] = (row.wx / row.w, row.wy / row.w) if row.w > 0 else (row.nx / row.n, row.ny / row.n)
+    empty = [zone for zone in range(len(centers)) if zone not in used]
+    if empty:
+        if stray.away == 0:
+            raise ValueError(f"{len(centers)} zones need points at as many different places")
+        centers[empty[0]] = stray.x, stray.y
+        return True
+    if np.abs(centers - old).max() > 1e-9:
+        return True
+    move = max(row.move for row in rows)
+    if not move.gain > 1e-10:
+        return False
+    for zone, sign in ((move.source, -1), (move.target, 1)):
+        weight[zone] += sign * move.w
+        centers[zone] += sign * move.w / weight[zone] * (np.array([move.x, move.y]) - centers[zone])
+    return True
+
+
+def search_centers(points: DataFrame, ks, starts: int = SEARCH_STARTS) -> dict[int, list[tuple[float, float]]]:
+    """For each k, the centroids with the lowest cost found for the points (columns x, y and w).
+
+    Many seeded starts are improved side by side. Each step is one pass over the points with partial
+    sums per task: zones take the mean of the points nearest to them, and once that changes nothing,
+    the single point moves whose change of zone helps most. The driver holds the centroids of all starts,
+    never the points. Points at fewer than k different places are an error.
+    """
+    points = points.select("x", "y", "w").persist()
+    try:
+        active = _seeded(points, ks, starts)
+        best: dict[int, tuple] = {}
+        while active:
+            found: dict[tuple[int, int], list] = {}
+            for row in _step(points, active):
+                found.setdefault((row.k, row.start), []).append(row)
+            remaining = {}
+            for k, group in active.items():
+                going = []
+                for start in range(len(group.centers)):
+                    rows = found.get((k, start), [])
+                    if rows and _improved(group, start, rows):
+                        going.append(start)
+                    elif rows:
+                        settled = (round(sum(row.cost for row in rows), 9), sorted(map(tuple, group.centers[start].tolist())))
+                        best[k] = min(best.get(k, settled), settled)
+                if going:
+                    remaining[k] = _Starts(group.centers[going], group.weight[going])
+            active = remaining
+        return {k: centers for k, (_, centers) in best.items()}
+    finally:
+        points.unpersist()
 
 
 def davies_bouldin(spread, centers) -> float | None:
@@ -203,60 +282,34 @@ def davies_bouldin(spread, centers) -> float | None:
     return float(np.mean(worst))
 
 
-def fit_best_zones(points: DataFrame, k: int, weights: str | None = None,
-                    name: str = "location_name", lat: str = "lat", lon: str = "lon") -> tuple[ZoneFit, list]:
-    """Best zones found for a small point table, numbered by mean latitude then longitude.
+def fit_best_zones(points: DataFrame, ks, weights: str | None = None, lat: str = "lat",
+                   lon: str = "lon") -> dict[int, ZoneModel]:
+    """For each k, the best zones found for a point table, numbered by mean latitude then longitude.
 
-    Points are standardised by their unweighted mean and sample standard
-    deviation. With ``weights``, the cost and the zone means are weighted; a
-    zone whose points all weigh 0 takes its unweighted mean.
-    Returns the fit and the point names in the order of ``cluster_ids``.
+    Points are standardised by their unweighted mean and sample standard deviation. With
+    ``weights``, the cost and the zone means are weighted; a zone whose points all weigh 0
+    takes its unweighted mean. Points without a position take no part.
     """
-    spark = points.sparkSession
-    mean, scale = standardization(points, lat, lon)
-    cols = [name, lat, lon] + ([weights] if weights else [])
-    rows = sorted(points.select(*cols).collect(), key=lambda r: (r[0] is None, r[0]))
-    px = [(r[1] - mean[0]) / scale[0] for r in rows]
-    py = [(r[2] - mean[1]) / scale[1] for r in rows]
-    pw = [float(r[3] or 0) for r in rows] if weights else [1.0] * len(rows)
-    labels = best_partition(spark, px, py, pw, k)
-    centers = []
-    for c in range(k):
-        idx = [i for i, lab in enumerate(labels) if lab == c]
-        wsum = sum(pw[i] for i in idx)
-        if wsum > 0:
-            centers.append((sum(pw[i] * px[i] for i in idx) / wsum, sum(pw[i] * py[i] for i in idx) / wsum))
-        else:
-            centers.append((float(np.mean([px[i] for i in idx])), float(np.mean([py[i] for i in idx]))))
-    order = sorted(range(k), key=lambda c: (centers[c][0], centers[c][1]))
-    renumber = {old: new for new, old in enumerate(order)}
-    new_labels = [renumber[lab] for lab in labels]
-    new_centers = tuple(centers[old] for old in order)
-    msd, dbi = _scores(px, py, new_labels, new_centers)
-    model = ZoneModel(mean, scale, new_centers)
-    fit = ZoneFit(model, tuple(lab + 1 for lab in new_labels), msd, dbi)
-    return fit, [r[0] for r in rows]
-
-
-def zoned_points(points: DataFrame, k: int, name: str = "location_name") -> tuple[DataFrame, ZoneModel]:
-    """Each point with the id of its zone (a broadcast lookup on the point name)."""
-    fit, names = fit_best_zones(points, k, name=name)
-    spark = points.sparkSession
-    ids = spark.createDataFrame(list(zip(names, fit.cluster_ids)), f"`_name` string, cluster_id int")
-    out = points.join(F.broadcast(ids), points[name].eqNullSafe(ids["_name"]), "left").drop("_name")
-    return out, fit.model
+    placed = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
+    mean, scale = standardization(placed, lat, lon)
+    weight = F.coalesce(F.col(weights).cast("double"), F.lit(0.0)) if weights else F.lit(1.0)
+    scaled = placed.select(((F.col(lat) - mean[0]) / scale[0]).alias("x"), ((F.col(lon) - mean[1]) / scale[1]).alias("y"),
+                           weight.alias("w"))
+    return {k: ZoneModel(mean, scale, tuple(centers)) for k, centers in search_centers(scaled, ks).items()}
+
+
+def zoned_points(points: DataFrame, k: int, weights: str | None = None) -> tuple[DataFrame, ZoneModel]:
+    """Each point with the id of its zone, and the zones."""
+    model = fit_best_zones(points, [k], weights)[k]
+    return assign_positions(points, model, "lat", "lon"), model
 
 
 def sweep_zone_counts(points: DataFrame, ks=(3, 4, 5, 6, 7)) -> DataFrame:
     """Best fit found and its scores for each k, one row per k ordered by k as a number."""
-    spark = points.sparkSession
-    rows = []
-    for k in ks:
-        fit, _ = fit_best_zones(points, k)
-        rows.append((k, f"k={k}", fit.davies_bouldin_index, fit.mean_squared_distance))
-    df = spark.createDataFrame(rows, "k int, model_name string, davies_bouldin_index double, "
-                                     "mean_squared_distance double")
-    return df.orderBy("k").drop("k")
+    scored = [evaluate_positions(points, model, "lat", "lon").select(
+        F.lit(k).alias("k"), F.lit(f"k={k}").alias("model_name"), "davies_bouldin_index", "mean_squared_distance")
+        for k, model in fit_best_zones(points, ks).items()]
+    return reduce(DataFrame.unionByName, scored).orderBy("k").drop("k")
 
 
 # --- scoring and assignment of ride positions -------------------------------------------
@@ -357,8 +410,8 @@ def zone_summary(positions: DataFrame, model: ZoneModel, lat: str = "latitude",
                     F.coalesce("rides", F.lit(0)).cast("long").alias("rides")))
 
 
-def seed_stability(points: DataFrame, k: int, seeds=tuple(range(1, 6)), name: str = "location_name",
-                   lat: str = "lat", lon: str = "lon") -> DataFrame:
+def seed_stability(points: DataFrame, k: int, seeds=tuple(range(1, 6)), lat: str = "lat",
+                   lon: str = "lon") -> DataFrame:
     """How seeded MLlib k-means fits of a small point table compare with the best one found.
 
     One row per seed: the fit's within-zone sum of squares in standardised
@@ -370,29 +423,22 @@ def seed_stability(points: DataFrame, k: int, seeds=tuple(range(1, 6)), name: st
     from pyspark.ml.feature import VectorAssembler
 
     spark = points.sparkSession
-    fit, names = fit_best_zones(points, k, name=name, lat=lat, lon=lon)
-    mean, scale = fit.model.mean, fit.model.scale
-    optimum = fit.mean_squared_distance * len(names)
-    best_groups = _groups(names, fit.cluster_ids)
-    std = points.select(name, ((F.col(lat) - mean[0]) / scale[0]).alias("x"),
-                        ((F.col(lon) - mean[1]) / scale[1]).alias("y"))
+    best = fit_best_zones(points, [k], lat=lat, lon=lon)[k]
+    std = points.select(*[value.alias(axis) for axis, value in zip("xy", best.standardized(F.col(lat), F.col(lon)))],
+                        best.assign(F.col(lat), F.col(lon)).alias("zone"),
+                        best.nearest_squared_distance(F.col(lat), F.col(lon)).alias("away"))
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(std).persist()
     try:
+        optimum = vec.agg(F.sum("away")).first()[0]
         rows = []
         for seed in seeds:
             model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-10).fit(vec)
-            labels = {r[name]: r.prediction for r in model.transform(vec).select(name, "prediction").collect()}
             cost = float(model.summary.trainingCost)
-            same = _groups(list(labels), [labels[n] for n in labels]) == best_groups
-            rows.append((seed, cost, optimum, 100.0 * (cost - optimum) / optimum if optimum else 0.0, same))
+            # The groupings are alike if every zone of one meets a single zone of the other.
+            pairs = model.transform(vec).select("zone", "prediction").distinct().count()
+            rows.append((seed, cost, optimum, 100.0 * (cost - optimum) / optimum if optimum else 0.0,
+                         pairs == len(model.clusterCenters()) == k))
     finally:
         vec.unpersist()
     return spark.createDataFrame(rows, "seed int, fit_cost double, optimum_cost double, gap_pct double, "
                                        "found_optimum boolean")
-
-
-def _groups(names, labels) -> set:
-    groups: dict = {}
-    for n, lab in zip(names, labels):
-        groups.setdefault(lab, set()).add(n)
-    return {frozenset(g) for g in groups.values()}

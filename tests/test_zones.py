@@ -32,6 +32,12 @@ def brute_force(x, y, w, k):
     return best
 
 
+def best_labels(spark, x, y, w, k, starts=zones.SEARCH_STARTS):
+    points = spark.createDataFrame([tuple(map(float, row)) for row in zip(x, y, w)], "x double, y double, w double")
+    centers = zones.search_centers(points, [k], starts)[k]
+    return [min(range(k), key=lambda c: math.dist(centers[c], at)) for at in zip(x, y)]
+
+
 def cost_of(x, y, w, labels, k):
     total = 0.0
     for c in range(k):
@@ -51,7 +57,7 @@ def test_best_partition_matches_brute_force(spark, k):
     x = [rng.uniform(-1, 1) for _ in range(7)]
     y = [rng.uniform(-1, 1) for _ in range(7)]
     w = [1.0] * 7
-    labels = zones.best_partition(spark, x, y, w, k)
+    labels = best_labels(spark, x, y, w, k)
     assert len(set(labels)) == k
     assert math.isclose(cost_of(x, y, w, labels, k), brute_force(x, y, w, k), rel_tol=1e-9)
 
@@ -61,7 +67,7 @@ def test_ten_thousand_points_are_grouped(spark):
     middles = np.array([(i % 3 * 10.0, i // 3 * 10.0) for i in range(6)])
     wanted = draw.integers(0, 6, 10_000)
     x, y = (middles[wanted] + draw.normal(0, 1, (10_000, 2))).T
-    labels = np.array(zones.best_partition(spark, x, y, np.ones(10_000), 6))
+    labels = np.array(best_labels(spark, x, y, np.ones(10_000), 6, starts=20))
     assert all(len(set(labels[wanted == group])) == 1 for group in range(6)) and len(set(labels)) == 6
 
 
@@ -70,11 +76,16 @@ def test_weighted_partition_with_a_weightless_point(spark):
     x = [rng.uniform(-1, 1) for _ in range(7)]
     y = [rng.uniform(-1, 1) for _ in range(7)]
     w = [3.0, 0.0, 1.0, 5.0, 2.0, 1.0, 4.0]
-    labels = zones.best_partition(spark, x, y, w, 3)
+    labels = best_labels(spark, x, y, w, 3)
     assert len(set(labels)) == 3
     assert math.isclose(cost_of(x, y, w, labels, 3), brute_force(x, y, w, 3), rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_more_zones_than_places_are_an_error(spark):
+    with pytest.raises(ValueError):
+        best_labels(spark, [1, 1, 2], [0, 0, 0], [1, 1, 1], 3, starts=5)
+
+
 def _points(spark):
     rows = [("a", 0.0, 0.0), ("b", 0.1, 0.0), ("c", 5.0, 5.0), ("d", 5.1, 5.0), ("e", 10.0, 0.0), ("f", 10.0, 0.2)]
     return spark.createDataFrame(rows, "location_name string, lat double, lon double")
