@@ -88,6 +88,8 @@ ALERT_SEVERITY = (
     ("STORM", "⛈️ WEATHER ALERT: STORM", 15105570),
     ("DQ", "🚫 DATA QUALITY ISSUE", 16776960),
 )
+# A pause of so many minutes without an alert of its kind ends an incident.
+INCIDENT_GAP_MINUTES = 30
 # Title and colour of an alert raised by surge alone.
 ALERT_SURGE_TITLE = "🚨 HIGH SURGE DETECTED"
 ALERT_SURGE_COLOR = 15158332

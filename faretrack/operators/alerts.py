@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrack import config as C
@@ -71,6 +71,34 @@ def alert_outbox(rides: DataFrame, surge_threshold: float = C.ALERT_SURGE) -> Da
     )
 
 
+def published_alerts(rides: DataFrame) -> DataFrame:
+    """Rides that alert and whose time of publication is known, with what incidents are made of."""
+    return rides.where(should_alert_expr() & F.col("publish_time").isNotNull()).select(
+        "arrival_seq", "publish_time", title_expr().alias("title"), "source", "ride_id", "surge_multiplier")
+
+
+def group_incidents(published: DataFrame, gap_minutes: int = C.INCIDENT_GAP_MINUTES) -> DataFrame:
+    """Incidents: alerts of one title and pickup, each published less than the gap after the one before.
+
+    Alerts within one slot of the gap's length always belong together. So only the first and last
+    alert of each slot are put in order, and a pickup with very many alerts is no large group.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("publish_time")
+    alerts = published.withColumn("slot", F.floor(at / gap))
+    slots = alerts.groupBy("title", "source", "slot").agg(F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
+    in_order = Window.partitionBy("title", "source").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    started = slots.withColumn("opens", F.when(F.coalesce(pause >= gap, F.lit(True)), F.col("first"))).select(
+        F.col("title").alias("_title"), F.col("source").alias("_source"), F.col("slot").alias("_slot"),
+        F.last("opens", ignorenulls=True).over(in_order).alias("started_at"))
+    same = ((F.col("title") == F.col("_title")) & F.col("source").eqNullSafe(F.col("_source"))
+            & (F.col("slot") == F.col("_slot")))
+    return alerts.join(started, same).groupBy("title", "source", "started_at").agg(
+        F.max("publish_time").alias("last_alert_at"), F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("ride_id").alias("rides"), F.max("surge_multiplier").alias("peak_surge"))
+
+
 OUTBOX_COLUMNS = ("arrival_seq", "ride_id", "title", "color", "trigger_text", "surge_text", "ride_ref")
 
 

@@ -50,13 +50,21 @@ def decode_body(data: Column) -> tuple[Column, Column, Column]:
     return b64_ok, text, wrapped
 
 
-def parse_messages(messages: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def _plain_kind(value: Column) -> Column:
+    """What a JSON value is in plain words: text, number, boolean, list, object or null."""
+    kind = F.coalesce(_kind(value), F.lit("VOID"))
+    return (F.when(kind == "STRING", "text").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+            .when(kind.startswith("ARRAY"), "list").when(kind.startswith("OBJECT"), "object").otherwise("number"))
+
+
+def parse_messages(messages: DataFrame, required: Sequence[str] = (), with_kinds: bool = False) -> DataFrame:
     """Adds the eleven ride columns, reject_reason and missing_fields to each delivery.
 
     ``required`` names fields that must be present and non-null; by default
     every field may be absent. missing_fields lists, in the order of ``required``, those that
     an otherwise acceptable delivery lacks, and is null for all other deliveries. Empty text
-    is not lacking.
+    is not lacking. ``with_kinds`` adds field_kinds, the name and kind of every field of a body
+    that is one JSON object, accepted or not; it is null for other bodies.
     """
     if unknown_names := set(required) - set(C.LIVE_COLUMNS):
         raise ValueError(f"not fields of a ride message: {', '.join(sorted(unknown_names))}")
@@ -109,9 +117,24 @@ def parse_messages(messages: DataFrame, required: Sequence[str] = ()) -> DataFra
         kinds = {c: _kind(F.variant_get(F.col("_body"), f"$.{c}", "variant")) for c in required}
         names = F.array_compact(F.array(*[F.when(kind.isNull() | (kind == "VOID"), F.lit(c)) for c, kind in kinds.items()]))
         lacking = F.when(reason.isNull() & (F.size(names) > 0), F.array_join(names, ", "))
+    entries = F.map_entries(F.try_variant_get(F.col("_body"), "$", "map<string,variant>"))
+    kinds = F.when((F.size(wrapper_keys) == 2) & F.col("_body_kind").startswith("OBJECT"), F.transform(
+        entries, lambda entry: F.struct(entry["key"].alias("field"), _plain_kind(entry["value"]).alias("kind"))))
     return df.select(*messages.columns, *[fields[c].alias(c) for c in C.LIVE_COLUMNS],
                      F.coalesce(reason, F.concat(F.lit("missing "), lacking)).alias("reject_reason"),
-                     lacking.alias("missing_fields"))
+                     lacking.alias("missing_fields"), *([kinds.alias("field_kinds")] if with_kinds else []))
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """Deliveries per field and kind of value, how many of them are rejected, and when they were published.
+
+    Fields come from the bodies, so one that no job knows yet shows up too.
+    """
+    parsed = parse_messages(messages, with_kinds=True)
+    found = parsed.select(F.col("message.publish_time").alias("published"), "reject_reason", F.inline("field_kinds"))
+    return found.groupBy("field", "kind").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count("reject_reason").alias("rejected"),
+        F.min("published").alias("first_published"), F.max("published").alias("last_published"))
 
 
 def accepted_rides(parsed: DataFrame, keep: tuple[str, ...] = ("arrival_seq",)) -> DataFrame:

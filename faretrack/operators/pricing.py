@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrack.config import DEFAULT_BASE_FARE, DEFAULT_RATE_PER_MILE
@@ -65,3 +65,21 @@ def rule_fare_error(rides: DataFrame, rules: DataFrame) -> DataFrame:
             .groupBy("name")
             .agg(F.count(F.lit(1)).alias("rides"), F.avg(err).alias("mae"),
                  (100 * F.avg(F.when(F.col("price") != 0, err / F.abs(F.col("price"))))).alias("mape")))
+
+
+def compare_providers(history: DataFrame, classes: DataFrame) -> DataFrame:
+    """Fares per trip (route in its direction, and service tier) and provider, if at least two serve it.
+
+    ``price_index`` is a provider's mean fare divided by the lowest one of that trip. The rides
+    are summed up first, so only a row per trip and provider is compared.
+    """
+    tiers = classes.where(F.col("service_tier").isNotNull()).select("name", "service_tier")
+    rides = valid_fares(history).where(F.col("source").isNotNull() & F.col("destination").isNotNull()).join(tiers, "name")
+    trip = ["source", "destination", "service_tier"]
+    fares = rides.groupBy(*trip, "cab_type").agg(
+        F.count(F.lit(1)).alias("rides"), F.avg("price").alias("avg_price"),
+        (F.sum("price") / F.sum("distance")).alias("price_per_mile"))
+    same_trip = Window.partitionBy(*trip)
+    return (fares.withColumn("providers", F.count(F.lit(1)).over(same_trip))
+            .withColumn("price_index", F.col("avg_price") / F.min("avg_price").over(same_trip))
+            .where("providers > 1").drop("providers"))

@@ -52,6 +52,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(tables.raw_history(spark, data_dir))
 
 
+def compare_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider charged per route and service tier, against the cheapest one there."""
+    return pricing.compare_providers(artifacts.history(spark, data_dir), tables.car_classes(spark, data_dir))
+
+
 def earliest_rides(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Time, price and pickup of the oldest clean rides (a top-n preview)."""
     return cleaning.earliest_rides(artifacts.history(spark, data_dir), n)

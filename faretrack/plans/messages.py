@@ -114,6 +114,11 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(log)
 
 
+def profile_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that message bodies carry and their kinds of value, to notice a producer's change early."""
+    return ingest.field_profile(tables.ride_messages(spark, data_dir))
+
+
 def dead_letter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected deliveries per reject reason and UTC hour of publication, to watch producer faults."""
     parsed = ingest.parse_messages(tables.ride_messages(spark, data_dir))

@@ -288,3 +288,15 @@ SELECT name, count(*) AS rides,
                          AND actual_price IS NOT NULL) AS default_rule_rides,
        count(*) FILTER (WHERE base_fare IS NOT NULL AND rate_per_mile IS NOT NULL) / count(*) AS fitted_share
 FROM enriched_rides GROUP BY name"""
+
+PROVIDER_COMPARISON_SQL = _with(CLEANED_HISTORY_CTE) + """
+, fares AS (
+  SELECT h.source, h.destination, c.service_tier, h.cab_type, count(*) AS rides, avg(h.price) AS avg_price,
+         sum(h.price) / sum(h.distance) AS price_per_mile
+  FROM cleaned_history h JOIN car_classes c ON h.name = c.name
+  WHERE h.price > 0 AND h.distance > 0 AND h.source IS NOT NULL AND h.destination IS NOT NULL
+    AND c.service_tier IS NOT NULL
+  GROUP BY ALL)
+SELECT f.*, f.avg_price / t.lowest AS price_index
+FROM fares f JOIN (SELECT source, destination, service_tier, min(avg_price) AS lowest FROM fares
+                   GROUP BY ALL HAVING count(*) > 1) t USING (source, destination, service_tier)"""

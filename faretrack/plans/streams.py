@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrack import config as C
-from faretrack.operators import serving
+from faretrack.operators import alerts, serving
 from faretrack.plans import artifacts
 from faretrack.plans.releases import build_release, current_release
 from faretrack.session import dataset_store
@@ -114,6 +114,16 @@ def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.latest_result(spark, f"{run}/out")
 
 
+def group_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of alerts that follow one another per severity and pickup, so that each trouble is seen once.
+
+    The stream logs the alerts; incidents are told from the whole log, as a late alert can join two of them.
+    """
+    run = _job_dir(spark, data_dir, "incidents")
+    monitors.start_alert_log(_messages(spark, data_dir), f"{run}/out", f"{run}/_checkpoint").awaitTermination()
+    return alerts.group_incidents(spark.read.parquet(f"{run}/out"))
+
+
 def windowed_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming rides, mean and max surge per fifteen-minute event-time window."""
     run = _job_dir(spark, data_dir, "windowed_surge")

@@ -133,6 +133,11 @@ def start_alert_counts(messages: DataFrame, path: str, checkpoint: str, availabl
     return _result_per_batch(alert_counts(accepted_stream(messages)), path, checkpoint, available_now)
 
 
+def start_alert_log(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Appends every alert once to a log of files, as it arrives and however late."""
+    return _append_files(alerts.published_alerts(accepted_stream(messages)), path, checkpoint, available_now)
+
+
 def start_windowed_surge(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     return _result_per_batch(windowed_surge(accepted_stream(messages)), path, checkpoint, available_now)
 
