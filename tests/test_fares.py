@@ -117,6 +117,25 @@ def test_a_model_trains_on_more_classes_than_default_bins(spark):
     assert fares.predict_fares(model, train).where("predicted_price is null").count() == 0
 
 
+def test_a_fit_has_no_more_tasks_with_more_shuffle_partitions(spark):
+    types = ", ".join(f"`{c}` {'string' if c in fares._CATEGORICAL else 'double'}" for c in C.FARE_FEATURES)
+    train = spark.createDataFrame([[float(i)] + ["a" if c in fares._CATEGORICAL else float(i % 7) for c in C.FARE_FEATURES]
+                                   for i in range(100)], f"price double, {types}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.sparkContext.setJobGroup("many partitions", "fit with many shuffle partitions")
+    try:
+        fares.fit_fare_model(train, iterations=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("many partitions")
+              for stage in tracker.getJobInfo(job).stageIds]
+    boosting = [stage.numTasks for stage in stages if stage and "RandomForest" in stage.name]
+    assert boosting and max(boosting) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_session_settings_of_the_cluster_stay(spark):
     from faretrack.session import build_session
 
