@@ -27,5 +27,12 @@ def test_partitions_of_a_fit_grow_with_its_rows(spark):
     assert max(sizes) <= 20
 
 
+def test_partitions_of_a_large_fit_fill_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spread(spark.range(0, 1000, 1, 1), most_rows=-(-1000 // (2 * cores + 1)))
+    assert rows.rdd.getNumPartitions() == 3 * cores
+    assert rows.count() == 1000
+
+
 def test_an_empty_table_can_be_spread(spark):
     assert spread(spark.range(0)).count() == 0
